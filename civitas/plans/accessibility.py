@@ -264,6 +264,7 @@ def top_access_blocks(scores: DataFrame, metro: DataFrame, k: int = 10) -> DataF
 @dataclass
 class Accessibility:
     spark: SparkSession
+    area: str
     metro: DataFrame
     targets: DataFrame
     stops: DataFrame
@@ -275,12 +276,13 @@ class Accessibility:
 
     @classmethod
     def from_sources(cls, spark: SparkSession, source_dir: str) -> "Accessibility":
-        located = locate_metro_bus_stops(spark, Sources(spark, source_dir))
+        src = Sources(spark, source_dir)
+        located = locate_metro_bus_stops(spark, src)
         metro = located["metro_blocks"]
-        return cls(spark, metro, target_blocks(metro), located["stops"])
+        return cls(spark, src.area, metro, target_blocks(metro), located["stops"])
 
     def _write(self, df: DataFrame, name: str) -> DataFrame:
-        return write_work_table(self.spark, df, "accessibility", name)
+        return write_work_table(self.spark, df, self.area, "accessibility", name)
 
     def density(self) -> DataFrame:
         if self._density is None:

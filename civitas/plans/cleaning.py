@@ -219,31 +219,33 @@ def clean_customer_types_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def repair_category_placeholder_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     repaired, report = repair_category_placeholder(src.categories, src.equipment)
-    write_work_table(spark, report, "audit", "category_placeholder_equipment")
+    write_work_table(spark, report, src.area, "audit", "category_placeholder_equipment")
     return repaired
 
 
-def _write_audit(spark: SparkSession, audit: DataFrame, name: str) -> DataFrame:
-    return write_work_table(spark, audit, "audit", name)
+def _write_audit(src: Sources, audit: DataFrame, name: str) -> DataFrame:
+    return write_work_table(src.spark, audit, src.area, "audit", name)
 
 
 def drop_hire_orphans_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     kept, removed = drop_hire_orphans(src.hires, clean_customer_accounts(src.customer_accounts),
                                       src.staff)
-    _write_audit(spark, removed, "hire_orphans")
+    _write_audit(src, removed, "hire_orphans")
     return kept
 
 
 def repair_hire_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    repaired, report = repair_hire_totals(Sources(spark, source_dir).hires)
-    _write_audit(spark, report, "hire_total_mismatch")
+    src = Sources(spark, source_dir)
+    repaired, report = repair_hire_totals(src.hires)
+    _write_audit(src, report, "hire_total_mismatch")
     return repaired
 
 
 def drop_reversed_hires_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    kept, report = drop_reversed_hires(Sources(spark, source_dir).hires)
-    _write_audit(spark, report, "hire_reversed_periods")
+    src = Sources(spark, source_dir)
+    kept, report = drop_reversed_hires(src.hires)
+    _write_audit(src, report, "hire_reversed_periods")
     return kept
 
 
@@ -254,29 +256,31 @@ def price_same_day_hires_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_hires_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     hires, audit = clean_hires(src.hires, clean_customer_accounts(src.customer_accounts), src.staff)
-    _write_audit(spark, audit, "hires")
-    return write_work_table(spark, hires, "clean", "hires")
+    _write_audit(src, audit, "hires")
+    return write_work_table(spark, hires, src.area, "clean", "hires")
 
 
 def fix_negative_quantities_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    fixed, report = fix_negative_quantities(Sources(spark, source_dir).purchases)
-    _write_audit(spark, report, "purchase_negative_quantity")
+    src = Sources(spark, source_dir)
+    fixed, report = fix_negative_quantities(src.purchases)
+    _write_audit(src, report, "purchase_negative_quantity")
     return fixed
 
 
 def repair_purchase_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    repaired, report = repair_purchase_totals(Sources(spark, source_dir).purchases)
-    _write_audit(spark, report, "purchase_total_mismatch")
+    src = Sources(spark, source_dir)
+    repaired, report = repair_purchase_totals(src.purchases)
+    _write_audit(src, report, "purchase_total_mismatch")
     return repaired
 
 
 def clean_purchases_job(spark: SparkSession, source_dir: str, drop_ids: Sequence[int] = ()) -> DataFrame:
     src = Sources(spark, source_dir)
     purchases, audit = clean_purchases(src.purchases, drop_ids)
-    _write_audit(spark, audit, "purchases")
-    _write_audit(spark, purchase_orphans(src.purchases, clean_customer_accounts(src.customer_accounts),
+    _write_audit(src, audit, "purchases")
+    _write_audit(src, purchase_orphans(src.purchases, clean_customer_accounts(src.customer_accounts),
                                          src.staff), "purchase_orphans")
-    return write_work_table(spark, purchases, "clean", "purchases")
+    return write_work_table(spark, purchases, src.area, "clean", "purchases")
 
 
 def write_clean_tables(spark: SparkSession, src: Sources, drop_ids: Sequence[int] = ()) -> dict[str, DataFrame]:
@@ -285,20 +289,20 @@ def write_clean_tables(spark: SparkSession, src: Sources, drop_ids: Sequence[int
     Everything is recomputed from the raw tables, so a rerun gives the same tables.
     """
     clean = clean_all(src, drop_ids)
-    _write_audit(spark, clean.hire_audit, "hires")
-    _write_audit(spark, clean.purchase_audit, "purchases")
-    _write_audit(spark, clean.category_report, "category_placeholder_equipment")
-    _write_audit(spark, purchase_orphans(src.purchases, clean.customer_accounts, src.staff),
+    _write_audit(src, clean.hire_audit, "hires")
+    _write_audit(src, clean.purchase_audit, "purchases")
+    _write_audit(src, clean.category_report, "category_placeholder_equipment")
+    _write_audit(src, purchase_orphans(src.purchases, clean.customer_accounts, src.staff),
                  "purchase_orphans")
     # Customers first: the hire cleaning reads the written customer table, not a recomputation.
-    written = {"customer_accounts": write_work_table(spark, clean.customer_accounts, "clean",
-                                                     "customer_accounts")}
+    written = {"customer_accounts": write_work_table(spark, clean.customer_accounts, src.area,
+                                                     "clean", "customer_accounts")}
     hires, _ = clean_hires(src.hires, written["customer_accounts"], src.staff)
     lazy = clean.tables()
     lazy["hires"] = hires
     for name in SALES_TABLES:
         if name not in written:
-            written[name] = write_work_table(spark, lazy[name], "clean", name)
+            written[name] = write_work_table(spark, lazy[name], src.area, "clean", name)
     return written
 
 
@@ -312,4 +316,4 @@ def clean_operational_tables_job(spark: SparkSession, source_dir: str) -> DataFr
 
 def copy_working_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return snapshot(spark, {name: src.table(name) for name in SALES_TABLES}, "working")
+    return snapshot(spark, {name: src.table(name) for name in SALES_TABLES}, src.area, "working")

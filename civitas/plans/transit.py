@@ -186,23 +186,25 @@ def locate_metro_bus_stops(spark: SparkSession, src: Sources, route_type: int =
     """
     feed = typed_feed(src)
     metro = write_work_table(spark, block_shapes(metro_blocks(src.mesh_blocks, prefix)),
-                             "transit", "metro_blocks")
+                             src.area, "transit", "metro_blocks")
     by_stop = write_work_table(spark, stop_routes(feed["stops"], feed["stop_times"], feed["trips"],
                                                   feed["routes"], route_type),
-                               "transit", "stop_routes")
+                               src.area, "transit", "stop_routes")
     final = write_work_table(spark, final_stop_table(clip_stops_to_metro(by_stop, metro)),
-                             "transit", "metro_bus_stops")
+                             src.area, "transit", "metro_bus_stops")
     counts = write_work_table(spark, row_counts(spark, {
-        "metro_blocks": metro, "stop_routes": by_stop, "metro_bus_stops": final}), "transit", "_counts")
+        "metro_blocks": metro, "stop_routes": by_stop, "metro_bus_stops": final}), src.area, "transit",
+        "_counts")
     return {"metro_blocks": metro, "stop_routes": by_stop, "stops": final, "counts": counts}
 
 
 # ---------------------------------------------------------------- jobs (spark, source_dir)
 
 def load_gtfs_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    feed = typed_feed(Sources(spark, source_dir))
-    written = {name: write_work_table(spark, df, "gtfs", name) for name, df in feed.items()}
-    write_work_table(spark, gtfs_key_check(**written), "gtfs", "_key_check")
+    src = Sources(spark, source_dir)
+    feed = typed_feed(src)
+    written = {name: write_work_table(spark, df, src.area, "gtfs", name) for name, df in feed.items()}
+    write_work_table(spark, gtfs_key_check(**written), src.area, "gtfs", "_key_check")
     return row_counts(spark, written)
 
 

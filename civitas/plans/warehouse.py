@@ -213,7 +213,7 @@ def write_star(spark: SparkSession, source_dir: str) -> Star:
     written = {}
     for name, df in star.tables().items():
         parts = ["month_id"] if name.startswith("fact_") else None
-        written[name] = write_work_table(spark, df, "star", name, partition_by=parts)
+        written[name] = write_work_table(spark, df, src.area, "star", name, partition_by=parts)
     return Star(**written)
 
 
@@ -254,7 +254,8 @@ def fact_hires_agg_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_star_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
     star = write_star(spark, source_dir)
-    write_work_table(spark, star_foreign_key_check(star), "star", "_key_check")
+    write_work_table(spark, star_foreign_key_check(star), Sources(spark, source_dir).area, "star",
+                     "_key_check")
     return row_counts(spark, star.tables())
 
 

@@ -6,6 +6,9 @@ their declared schema, so a job never depends on schema inference and a changed
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -121,6 +124,13 @@ class Sources:
         self.spark = spark
         self.source_dir = source_dir
 
+    @property
+    def area(self) -> str:
+        """Name of this source's folder in the work area, so two sources never share tables."""
+        norm = self.source_dir.rstrip("/")
+        digest = hashlib.sha1(norm.encode()).hexdigest()[:8]
+        return f"{os.path.basename(norm) or 'source'}-{digest}"
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
