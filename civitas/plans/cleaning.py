@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.functions.numeric import round_half_away_div
 from civitas.operators.keys import orphan_rows, with_not_in_flag
 from civitas.operators.rewrite import delete_where, update_where
 from civitas.operators.rules import Rule, apply_rules, audit_rows, kept_rows, run_rules
@@ -56,47 +55,35 @@ def clean_customer_accounts(customers: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- hires
 
-def hire_days_micros() -> Column:
-    return F.expr("timestampdiff(MICROSECOND, start_date, end_date)")
+HIRE_MICROS = "timestampdiff(MICROSECOND, {start_date}, {end_date})"
 
+# days x unit x quantity, exactly, in units of (cent x microsecond-of-a-day)
+HIRE_PRODUCT = (f"(CAST({HIRE_MICROS} AS DECIMAL(38,0)) * CAST({{unit_hire_price}} * 100 AS DECIMAL(38,0))"
+                f" * CAST({{quantity}} AS DECIMAL(38,0)))")
 
-def hire_product_cent_micros() -> Column:
-    """days x unit x quantity, exactly, in units of (cent x microsecond-of-a-day)."""
-    unit_cents = (F.col("unit_hire_price") * 100).cast("decimal(38,0)")
-    return (hire_days_micros().cast("decimal(38,0)") * unit_cents
-            * F.col("quantity").cast("decimal(38,0)"))
+HIRE_TOTAL_MISMATCH = ("{end_date} IS NOT NULL AND {total_hire_price} IS NOT NULL AND "
+                       f"CAST({{total_hire_price}} * 100 AS DECIMAL(38,0)) * CAST({MICROS_PER_DAY} AS DECIMAL(38,0))"
+                       f" != {HIRE_PRODUCT}")
 
+# the exact product rounded half away from zero to whole cents, as money
+HIRE_TOTAL_REPAIRED = (f"CAST(CAST(sign({HIRE_PRODUCT}) * ((abs({HIRE_PRODUCT}) * 2 + {MICROS_PER_DAY}) div "
+                       f"{2 * MICROS_PER_DAY}) AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2))")
 
-def hire_total_mismatch() -> Column:
-    total_scaled = ((F.col("total_hire_price") * 100).cast("decimal(38,0)")
-                    * F.lit(MICROS_PER_DAY).cast("decimal(38,0)"))
-    return (F.col("end_date").isNotNull() & F.col("total_hire_price").isNotNull()
-            & (total_scaled != hire_product_cent_micros()))
+SAME_DAY_PRICE = "CAST(floor({unit_hire_price} * {quantity} * 0.5) AS DECIMAL(18,2))"
 
-
-def hire_total_repaired() -> Column:
-    cents = round_half_away_div(hire_product_cent_micros(), F.lit(MICROS_PER_DAY))
-    return (cents.cast("decimal(38,0)") / 100).cast("decimal(18,2)")
-
-
-def same_day_price() -> Column:
-    return F.floor(F.col("unit_hire_price") * F.col("quantity") * F.lit(0.5)).cast("decimal(18,2)")
-
-
-RULE_REPAIR_HIRE_TOTAL = Rule("repair_hire_total", hire_total_mismatch,
-                              assign={"total_hire_price": hire_total_repaired})
-RULE_DROP_REVERSED = Rule("drop_reversed_period", lambda: F.col("end_date") < F.col("start_date"),
-                          delete=True)
-RULE_SAME_DAY = Rule("price_same_day", lambda: F.col("end_date") == F.col("start_date"),
-                     assign={"total_hire_price": same_day_price})
+RULE_REPAIR_HIRE_TOTAL = Rule("repair_hire_total", HIRE_TOTAL_MISMATCH,
+                              assign={"total_hire_price": HIRE_TOTAL_REPAIRED})
+RULE_DROP_REVERSED = Rule("drop_reversed_period", "{end_date} < {start_date}", delete=True)
+RULE_SAME_DAY = Rule("price_same_day", "{end_date} = {start_date}",
+                     assign={"total_hire_price": SAME_DAY_PRICE})
 
 
 def _orphan_rules(df: DataFrame, customers: DataFrame, staff: DataFrame,
                   ) -> tuple[DataFrame, list[Rule]]:
     flagged = with_not_in_flag(df, "customer_id", customers, "customer_id", "_orphan_customer")
     flagged = with_not_in_flag(flagged, "staff_id", staff, "staff_id", "_orphan_staff")
-    rules = [Rule("orphan_customer", lambda: F.col("_orphan_customer"), delete=True),
-             Rule("orphan_staff", lambda: F.col("_orphan_staff"), delete=True)]
+    rules = [Rule("orphan_customer", "{_orphan_customer}", delete=True),
+             Rule("orphan_staff", "{_orphan_staff}", delete=True)]
     return flagged, rules
 
 
@@ -133,23 +120,22 @@ def clean_hires(hires: DataFrame, customers: DataFrame, staff: DataFrame,
 
 # ---------------------------------------------------------------- purchases
 
-def purchase_product() -> Column:
-    return (F.col("unit_price") * F.col("quantity")).cast("decimal(18,2)")
-
+PURCHASE_PRODUCT = "CAST({unit_price} * {quantity} AS DECIMAL(18,2))"
 
-RULE_NEGATIVE_QUANTITY = Rule("negate_negative_quantity", lambda: F.col("quantity") < 0,
-                              assign={"quantity": lambda: -F.col("quantity")})
+RULE_NEGATIVE_QUANTITY = Rule("negate_negative_quantity", "{quantity} < 0",
+                              assign={"quantity": "-{quantity}"})
 RULE_REPAIR_PURCHASE_TOTAL = Rule(
     "repair_purchase_total",
-    lambda: F.col("total_price").isNotNull() & (F.col("total_price") != F.col("unit_price") * F.col("quantity")),
-    assign={"total_price": purchase_product})
+    "{total_price} IS NOT NULL AND {total_price} != {unit_price} * {quantity}",
+    assign={"total_price": PURCHASE_PRODUCT})
 
 
 def _drop_ids_rule(drop_ids: Sequence[int]) -> list[Rule]:
     ids = list(drop_ids)
     if not ids:
         return []
-    return [Rule("drop_listed_purchase", lambda: F.col("purchase_id").isin(ids), delete=True)]
+    listed = ", ".join(str(int(i)) for i in ids)
+    return [Rule("drop_listed_purchase", f"{{purchase_id}} IN ({listed})", delete=True)]
 
 
 def fix_negative_quantities(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
