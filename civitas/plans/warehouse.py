@@ -74,20 +74,31 @@ def purchase_price_scale(purchases: DataFrame) -> DataFrame:
             .withColumn("price_scale", price_scale(F.col("total_price"))))
 
 
-def _lookup_multiplicities(equipment: DataFrame, customers: DataFrame, staff: DataFrame):
-    equip = (equipment.distinct().groupBy("equipment_id", "category_id")
-             .agg(F.count(F.lit(1)).alias("_m_equipment")))
-    cust = (customers.groupBy("customer_id", "customer_type_id")
-            .agg(F.count(F.lit(1)).alias("_m_customer")))
-    branch = (staff.select("staff_id", normalised_branch(F.col("company_branch")).alias("company_branch"))
-              .groupBy("staff_id", "company_branch").agg(F.count(F.lit(1)).alias("_m_staff")))
-    return equip, cust, branch
-
-
-def _fact(partials: DataFrame, equipment: DataFrame, customers: DataFrame, staff: DataFrame,
-          keys: list[str], measures: dict[str, str]) -> DataFrame:
-    equip, cust, branch = _lookup_multiplicities(equipment, customers, staff)
-    joined = (partials.join(equip, "equipment_id").join(cust, "customer_id").join(branch, "staff_id"))
+@dataclass
+class FactLookups:
+    """The fact attributes of each lookup key with their multiplicity (matching lookup rows)."""
+
+    equipment: DataFrame  # equipment_id, category_id, _m_equipment (over distinct equipment rows)
+    customers: DataFrame  # customer_id, customer_type_id, _m_customer (cleaned customers)
+    staff: DataFrame      # staff_id, company_branch (normalised), _m_staff
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {"equipment": self.equipment, "customers": self.customers, "staff": self.staff}
+
+
+def fact_lookups(equipment: DataFrame, customers: DataFrame, staff: DataFrame) -> FactLookups:
+    return FactLookups(
+        equipment=(equipment.distinct().groupBy("equipment_id", "category_id")
+                   .agg(F.count(F.lit(1)).alias("_m_equipment"))),
+        customers=(customers.groupBy("customer_id", "customer_type_id")
+                   .agg(F.count(F.lit(1)).alias("_m_customer"))),
+        staff=(staff.select("staff_id", normalised_branch(F.col("company_branch")).alias("company_branch"))
+               .groupBy("staff_id", "company_branch").agg(F.count(F.lit(1)).alias("_m_staff"))))
+
+
+def _fact(partials: DataFrame, lookups: FactLookups, keys: list[str], measures: dict[str, str]) -> DataFrame:
+    joined = (partials.join(lookups.equipment, "equipment_id").join(lookups.customers, "customer_id")
+              .join(lookups.staff, "staff_id"))
     mult = F.col("_m_equipment") * F.col("_m_customer") * F.col("_m_staff")
     aggs = []
     for out, src in measures.items():
@@ -96,14 +107,19 @@ def _fact(partials: DataFrame, equipment: DataFrame, customers: DataFrame, staff
     return joined.groupBy(*keys).agg(*aggs)
 
 
-def fact_purchases_agg(banded: DataFrame, equipment: DataFrame, customers: DataFrame,
-                       staff: DataFrame) -> DataFrame:
-    """Revenue, units and count by month, branch, category, customer type and price band."""
+def fact_purchases_agg(banded: DataFrame, equipment: DataFrame | None = None,
+                       customers: DataFrame | None = None, staff: DataFrame | None = None,
+                       lookups: FactLookups | None = None) -> DataFrame:
+    """Revenue, units and count by month, branch, category, customer type and price band.
+
+    Pass the three lookup tables, or ``lookups`` already reduced by ``fact_lookups``.
+    """
+    lookups = lookups or fact_lookups(equipment, customers, staff)
     partials = (banded.groupBy(month_id(F.col("purchase_date")).alias("month_id"), "equipment_id",
                                "customer_id", "staff_id", "price_scale")
                 .agg(F.sum("total_price").alias("_rev"), F.sum("quantity").alias("_units"),
                      F.count(F.lit(1)).alias("_n")))
-    fact = _fact(partials, equipment, customers, staff, FACT_PURCHASE_KEYS,
+    fact = _fact(partials, lookups, FACT_PURCHASE_KEYS,
                  {"sales_revenue": "_rev", "units_sold": "_units", "sales_count": "_n"})
     return fact.select(*FACT_PURCHASE_KEYS,
                        F.col("sales_revenue").cast("decimal(38,2)").alias("sales_revenue"),
@@ -123,7 +139,7 @@ def fact_hires_agg(hires: DataFrame, equipment: DataFrame, customers: DataFrame,
                          "customer_id", "staff_id")
                 .agg(F.sum("total_hire_price").alias("_rev"), F.sum("quantity").alias("_units"),
                      F.count(F.lit(1)).alias("_n")))
-    fact = _fact(partials, equipment, customers, staff, FACT_HIRE_KEYS,
+    fact = _fact(partials, fact_lookups(equipment, customers, staff), FACT_HIRE_KEYS,
                  {"hire_revenue": "_rev", "units_hired": "_units", "hire_count": "_n"})
     return fact.select(*FACT_HIRE_KEYS,
                        F.col("hire_revenue").cast("decimal(38,2)").alias("hire_revenue"),

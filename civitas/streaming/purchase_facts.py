@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civitas.plans.cleaning import clean_purchases
-from civitas.plans.warehouse import FACT_PURCHASE_KEYS, fact_purchases_agg, purchase_price_scale
+from civitas.plans.warehouse import (FACT_PURCHASE_KEYS, FactLookups, fact_lookups, fact_purchases_agg,
+                                     purchase_price_scale)
+from civitas.sources.sinks import write_table
 from civitas.sources.tables import SCHEMAS
 
 FACT_COLUMNS = FACT_PURCHASE_KEYS + ["sales_revenue", "units_sold", "sales_count"]
@@ -29,11 +31,8 @@ FACT_COLUMNS = FACT_PURCHASE_KEYS + ["sales_revenue", "units_sold", "sales_count
 class PurchaseFactSink:
     """foreachBatch handler that upserts micro-batches into a month-partitioned fact."""
 
-    def __init__(self, equipment: DataFrame, customers: DataFrame, staff: DataFrame,
-                 fact_dir: str, partials_dir: str, drop_ids=()):
-        self.equipment = equipment
-        self.customers = customers
-        self.staff = staff
+    def __init__(self, lookups: FactLookups, fact_dir: str, partials_dir: str, drop_ids=()):
+        self.lookups = lookups
         self.fact_dir = fact_dir.rstrip("/")
         self.partials_dir = partials_dir.rstrip("/")
         self.drop_ids = tuple(drop_ids)
@@ -41,8 +40,7 @@ class PurchaseFactSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cleaned, _ = clean_purchases(batch, self.drop_ids)
-        partial = fact_purchases_agg(purchase_price_scale(cleaned), self.equipment, self.customers,
-                                     self.staff)
+        partial = fact_purchases_agg(purchase_price_scale(cleaned), lookups=self.lookups)
         (partial.write.mode("overwrite").partitionBy("month_id")
          .parquet(f"{self.partials_dir}/batch_id={batch_id}"))
         written = spark.read.parquet(f"{self.partials_dir}/batch_id={batch_id}")
@@ -73,8 +71,13 @@ def start_purchase_fact_stream(spark: SparkSession, landing_dir: str, equipment:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing_dir)
-    sink = PurchaseFactSink(equipment, customers, staff, fact_dir, f"{state_dir.rstrip('/')}/partials",
-                            drop_ids)
+    # The lookups are fixed for the life of the query: reduce them once and read the written copy
+    # in every micro-batch instead of recomputing them.
+    state = state_dir.rstrip("/")
+    reduced = fact_lookups(equipment, customers, staff)
+    lookups = FactLookups(**{name: write_table(df, f"{state}/lookups/{name}")
+                             for name, df in reduced.tables().items()})
+    sink = PurchaseFactSink(lookups, fact_dir, f"{state}/partials", drop_ids)
     writer = (stream.writeStream.foreachBatch(sink)
               .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
