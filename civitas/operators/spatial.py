@@ -163,8 +163,10 @@ def nearest_points(spark: SparkSession, polygons: DataFrame, key: str, points: D
     polygon with all points, so the loop always ends with an exact answer. Each round's results and
     the unresolved set are written to a scratch folder, which cuts the lineage of the loop.
     """
+    # Points at one location tie, and ties go to the smallest id: keep one row per location.
     pts = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-           .select(F.col(point_id).alias("_pid"), F.col(x).alias("x"), F.col(y).alias("y")).distinct())
+           .groupBy(F.col(x).alias("x"), F.col(y).alias("y"))
+           .agg(F.min(F.col(point_id)).alias("_pid")))
     shapes = polygons.where(F.col("min_x").isNotNull()).select(key, "min_x", "min_y", "max_x",
                                                                "max_y", "edges")
     stats = (pts.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("px0"), F.max("x").alias("px1"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from civitas.functions.geometry import with_ground_distance
 from civitas.functions.labels import distance_band
 from civitas.functions.numeric import exact_ratio, round_double
+from civitas.operators.stats import exact_median
 from civitas.operators.spatial import (count_points_in_polygons, nearest_points,
                                        points_within_distance, polygons_within_distance)
 from civitas.plans.transit import locate_metro_bus_stops, metro_blocks, shape_centroids
@@ -181,11 +182,16 @@ def nearest_stop_distance(spark: SparkSession, density: DataFrame, targets: Data
 
 
 def distance_stats(nearest: DataFrame) -> DataFrame:
+    """Count, mean, exact median, min and max of the known distances (rounded to 2 places).
+
+    The median comes from ``exact_median`` (distributed selection), not a one-task percentile.
+    """
     m = F.col("nearest_stop_m")
+    median = exact_median(nearest, "nearest_stop_m")
     return nearest.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_blocks"),
         round_double(F.avg(m), 2).alias("mean_distance_m"),
-        round_double(F.percentile(m, F.lit(0.5)), 2).alias("median_distance_m"),
+        round_double(F.lit(median).cast("double"), 2).alias("median_distance_m"),
         round_double(F.min(m), 2).alias("min_distance_m"),
         round_double(F.max(m), 2).alias("max_distance_m"))
 
