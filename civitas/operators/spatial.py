@@ -65,6 +65,28 @@ def _point_cells(points: DataFrame, levels: DataFrame, grid: Grid, x: str, y: st
             .withColumn("_cy", F.floor(F.col(y) / size).cast("long")))
 
 
+def _padded(features: DataFrame, pad_x: Column | None, pad_y: Column | None) -> DataFrame:
+    px = pad_x if pad_x is not None else F.lit(0.0)
+    py = pad_y if pad_y is not None else F.lit(0.0)
+    return (features.where(F.col("min_x").isNotNull())
+            .withColumns({"_bx0": F.col("min_x") - px, "_bx1": F.col("max_x") + px,
+                          "_by0": F.col("min_y") - py, "_by1": F.col("max_y") + py}))
+
+
+def _levels(boxed: DataFrame, grid: Grid) -> DataFrame:
+    return boxed.select(grid.level_of(F.col("_bx1") - F.col("_bx0"),
+                                      F.col("_by1") - F.col("_by0")).alias("_lvl")).distinct()
+
+
+def _in_box(x: str, y: str) -> Column:
+    return (F.col(x).between(F.col("_bx0"), F.col("_bx1"))
+            & F.col(y).between(F.col("_by0"), F.col("_by1")))
+
+
+_CELL = ["_lvl", "_cx", "_cy"]
+_BOX = ["_bx0", "_bx1", "_by0", "_by1"]
+
+
 def candidate_pairs(features: DataFrame, points: DataFrame, x: str = "x", y: str = "y",
                     pad_x: Column | None = None, pad_y: Column | None = None,
                     grid: Grid = DEFAULT_GRID) -> DataFrame:
@@ -73,19 +95,31 @@ def candidate_pairs(features: DataFrame, points: DataFrame, x: str = "x", y: str
     ``features`` needs ``min_x, min_y, max_x, max_y``; ``points`` needs columns ``x`` and ``y``.
     Feature rows with a NULL box and points with NULL coordinates pair with nothing.
     """
-    px = pad_x if pad_x is not None else F.lit(0.0)
-    py = pad_y if pad_y is not None else F.lit(0.0)
-    boxed = (features.where(F.col("min_x").isNotNull())
-             .withColumn("_bx0", F.col("min_x") - px).withColumn("_bx1", F.col("max_x") + px)
-             .withColumn("_by0", F.col("min_y") - py).withColumn("_by1", F.col("max_y") + py))
+    boxed = _padded(features, pad_x, pad_y)
     cells = _cover(boxed, grid)
-    levels = boxed.select(grid.level_of(F.col("_bx1") - F.col("_bx0"),
-                                        F.col("_by1") - F.col("_by0")).alias("_lvl")).distinct()
-    pts = _point_cells(points.where(F.col(x).isNotNull() & F.col(y).isNotNull()), levels, grid, x, y)
-    pairs = cells.join(pts, ["_lvl", "_cx", "_cy"])
-    inside_box = (F.col(x).between(F.col("_bx0"), F.col("_bx1"))
-                  & F.col(y).between(F.col("_by0"), F.col("_by1")))
-    return pairs.where(inside_box).drop("_lvl", "_cx", "_cy", "_bx0", "_bx1", "_by0", "_by1")
+    pts = _point_cells(points.where(F.col(x).isNotNull() & F.col(y).isNotNull()), _levels(boxed, grid),
+                       grid, x, y)
+    return cells.join(pts, _CELL).where(_in_box(x, y)).drop(*_CELL, *_BOX)
+
+
+def _cell_summaries(point_cells: DataFrame, rep: list[str]) -> DataFrame:
+    """Per non-empty cell: one representative point (smallest by ``rep``) and the points' box."""
+    return (point_cells.groupBy(*_CELL)
+            .agg(F.min(F.struct(*rep)).alias("_rep"),
+                 F.min("x").alias("_qx0"), F.max("x").alias("_qx1"),
+                 F.min("y").alias("_qy0"), F.max("y").alias("_qy1")))
+
+
+def _box_gap() -> Column:
+    """Planar gap in degrees between a feature's box and a cell's point box (0 when they meet)."""
+    dx = F.greatest(F.lit(0.0), F.col("_qx0") - F.col("max_x"), F.col("min_x") - F.col("_qx1"))
+    dy = F.greatest(F.lit(0.0), F.col("_qy0") - F.col("max_y"), F.col("min_y") - F.col("_qy1"))
+    return F.sqrt(dx * dx + dy * dy)
+
+
+def _boxes_meet() -> Column:
+    return ((F.col("_qx1") >= F.col("_bx0")) & (F.col("_qx0") <= F.col("_bx1"))
+            & (F.col("_qy1") >= F.col("_by0")) & (F.col("_qy0") <= F.col("_by1")))
 
 
 def polygon_point_pairs(polygons: DataFrame, points: DataFrame, x: str = "x", y: str = "y",
@@ -116,16 +150,30 @@ def count_points_in_polygons(polygons: DataFrame, key: str, points: DataFrame,
 def polygons_within_distance(polygons: DataFrame, key: str, points: DataFrame, r_m: float,
                              x: str = "x", y: str = "y", out: str = "within",
                              grid: Grid | None = None) -> DataFrame:
-    """``(key, out)``: whether any point lies within ``r_m`` metres of the polygon (0 inside)."""
+    """``(key, out)``: whether any point lies within ``r_m`` metres of the polygon (0 inside).
+
+    Two passes over the grid join. First each non-empty cell near the polygon is tested through one
+    representative point; a polygon within reach of a representative is settled without looking at
+    the cell's other points. Only the rest meet the individual points of their cells, so a block in
+    a dense centre costs one test per cell rather than one per stop.
+    """
     grid = grid or Grid(base=max(0.001, 4 * r_m / 111_000.0))
     located = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
                .select(F.col(x).alias("x"), F.col(y).alias("y")).distinct())
     shapes = polygons.select(key, "min_x", "min_y", "max_x", "max_y", "edges")
     pad_x, pad_y = degree_padding(r_m, F.col("min_y"), F.col("max_y"))
-    pairs = candidate_pairs(shapes, located, pad_x=pad_x, pad_y=pad_y, grid=grid)
-    measured = with_ground_distance(pairs, "edges", "x", "y", "_metres")
-    near = (measured.where(F.col("_metres") <= r_m)
-            .select(key).distinct().withColumn("_near", F.lit(True)))
+    boxed = _padded(shapes, pad_x, pad_y)
+    cells = _cover(boxed, grid)
+    point_cells = _point_cells(located, _levels(boxed, grid), grid, "x", "y")
+    near_cells = (cells.join(_cell_summaries(point_cells, ["x", "y"]), _CELL).where(_boxes_meet())
+                  .withColumns({"_rx": F.col("_rep.x"), "_ry": F.col("_rep.y")}))
+    by_rep = (with_ground_distance(near_cells, "edges", "_rx", "_ry", "_rep_m")
+              .where(F.col("_rep_m") <= r_m).select(key).distinct())
+    rest = near_cells.join(by_rep, key, "left_anti").select(key, "edges", *_CELL, *_BOX)
+    pairs = rest.join(point_cells, _CELL).where(_in_box("x", "y"))
+    by_point = (with_ground_distance(pairs, "edges", "x", "y", "_metres")
+                .where(F.col("_metres") <= r_m).select(key).distinct())
+    near = by_rep.unionByName(by_point).withColumn("_near", F.lit(True))
     return (polygons.select(key).join(near, key, "left")
             .select(key, F.coalesce(F.col("_near"), F.lit(False)).alias(out)))
 
@@ -190,7 +238,7 @@ def nearest_points(spark: SparkSession, polygons: DataFrame, key: str, points: D
     while True:
         final = radius >= span
         grid = Grid(base=max(radius / 2, 1e-4))
-        pairs = candidate_pairs(remaining, pts, pad_x=F.lit(radius), pad_y=F.lit(radius), grid=grid)
+        pairs = _pruned_candidates(remaining, key, pts, radius, grid)
         best = (with_planar_relation(pairs, "edges", "x", "y").withColumnRenamed("_g_dist", "_d")
                 .groupBy(key).agg(F.min(F.struct("_d", "_pid", "x", "y")).alias("b"))
                 .select(key, F.col("b._pid").alias(point_id), "b.x", "b.y",
@@ -207,3 +255,25 @@ def nearest_points(spark: SparkSession, polygons: DataFrame, key: str, points: D
         radius *= growth
         round_no += 1
     return spark.read.parquet(f"{root}/settled").select(key, point_id, "x", "y", "planar_distance")
+
+
+def _pruned_candidates(shapes: DataFrame, key: str, pts: DataFrame, radius: float, grid: Grid) -> DataFrame:
+    """(polygon, point) pairs that can hold the polygon's nearest point within ``radius``.
+
+    Every non-empty cell in reach gives an upper bound (the planar distance to its representative
+    point); a cell whose point box lies farther than the polygon's best bound holds no point nearer
+    than that representative, so only cells with gap <= bound are expanded to their points. The
+    nearest point and every point tied with it lie in such cells, so the answer stays exact.
+    """
+    boxed = _padded(shapes, F.lit(radius), F.lit(radius))
+    cells = _cover(boxed, grid)
+    point_cells = _point_cells(pts, _levels(boxed, grid), grid, "x", "y")
+    near_cells = (cells.join(_cell_summaries(point_cells, ["x", "y", "_pid"]), _CELL)
+                  .where(_boxes_meet())
+                  .withColumns({"_gap": _box_gap(), "_rx": F.col("_rep.x"), "_ry": F.col("_rep.y")})
+                  .where(F.col("_gap") <= radius))
+    bounded = with_planar_relation(near_cells, "edges", "_rx", "_ry", prefix="_r")
+    bound = bounded.groupBy(key).agg(F.min("_r_dist").alias("_bound"))
+    kept = (near_cells.join(bound, key).where(F.col("_gap") <= F.col("_bound"))
+            .select(key, "edges", *_CELL, *_BOX))
+    return kept.join(point_cells, _CELL).where(_in_box("x", "y")).drop(*_CELL, *_BOX)
