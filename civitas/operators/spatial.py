@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from civitas.functions.geometry import (degree_padding, point_distance_m, with_ground_distance,
                                         with_planar_relation)
 from civitas.session import scratch_path
-from civitas.sources.sinks import write_table
+from civitas.sources.sinks import cut_lineage, write_table
 
 
 @dataclass(frozen=True)
@@ -137,13 +137,13 @@ def count_points_in_polygons(polygons: DataFrame, key: str, points: DataFrame,
     Point rows are first counted per location (map-side combined), the distinct locations are
     tested, and the location counts are summed per polygon.
     """
-    located = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-               .groupBy(F.col(x).alias("x"), F.col(y).alias("y"))
-               .agg(F.count(F.lit(1)).alias("_rows")))
-    shapes = polygons.select(key, "min_x", "min_y", "max_x", "max_y", "edges")
+    located = cut_lineage(points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+                          .groupBy(F.col(x).alias("x"), F.col(y).alias("y"))
+                          .agg(F.count(F.lit(1)).alias("_rows")))
+    shapes = cut_lineage(polygons.select(key, "min_x", "min_y", "max_x", "max_y", "edges"))
     hits = (polygon_point_pairs(shapes, located, grid=grid)
             .groupBy(key).agg(F.sum("_rows").alias("_hits")))
-    return (polygons.select(key).join(hits, key, "left")
+    return (shapes.select(key).join(hits, key, "left")
             .select(key, F.coalesce(F.col("_hits"), F.lit(0)).cast("bigint").alias(out)))
 
 
@@ -158,23 +158,23 @@ def polygons_within_distance(polygons: DataFrame, key: str, points: DataFrame, r
     a dense centre costs one test per cell rather than one per stop.
     """
     grid = grid or Grid(base=max(0.001, 4 * r_m / 111_000.0))
-    located = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-               .select(F.col(x).alias("x"), F.col(y).alias("y")).distinct())
-    shapes = polygons.select(key, "min_x", "min_y", "max_x", "max_y", "edges")
+    located = cut_lineage(points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+                          .select(F.col(x).alias("x"), F.col(y).alias("y")).distinct())
+    shapes = cut_lineage(polygons.select(key, "min_x", "min_y", "max_x", "max_y", "edges"))
     pad_x, pad_y = degree_padding(r_m, F.col("min_y"), F.col("max_y"))
     boxed = _padded(shapes, pad_x, pad_y)
     cells = _cover(boxed, grid)
     point_cells = _point_cells(located, _levels(boxed, grid), grid, "x", "y")
     near_cells = (cells.join(_cell_summaries(point_cells, ["x", "y"]), _CELL).where(_boxes_meet())
                   .withColumns({"_rx": F.col("_rep.x"), "_ry": F.col("_rep.y")}))
-    by_rep = (with_ground_distance(near_cells, "edges", "_rx", "_ry", "_rep_m")
-              .where(F.col("_rep_m") <= r_m).select(key).distinct())
+    near_cells = cut_lineage(with_ground_distance(near_cells, "edges", "_rx", "_ry", "_rep_m"))
+    by_rep = near_cells.where(F.col("_rep_m") <= r_m).select(key).distinct()
     rest = near_cells.join(by_rep, key, "left_anti").select(key, "edges", *_CELL, *_BOX)
     pairs = rest.join(point_cells, _CELL).where(_in_box("x", "y"))
     by_point = (with_ground_distance(pairs, "edges", "x", "y", "_metres")
                 .where(F.col("_metres") <= r_m).select(key).distinct())
     near = by_rep.unionByName(by_point).withColumn("_near", F.lit(True))
-    return (polygons.select(key).join(near, key, "left")
+    return (shapes.select(key).join(near, key, "left")
             .select(key, F.coalesce(F.col("_near"), F.lit(False)).alias(out)))
 
 
@@ -183,8 +183,9 @@ def points_within_distance(centres: DataFrame, key: str, cx: str, cy: str, point
                            grid: Grid | None = None) -> DataFrame:
     """``(key, out)``: whether any point lies within ``r_m`` metres of the centre (cx, cy)."""
     grid = grid or Grid(base=max(0.001, 4 * r_m / 111_000.0))
-    located = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-               .select(F.col(x).alias("x"), F.col(y).alias("y")).distinct())
+    located = cut_lineage(points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+                          .select(F.col(x).alias("x"), F.col(y).alias("y")).distinct())
+    centres = cut_lineage(centres.select(key, cx, cy))
     boxes = (centres.where(F.col(cx).isNotNull() & F.col(cy).isNotNull())
              .select(key, F.col(cx).alias("_px"), F.col(cy).alias("_py"),
                      F.col(cx).alias("min_x"), F.col(cx).alias("max_x"),
@@ -212,9 +213,9 @@ def nearest_points(spark: SparkSession, polygons: DataFrame, key: str, points: D
     the unresolved set are written to a scratch folder, which cuts the lineage of the loop.
     """
     # Points at one location tie, and ties go to the smallest id: keep one row per location.
-    pts = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-           .groupBy(F.col(x).alias("x"), F.col(y).alias("y"))
-           .agg(F.min(F.col(point_id)).alias("_pid")))
+    pts = cut_lineage(points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+                      .groupBy(F.col(x).alias("x"), F.col(y).alias("y"))
+                      .agg(F.min(F.col(point_id)).alias("_pid")))
     shapes = polygons.where(F.col("min_x").isNotNull()).select(key, "min_x", "min_y", "max_x",
                                                                "max_y", "edges")
     stats = (pts.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("px0"), F.max("x").alias("px1"),
@@ -272,8 +273,8 @@ def _pruned_candidates(shapes: DataFrame, key: str, pts: DataFrame, radius: floa
                   .where(_boxes_meet())
                   .withColumns({"_gap": _box_gap(), "_rx": F.col("_rep.x"), "_ry": F.col("_rep.y")})
                   .where(F.col("_gap") <= radius))
-    bounded = with_planar_relation(near_cells, "edges", "_rx", "_ry", prefix="_r")
+    bounded = cut_lineage(with_planar_relation(near_cells, "edges", "_rx", "_ry", prefix="_r"))
     bound = bounded.groupBy(key).agg(F.min("_r_dist").alias("_bound"))
-    kept = (near_cells.join(bound, key).where(F.col("_gap") <= F.col("_bound"))
+    kept = (bounded.join(bound, key).where(F.col("_gap") <= F.col("_bound"))
             .select(key, "edges", *_CELL, *_BOX))
     return kept.join(point_cells, _CELL).where(_in_box("x", "y")).drop(*_CELL, *_BOX)

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.session import table_path
+from civitas.session import ensure_checkpoint_dir, table_path
 
 
 def write_table(df: DataFrame, path: str, partition_by: Iterable[str] | None = None,
@@ -24,6 +24,16 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] | None = N
     return df.sparkSession.read.parquet(path)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` into the session's checkpoint folder.
+
+    Used for inputs that a join reads several times (grid cells, level list, final left join), so
+    their upstream joins and aggregates run once and a lost executor does not recompute them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def write_work_table(spark: SparkSession, df: DataFrame, *name: str,
                      partition_by: Iterable[str] | None = None) -> DataFrame:
     """Write ``df`` under the session's work area, e.g. ``("clean", "hires")``."""
