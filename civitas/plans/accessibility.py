@@ -24,7 +24,7 @@ from civitas.operators.stats import exact_median
 from civitas.operators.spatial import (count_points_in_polygons, nearest_points,
                                        points_within_distance, polygons_within_distance)
 from civitas.plans.transit import locate_metro_bus_stops, metro_blocks, shape_centroids
-from civitas.sources.sinks import write_work_table
+from civitas.sources.sinks import run_concurrently, write_work_table, write_work_tables
 from civitas.sources.tables import Sources
 
 TARGET_CATEGORIES = ("Industrial", "Primary Production")
@@ -380,6 +380,10 @@ top_access_blocks_job = _job(lambda a: top_access_blocks(a.scores(), a.metro))
 
 def accessibility_scoring_job(spark: SparkSession, source_dir: str) -> DataFrame:
     a = Accessibility.from_sources(spark, source_dir)
-    for name, report in a.reports().items():
-        a._write(report, f"report_{name}")
+    a.density()
+    # Coverage, centroid coverage and nearest only share the density table: run them side by side.
+    run_concurrently({"coverage": a.coverage, "centroid": a.centroid_coverage, "nearest": a.nearest})
+    a.scores()
+    write_work_tables(spark, {f"report_{name}": report for name, report in a.reports().items()},
+                      a.area, "accessibility")
     return a.combined()

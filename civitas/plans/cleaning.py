@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from civitas.operators.keys import orphan_rows, with_not_in_flag
 from civitas.operators.rewrite import delete_where, update_where
 from civitas.operators.rules import Rule, apply_rules, audit_rows, kept_rows, run_rules
-from civitas.sources.sinks import row_counts, snapshot, write_work_table
+from civitas.sources.sinks import row_counts, snapshot, write_work_table, write_work_tables
 from civitas.sources.tables import SALES_TABLES, SCHEMAS, Sources
 
 HIRE_COLUMNS = [f.name for f in SCHEMAS["hires"].fields]
@@ -272,24 +272,24 @@ def clean_purchases_job(spark: SparkSession, source_dir: str, drop_ids: Sequence
 def write_clean_tables(spark: SparkSession, src: Sources, drop_ids: Sequence[int] = ()) -> dict[str, DataFrame]:
     """Run the audits, then write the seven cleaned tables; returns the written tables.
 
-    Everything is recomputed from the raw tables, so a rerun gives the same tables.
+    Everything is recomputed from the raw tables, so a rerun gives the same tables. The audits are
+    written before the cleaned tables, and independent writes run side by side.
     """
     clean = clean_all(src, drop_ids)
-    _write_audit(src, clean.hire_audit, "hires")
-    _write_audit(src, clean.purchase_audit, "purchases")
-    _write_audit(src, clean.category_report, "category_placeholder_equipment")
-    _write_audit(src, purchase_orphans(src.purchases, clean.customer_accounts, src.staff),
-                 "purchase_orphans")
+    write_work_tables(spark, {
+        "hires": clean.hire_audit, "purchases": clean.purchase_audit,
+        "category_placeholder_equipment": clean.category_report,
+        "purchase_orphans": purchase_orphans(src.purchases, clean.customer_accounts, src.staff),
+    }, src.area, "audit")
     # Customers first: the hire cleaning reads the written customer table, not a recomputation.
     written = {"customer_accounts": write_work_table(spark, clean.customer_accounts, src.area,
                                                      "clean", "customer_accounts")}
     hires, _ = clean_hires(src.hires, written["customer_accounts"], src.staff)
     lazy = clean.tables()
     lazy["hires"] = hires
-    for name in SALES_TABLES:
-        if name not in written:
-            written[name] = write_work_table(spark, lazy[name], src.area, "clean", name)
-    return written
+    written.update(write_work_tables(spark, {name: lazy[name] for name in SALES_TABLES
+                                             if name not in written}, src.area, "clean"))
+    return {name: written[name] for name in SALES_TABLES}
 
 
 def clean_operational_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from civitas.functions.labels import vehicle_name
 from civitas.operators.keys import count_duplicate_key_rows, count_fk_violations, count_null_rows
 from civitas.operators.spatial import count_points_in_polygons, polygon_point_pairs
 from civitas.sources.gtfs import GTFS_SCHEMAS, stage_stop_times
-from civitas.sources.sinks import row_counts, write_work_table
+from civitas.sources.sinks import row_counts, write_work_table, write_work_tables
 from civitas.sources.tables import Sources
 
 METRO_PREFIX = "Greater Melbourne"
@@ -203,7 +203,7 @@ def locate_metro_bus_stops(spark: SparkSession, src: Sources, route_type: int =
 def load_gtfs_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     feed = typed_feed(src)
-    written = {name: write_work_table(spark, df, src.area, "gtfs", name) for name, df in feed.items()}
+    written = write_work_tables(spark, feed, src.area, "gtfs")
     write_work_table(spark, gtfs_key_check(**written), src.area, "gtfs", "_key_check")
     return row_counts(spark, written)
 

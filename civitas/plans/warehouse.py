@@ -18,7 +18,7 @@ from civitas.functions.calendar import month_id, month_of_month_id, season_of_mo
 from civitas.functions.labels import PRICE_SCALES, price_scale
 from civitas.operators.keys import count_fk_violations
 from civitas.plans.cleaning import CleanTables, clean_all, write_clean_tables
-from civitas.sources.sinks import row_counts, write_work_table
+from civitas.sources.sinks import row_counts, write_work_table, write_work_tables
 from civitas.sources.tables import Sources
 
 FACT_PURCHASE_KEYS = ["month_id", "company_branch", "category_id", "customer_type_id", "price_scale"]
@@ -226,11 +226,10 @@ def write_star(spark: SparkSession, source_dir: str) -> Star:
     for name, df in clean_written.items():
         setattr(clean, name, df)
     star = star_from_clean(spark, clean)
-    written = {}
-    for name, df in star.tables().items():
-        parts = ["month_id"] if name.startswith("fact_") else None
-        written[name] = write_work_table(spark, df, src.area, "star", name, partition_by=parts)
-    return Star(**written)
+    written = write_work_tables(spark, star.tables(), src.area, "star",
+                                partition_by={"fact_purchases_agg": ["month_id"],
+                                              "fact_hires_agg": ["month_id"]})
+    return Star(**{name: written[name].select(*star.tables()[name].columns) for name in Star.TABLES})
 
 
 # ---------------------------------------------------------------- jobs (spark, source_dir)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,28 @@ def write_work_table(spark: SparkSession, df: DataFrame, *name: str,
     return written.select(*df.columns)
 
 
+def run_concurrently(tasks: Mapping[str, Callable[[], DataFrame]], workers: int = 4) -> dict[str, DataFrame]:
+    """Run independent write steps from a few threads so their Spark jobs overlap.
+
+    Each task writes one table and returns it; Spark's scheduler runs the jobs side by side,
+    which keeps executors busy when single tables are too small to fill the cluster.
+    """
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def write_work_tables(spark: SparkSession, tables: Mapping[str, DataFrame], *area: str,
+                      partition_by: Mapping[str, Iterable[str]] | None = None) -> dict[str, DataFrame]:
+    """Write several tables under ``<work>/<area>/<name>`` concurrently; returns the written tables."""
+    parts = partition_by or {}
+    return run_concurrently({
+        name: (lambda n=name, df=df: write_work_table(spark, df, *area, n, partition_by=parts.get(n)))
+        for name, df in tables.items()})
+
+
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame],
                count_column: str = "row_count") -> DataFrame:
     """One row per named table with its row count, as a single lazy result.
@@ -61,5 +84,4 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame],
 
 def snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], *area: str) -> DataFrame:
     """Copy each table unchanged into ``<work>/<area>/<name>`` and count the written copies."""
-    written = {name: write_work_table(spark, df, *area, name) for name, df in tables.items()}
-    return row_counts(spark, written)
+    return row_counts(spark, write_work_tables(spark, tables, *area))
