@@ -147,6 +147,21 @@ def count_points_in_polygons(polygons: DataFrame, key: str, points: DataFrame,
             .select(key, F.coalesce(F.col("_hits"), F.lit(0)).cast("bigint").alias(out)))
 
 
+def polygons_within_planar_distance(polygons: DataFrame, key: str, points: DataFrame, r_deg: float,
+                                    x: str = "x", y: str = "y", out: str = "within",
+                                    grid: Grid | None = None) -> DataFrame:
+    """``(key, out)``: whether any point lies within ``r_deg`` planar degrees of the polygon."""
+    located = cut_lineage(points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+                          .select(F.col(x).alias("x"), F.col(y).alias("y")).distinct())
+    shapes = cut_lineage(polygons.select(key, "min_x", "min_y", "max_x", "max_y", "edges"))
+    grid = grid or Grid(base=max(1e-3, r_deg))
+    pairs = candidate_pairs(shapes, located, pad_x=F.lit(r_deg), pad_y=F.lit(r_deg), grid=grid)
+    near = (with_planar_relation(pairs, "edges", "x", "y").where(F.col("_g_dist") <= r_deg)
+            .select(key).distinct().withColumn("_near", F.lit(True)))
+    return (shapes.select(key).join(near, key, "left")
+            .select(key, F.coalesce(F.col("_near"), F.lit(False)).alias(out)))
+
+
 def polygons_within_distance(polygons: DataFrame, key: str, points: DataFrame, r_m: float,
                              x: str = "x", y: str = "y", out: str = "within",
                              grid: Grid | None = None) -> DataFrame:

@@ -22,7 +22,8 @@ from civitas.functions.labels import distance_band
 from civitas.functions.numeric import exact_ratio, round_double
 from civitas.operators.stats import exact_median
 from civitas.operators.spatial import (count_points_in_polygons, nearest_points,
-                                       points_within_distance, polygons_within_distance)
+                                       points_within_distance, polygons_within_distance,
+                                       polygons_within_planar_distance)
 from civitas.plans.transit import locate_metro_bus_stops, metro_blocks, shape_centroids
 from civitas.sources.sinks import run_concurrently, write_work_table, write_work_tables
 from civitas.sources.tables import Sources
@@ -48,8 +49,14 @@ def _top(df: DataFrame, k: int, *order: Column) -> DataFrame:
 
 # ---------------------------------------------------------------- density
 
-def industrial_block_density(targets: DataFrame, stops: DataFrame) -> DataFrame:
-    """Stop rows inside or on each target block, and that count per stored km² (NULL for area 0)."""
+def industrial_block_density(targets: DataFrame, stops: DataFrame, distinct_stops: bool = False) -> DataFrame:
+    """Stop rows inside or on each target block, and that count per stored km² (NULL for area 0).
+
+    A stop served by two routes is two rows and counts twice; ``distinct_stops=True`` counts each
+    (stop id, location) once instead.
+    """
+    if distinct_stops:
+        stops = stops.select("stop_id", "stop_lon", "stop_lat").distinct()
     counts = count_points_in_polygons(targets, "mb_code21", stops, x="stop_lon", y="stop_lat",
                                       out="stop_count")
     density = F.when(F.col("areasqkm21") != 0, F.col("stop_count") / F.col("areasqkm21"))
@@ -118,10 +125,19 @@ def low_density_suburbs(density: DataFrame, metro: DataFrame, below: float = 2.0
 # ---------------------------------------------------------------- coverage
 
 def block_coverage(density: DataFrame, targets: DataFrame, stops: DataFrame,
-                   r_m: float = COVER_RADIUS_M) -> DataFrame:
-    """Whether a stop lies within ``r_m`` metres of each target block's polygon (0 inside)."""
+                   r: float = COVER_RADIUS_M, metric: str = "metres") -> DataFrame:
+    """Whether a stop lies within ``r`` of each target block's polygon (0 inside).
+
+    ``metric='metres'`` measures on the WGS84 ellipsoid; ``'degrees'`` takes ``r`` in planar
+    longitude/latitude degrees, which reproduces a test run on unprojected coordinates.
+    """
     shapes = targets.join(density.select("mb_code21"), "mb_code21", "left_semi")
-    return polygons_within_distance(shapes, "mb_code21", stops, r_m, x="stop_lon", y="stop_lat",
+    if metric == "degrees":
+        return polygons_within_planar_distance(shapes, "mb_code21", stops, r, x="stop_lon",
+                                               y="stop_lat", out="covered_400m")
+    if metric != "metres":
+        raise ValueError(f"unknown metric {metric!r}")
+    return polygons_within_distance(shapes, "mb_code21", stops, r, x="stop_lon", y="stop_lat",
                                     out="covered_400m")
 
 

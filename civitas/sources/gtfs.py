@@ -45,6 +45,26 @@ GTFS_SCHEMAS: dict[str, T.StructType] = {
 STOP_TIMES_COLUMNS = [f.name for f in GTFS_SCHEMAS["stop_times"].fields]
 STOP_TIMES_TEXT_SCHEMA = T.StructType([T.StructField(n, S, True) for n in STOP_TIMES_COLUMNS])
 
+# Census area lookups: mesh block -> council (LGA) or suburb (SAL), one CSV per level.
+AREA_LEVELS = ("lga", "sal")
+
+
+def area_lookup_schema(level: str) -> T.StructType:
+    """``mb_code_2021, <level>_code_2021, <level>_name_2021, state..., area_albers_sqkm, uri``."""
+    if level not in AREA_LEVELS:
+        raise ValueError(f"unknown area level {level!r}")
+    names = ["mb_code_2021", f"{level}_code_2021", f"{level}_name_2021", "state_code_2021",
+             "state_name_2021", "aus_code_2021", "aus_name_2021"]
+    return T.StructType([T.StructField(n, S, True) for n in names]
+                        + [T.StructField("area_albers_sqkm", D, True),
+                           T.StructField("asgs_loci_uri_2021", S, True)])
+
+
+def read_area_lookup(spark: SparkSession, path: str, level: str) -> DataFrame:
+    """Typed block-to-area lookup CSV (codes stay text to keep leading zeros)."""
+    return read_csv(spark, path, area_lookup_schema(level))
+
+
 # Column order of a trips file that lists route and service first.
 TRIPS_FILE_ORDER = ("route_id", "service_id", "trip_id", "shape_id", "trip_headsign", "direction_id")
 

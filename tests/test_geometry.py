@@ -111,3 +111,12 @@ def test_plain_decimal_text(spark):
     got = [r.t for r in df.select(plain_decimal_text(F.col("v")).alias("t")).collect()]
     assert got == ["140.1", "-38.6", "140", "0.000015", "-0.000123", "144.123456"]
     assert [float(t) for t in got] == values
+
+
+def test_planar_degree_coverage(spark, shapes):
+    from civitas.operators.spatial import polygons_within_planar_distance
+    pts = spark.createDataFrame([(1.5, 2.0), (40.0, 0.0)], "x double, y double")
+    got = {r.code: r.within for r in polygons_within_planar_distance(shapes, "code", pts, 1.0).collect()}
+    assert got == {"u": True, "hole": False, "multi": False, "tri": False, "none": False}
+    wide = {r.code: r.within for r in polygons_within_planar_distance(shapes, "code", pts, 400.0).collect()}
+    assert wide == {"u": True, "hole": True, "multi": True, "tri": True, "none": False}

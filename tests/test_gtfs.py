@@ -62,3 +62,13 @@ def test_uncastable_value_fails(spark):
     rows = [("T", "", "", "S", "x1", "", "", "", "")]
     with pytest.raises((PySparkException, Py4JJavaError)):
         stage_stop_times(spark.createDataFrame(rows, STOP_TIMES_TEXT_SCHEMA)).collect()
+
+
+def test_area_lookup(spark, tmp_path):
+    from civitas.sources.gtfs import read_area_lookup
+    path = tmp_path / "sal.csv"
+    path.write_text("MB_CODE_2021,SAL_CODE_2021,SAL_NAME_2021,STATE_CODE_2021,STATE_NAME_2021,"
+                    "AUS_CODE_2021,AUS_NAME_2021,AREA_ALBERS_SQKM,ASGS_LOCI_URI_2021\n"
+                    "20000000001,00123,Hurstbar,2,Victoria,AUS,Australia,0.25,http://example.invalid/1\n")
+    row = read_area_lookup(spark, str(path), "sal").collect()[0]
+    assert row.sal_code_2021 == "00123" and row.area_albers_sqkm == 0.25
