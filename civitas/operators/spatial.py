@@ -24,8 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.functions.geometry import (degree_padding, point_distance_m, with_ground_distance,
-                                        with_planar_relation)
+from civitas.functions.geometry import (DEG, WGS84_A, WGS84_E2, degree_padding, point_distance_m,
+                                        with_ground_distance, with_planar_relation)
 from civitas.session import scratch_path
 from civitas.sources.sinks import cut_lineage, write_table
 
@@ -215,10 +215,15 @@ def points_within_distance(centres: DataFrame, key: str, cx: str, cy: str, point
 
 def nearest_points(spark: SparkSession, polygons: DataFrame, key: str, points: DataFrame,
                    point_id: str, x: str = "x", y: str = "y", start_deg: float | None = None,
-                   growth: float = 2.0) -> DataFrame:
-    """For each polygon, the point nearest in planar degrees (0 inside or on), ties by ``point_id``.
+                   growth: float = 2.0, metric: str = "degrees") -> DataFrame:
+    """For each polygon, the nearest point (0 inside or on), ties by ``point_id``.
 
-    Returns ``(key, point_id, x, y, planar_distance)`` for polygons that have a nearest point.
+    ``metric='degrees'`` ranks by planar longitude/latitude distance; ``'metres'`` by ground
+    distance on WGS84. Returns ``(key, point_id, x, y, planar_distance)``, where the distance is in
+    the chosen metric, for polygons that have a nearest point.
+
+    With metres a polygon settles when its best ground distance is at most ``r_k`` times the least
+    metres per degree anywhere in its padded box, so every point outside the box is farther.
 
     Widening search: round k pairs every unresolved polygon with the points within ``r_k`` of its
     box. A polygon is settled when its best candidate is within ``r_k``: any point not seen is
@@ -254,13 +259,15 @@ def nearest_points(spark: SparkSession, polygons: DataFrame, key: str, points: D
     while True:
         final = radius >= span
         grid = Grid(base=max(radius / 2, 1e-4))
-        pairs = _pruned_candidates(remaining, key, pts, radius, grid)
-        best = (with_planar_relation(pairs, "edges", "x", "y").withColumnRenamed("_g_dist", "_d")
-                .groupBy(key).agg(F.min(F.struct("_d", "_pid", "x", "y")).alias("b"))
+        pairs = _pruned_candidates(remaining, key, pts, radius, grid, metric)
+        best = (_measured(pairs, "x", "y", "_d", metric)
+                .groupBy(key).agg(F.min(F.struct("_d", "_pid", "x", "y")).alias("b"),
+                                  F.first("_reach").alias("_reach"))
                 .select(key, F.col("b._pid").alias(point_id), "b.x", "b.y",
-                        F.col("b._d").alias("planar_distance")))
+                        F.col("b._d").alias("planar_distance"), "_reach"))
         if not final:
-            best = best.where(F.col("planar_distance") <= radius)
+            best = best.where(F.col("planar_distance") <= F.col("_reach"))
+        best = best.drop("_reach")
         settled = write_table(best, f"{root}/settled/round={round_no}")
         if final:
             break
@@ -273,23 +280,45 @@ def nearest_points(spark: SparkSession, polygons: DataFrame, key: str, points: D
     return spark.read.parquet(f"{root}/settled").select(key, point_id, "x", "y", "planar_distance")
 
 
-def _pruned_candidates(shapes: DataFrame, key: str, pts: DataFrame, radius: float, grid: Grid) -> DataFrame:
-    """(polygon, point) pairs that can hold the polygon's nearest point within ``radius``.
+def _min_metres_per_degree(radius: float) -> Column:
+    """Least metres per degree (either axis) anywhere in a box padded by ``radius`` degrees."""
+    poleward = F.least(F.greatest(F.abs(F.col("min_y") - radius), F.abs(F.col("max_y") + radius)),
+                       F.lit(90.0))
+    east_west = F.lit(WGS84_A * DEG) * F.cos(poleward * DEG)
+    return F.least(east_west, F.lit(WGS84_A * (1 - WGS84_E2) * DEG))
+
+
+def _measured(df: DataFrame, px: str, py: str, out: str, metric: str) -> DataFrame:
+    if metric == "degrees":
+        return with_planar_relation(df, "edges", px, py, prefix="_m").withColumnRenamed("_m_dist", out) \
+            .drop("_m_covers")
+    if metric == "metres":
+        return with_ground_distance(df, "edges", px, py, out)
+    raise ValueError(f"unknown metric {metric!r}")
+
+
+def _pruned_candidates(shapes: DataFrame, key: str, pts: DataFrame, radius: float, grid: Grid,
+                       metric: str = "degrees") -> DataFrame:
+    """(polygon, point) pairs that can hold the polygon's nearest point within reach of ``radius``.
 
-    Every non-empty cell in reach gives an upper bound (the planar distance to its representative
-    point); a cell whose point box lies farther than the polygon's best bound holds no point nearer
-    than that representative, so only cells with gap <= bound are expanded to their points. The
-    nearest point and every point tied with it lie in such cells, so the answer stays exact.
+    Every non-empty cell in reach gives an upper bound (the distance to its representative point);
+    a cell whose point box lies farther than the polygon's best bound holds no point nearer than
+    that representative, so only cells with gap <= bound are expanded to their points. The nearest
+    point and every point tied with it lie in such cells, so the answer stays exact. ``_reach`` is
+    the distance within which the round's answer is final (``radius`` in the chosen metric).
     """
     boxed = _padded(shapes, F.lit(radius), F.lit(radius))
+    scale = F.lit(1.0) if metric == "degrees" else _min_metres_per_degree(radius)
+    boxed = boxed.withColumn("_scale", scale).withColumn("_reach", F.lit(radius) * F.col("_scale"))
     cells = _cover(boxed, grid)
     point_cells = _point_cells(pts, _levels(boxed, grid), grid, "x", "y")
     near_cells = (cells.join(_cell_summaries(point_cells, ["x", "y", "_pid"]), _CELL)
                   .where(_boxes_meet())
-                  .withColumns({"_gap": _box_gap(), "_rx": F.col("_rep.x"), "_ry": F.col("_rep.y")})
-                  .where(F.col("_gap") <= radius))
-    bounded = cut_lineage(with_planar_relation(near_cells, "edges", "_rx", "_ry", prefix="_r"))
+                  .withColumns({"_gap": _box_gap() * F.col("_scale"), "_rx": F.col("_rep.x"),
+                                "_ry": F.col("_rep.y")})
+                  .where(F.col("_gap") <= F.col("_reach")))
+    bounded = cut_lineage(_measured(near_cells, "_rx", "_ry", "_r_dist", metric))
     bound = bounded.groupBy(key).agg(F.min("_r_dist").alias("_bound"))
     kept = (bounded.join(bound, key).where(F.col("_gap") <= F.col("_bound"))
-            .select(key, "edges", *_CELL, *_BOX))
+            .select(key, "edges", "_reach", *_CELL, *_BOX))
     return kept.join(point_cells, _CELL).where(_in_box("x", "y")).drop(*_CELL, *_BOX)

@@ -186,11 +186,15 @@ def centroid_coverage_summary(flags: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- nearest stop
 
 def nearest_stop_distance(spark: SparkSession, density: DataFrame, targets: DataFrame,
-                          stops: DataFrame) -> DataFrame:
-    """Density columns plus metres to the stop nearest in degree terms (ties: smallest stop id)."""
+                          stops: DataFrame, choose_by: str = "degrees") -> DataFrame:
+    """Density columns plus metres to the nearest stop (ties: smallest stop id).
+
+    ``choose_by='degrees'`` picks the stop nearest in planar degree terms, which can skip a stop
+    that is nearer on the ground; ``'metres'`` picks the stop nearest on the ground.
+    """
     shapes = targets.join(density.select("mb_code21"), "mb_code21", "left_semi")
     best = nearest_points(spark, shapes, "mb_code21", stops.select("stop_id", "stop_lon", "stop_lat"),
-                          "stop_id", x="stop_lon", y="stop_lat")
+                          "stop_id", x="stop_lon", y="stop_lat", metric=choose_by)
     metres = with_ground_distance(best.join(shapes.select("mb_code21", "edges"), "mb_code21"),
                                   "edges", "x", "y", "nearest_stop_m").select("mb_code21", "nearest_stop_m")
     return density.join(metres, "mb_code21", "left").select(

@@ -120,3 +120,24 @@ def test_planar_degree_coverage(spark, shapes):
     assert got == {"u": True, "hole": False, "multi": False, "tri": False, "none": False}
     wide = {r.code: r.within for r in polygons_within_planar_distance(shapes, "code", pts, 400.0).collect()}
     assert wide == {"u": True, "hole": True, "multi": True, "tri": True, "none": False}
+
+
+def test_nearest_by_metres_differs_from_degrees(spark):
+    # At 38 degrees south a degree of longitude is shorter than a degree of latitude: stop "e"
+    # (east) is nearer on the ground, stop "n" (north) is nearer in degrees.
+    wkt = "MULTIPOLYGON(((145.0 -38.0, 145.001 -38.0, 145.001 -37.999, 145.0 -37.999, 145.0 -38.0)))"
+    shapes = with_bounds(spark.createDataFrame([("b", wkt)], "code string, wkt string")
+                         .select("code", parse_multipolygon("wkt").alias("polygons"))
+                         ).withColumn("edges", edges_of("polygons"))
+    pts = spark.createDataFrame([("e", 145.011, -37.9995), ("n", 145.0005, -37.9905)],
+                                "id string, x double, y double")
+    parts = ref.parse_wkt(wkt)
+    deg = {i: ref.planar_distance(parts, (ref.Fraction(repr(x)), ref.Fraction(repr(y)))) for i, x, y in
+           [("e", 145.011, -37.9995), ("n", 145.0005, -37.9905)]}
+    met = {i: ref.ground_distance(parts, (ref.Fraction(repr(x)), ref.Fraction(repr(y)))) for i, x, y in
+           [("e", 145.011, -37.9995), ("n", 145.0005, -37.9905)]}
+    assert min(deg, key=deg.get) == "n" and min(met, key=met.get) == "e"
+    by_deg = nearest_points(spark, shapes, "code", pts, "id", start_deg=0.001).collect()[0]
+    by_m = nearest_points(spark, shapes, "code", pts, "id", start_deg=0.001, metric="metres").collect()[0]
+    assert by_deg.id == "n" and by_m.id == "e"
+    assert by_m.planar_distance == pytest.approx(met["e"], rel=1e-3)
