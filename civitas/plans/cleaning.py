@@ -9,7 +9,7 @@ audit of every rule are one projection over the raw rows plus the key joins.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,18 +162,68 @@ def purchase_orphans(purchases: DataFrame, customers: DataFrame, staff: DataFram
 
 # ---------------------------------------------------------------- whole tables
 
-@dataclass
 class CleanTables:
-    categories: DataFrame
-    customer_types: DataFrame
-    customer_accounts: DataFrame
-    equipment: DataFrame
-    staff: DataFrame
-    purchases: DataFrame
-    hires: DataFrame
-    hire_audit: DataFrame
-    purchase_audit: DataFrame
-    category_report: DataFrame
+    """The cleaned sales-side tables of one source, built lazily (nothing is written).
+
+    Each table's plan is built on first use, so a report that reads one fact does not pay for
+    building the others. Assigning an attribute replaces a table (e.g. with its written copy).
+    """
+
+    def __init__(self, src: Sources, drop_ids: Sequence[int] = ()):
+        self.src = src
+        self.drop_ids = tuple(drop_ids)
+
+    @cached_property
+    def customer_types(self) -> DataFrame:
+        return clean_customer_types(self.src.customer_types)
+
+    @cached_property
+    def _categories(self) -> tuple[DataFrame, DataFrame]:
+        return repair_category_placeholder(self.src.categories, self.src.equipment)
+
+    @cached_property
+    def categories(self) -> DataFrame:
+        return self._categories[0]
+
+    @cached_property
+    def category_report(self) -> DataFrame:
+        return self._categories[1]
+
+    @cached_property
+    def customer_accounts(self) -> DataFrame:
+        return clean_customer_accounts(self.src.customer_accounts)
+
+    @cached_property
+    def equipment(self) -> DataFrame:
+        return self.src.equipment
+
+    @cached_property
+    def staff(self) -> DataFrame:
+        return self.src.staff
+
+    @cached_property
+    def _hires(self) -> tuple[DataFrame, DataFrame]:
+        return clean_hires(self.src.hires, self.customer_accounts, self.staff)
+
+    @cached_property
+    def hires(self) -> DataFrame:
+        return self._hires[0]
+
+    @cached_property
+    def hire_audit(self) -> DataFrame:
+        return self._hires[1]
+
+    @cached_property
+    def _purchases(self) -> tuple[DataFrame, DataFrame]:
+        return clean_purchases(self.src.purchases, self.drop_ids)
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return self._purchases[0]
+
+    @cached_property
+    def purchase_audit(self) -> DataFrame:
+        return self._purchases[1]
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in SALES_TABLES}
@@ -181,15 +231,7 @@ class CleanTables:
 
 def clean_all(src: Sources, drop_ids: Sequence[int] = ()) -> CleanTables:
     """The cleaned sales-side tables as lazy frames (nothing is written)."""
-    types = clean_customer_types(src.customer_types)
-    categories, category_report = repair_category_placeholder(src.categories, src.equipment)
-    customers = clean_customer_accounts(src.customer_accounts)
-    hires, hire_audit = clean_hires(src.hires, customers, src.staff)
-    purchases, purchase_audit = clean_purchases(src.purchases, drop_ids)
-    return CleanTables(categories=categories, customer_types=types, customer_accounts=customers,
-                       equipment=src.equipment, staff=src.staff, purchases=purchases, hires=hires,
-                       hire_audit=hire_audit, purchase_audit=purchase_audit,
-                       category_report=category_report)
+    return CleanTables(src, drop_ids)
 
 
 # ---------------------------------------------------------------- jobs (spark, source_dir)

@@ -10,6 +10,7 @@ multiplicities instead of joining row by row. The final grouping is on the five
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,36 +150,55 @@ def fact_hires_agg(hires: DataFrame, equipment: DataFrame, customers: DataFrame,
 
 # ---------------------------------------------------------------- the star
 
-@dataclass
 class Star:
-    dim_month: DataFrame
-    dim_category: DataFrame
-    dim_branch: DataFrame
-    dim_customer_type: DataFrame
-    dim_price_scale: DataFrame
-    fact_purchases_agg: DataFrame
-    fact_hires_agg: DataFrame
+    """The five dimensions and two facts, each built on first use from the cleaned tables."""
 
     TABLES = ("dim_month", "dim_category", "dim_branch", "dim_customer_type", "dim_price_scale",
               "fact_purchases_agg", "fact_hires_agg")
 
+    def __init__(self, spark: SparkSession, clean: CleanTables | None = None, **tables: DataFrame):
+        self.spark = spark
+        self.clean = clean
+        for name, df in tables.items():
+            setattr(self, name, df)
+
+    @cached_property
+    def dim_month(self) -> DataFrame:
+        return dim_month(self.clean.purchases, self.clean.hires)
+
+    @cached_property
+    def dim_category(self) -> DataFrame:
+        return dim_category(self.clean.categories)
+
+    @cached_property
+    def dim_branch(self) -> DataFrame:
+        return dim_branch(self.clean.staff)
+
+    @cached_property
+    def dim_customer_type(self) -> DataFrame:
+        return dim_customer_type(self.clean.customer_types)
+
+    @cached_property
+    def dim_price_scale(self) -> DataFrame:
+        return dim_price_scale(self.spark)
+
+    @cached_property
+    def fact_purchases_agg(self) -> DataFrame:
+        c = self.clean
+        return fact_purchases_agg(purchase_price_scale(c.purchases), c.equipment, c.customer_accounts,
+                                  c.staff)
+
+    @cached_property
+    def fact_hires_agg(self) -> DataFrame:
+        c = self.clean
+        return fact_hires_agg(c.hires, c.equipment, c.customer_accounts, c.staff)
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self.TABLES}
 
 
 def star_from_clean(spark: SparkSession, clean: CleanTables) -> Star:
-    banded = purchase_price_scale(clean.purchases)
-    return Star(
-        dim_month=dim_month(clean.purchases, clean.hires),
-        dim_category=dim_category(clean.categories),
-        dim_branch=dim_branch(clean.staff),
-        dim_customer_type=dim_customer_type(clean.customer_types),
-        dim_price_scale=dim_price_scale(spark),
-        fact_purchases_agg=fact_purchases_agg(banded, clean.equipment, clean.customer_accounts,
-                                              clean.staff),
-        fact_hires_agg=fact_hires_agg(clean.hires, clean.equipment, clean.customer_accounts,
-                                      clean.staff),
-    )
+    return Star(spark, clean)
 
 
 def star_schema(spark: SparkSession, source_dir: str) -> Star:
@@ -226,10 +246,11 @@ def write_star(spark: SparkSession, source_dir: str) -> Star:
     for name, df in clean_written.items():
         setattr(clean, name, df)
     star = star_from_clean(spark, clean)
-    written = write_work_tables(spark, star.tables(), src.area, "star",
+    lazy = star.tables()
+    written = write_work_tables(spark, lazy, src.area, "star",
                                 partition_by={"fact_purchases_agg": ["month_id"],
                                               "fact_hires_agg": ["month_id"]})
-    return Star(**{name: written[name].select(*star.tables()[name].columns) for name in Star.TABLES})
+    return Star(spark, **{name: written[name].select(*lazy[name].columns) for name in Star.TABLES})
 
 
 # ---------------------------------------------------------------- jobs (spark, source_dir)
