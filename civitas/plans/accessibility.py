@@ -5,8 +5,8 @@ boundary and from the centroid) -> nearest stop -> access score, plus the suburb
 reports. Density, coverage, nearest and score are written tables; reports read them.
 
 Suburb reports join blocks to their suburb *name* (several codes can share one name) and group by
-it. Top-k reports sort with an explicit NULL order (NULL first, as the source database sorted NULL
-as the largest value) and a key tie-breaker, then take k rows (``TakeOrderedAndProject``); ranks
+it. Top-k reports sort with an explicit NULL order (NULL first: an unknown value ranks as the
+largest) and a key tie-breaker, then take k rows (``TakeOrderedAndProject``); ranks
 are numbered over those k rows only.
 """
 
@@ -129,7 +129,7 @@ def block_coverage(density: DataFrame, targets: DataFrame, stops: DataFrame,
     """Whether a stop lies within ``r`` of each target block's polygon (0 inside).
 
     ``metric='metres'`` measures on the WGS84 ellipsoid; ``'degrees'`` takes ``r`` in planar
-    longitude/latitude degrees, which reproduces a test run on unprojected coordinates.
+    longitude/latitude degrees, for comparison with tests run on unprojected coordinates.
     """
     shapes = targets.join(density.select("mb_code21"), "mb_code21", "left_semi")
     if metric == "degrees":
