@@ -173,6 +173,12 @@ def centroid_coverage(density: DataFrame, targets: DataFrame, stops: DataFrame,
                                   x="stop_lon", y="stop_lat", out="covered_400m")
 
 
+def centroid_uncovered_suburbs(flags: DataFrame, metro: DataFrame, min_uncovered: int = 5,
+                               k: int = 15) -> DataFrame:
+    """Suburbs with the most target blocks lacking a stop within 400 m of the block centroid."""
+    return uncovered_suburbs(flags, metro, min_uncovered, k)
+
+
 def centroid_coverage_summary(flags: DataFrame) -> DataFrame:
 
     agg = flags.agg(F.count(F.lit(1)).cast("bigint").alias("total_blocks"),
@@ -387,6 +393,7 @@ coverage_summary_job = _job(lambda a: coverage_summary(a.coverage()))
 uncovered_suburbs_job = _job(lambda a: uncovered_suburbs(a.coverage(), a.metro))
 centroid_coverage_400m_job = _job(lambda a: a.centroid_coverage())
 centroid_coverage_summary_job = _job(lambda a: centroid_coverage_summary(a.centroid_coverage()))
+centroid_uncovered_suburbs_job = _job(lambda a: centroid_uncovered_suburbs(a.centroid_coverage(), a.metro))
 nearest_stop_distance_job = _job(lambda a: a.nearest())
 distance_stats_job = _job(lambda a: distance_stats(a.nearest()))
 most_remote_blocks_job = _job(lambda a: most_remote_blocks(a.nearest()))

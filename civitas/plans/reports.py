@@ -239,6 +239,22 @@ def yearly_growth(star: Star) -> DataFrame:
         .orderBy("year"))
 
 
+def price_band_trend(star: Star) -> DataFrame:
+    """Per month of the month dimension and price band: revenue, count, mean sale and the band's
+    share of that month's sales revenue (percent, 1 place)."""
+    months = star.dim_month.select("month_id", "year", "season")
+    bands = (star.fact_purchases_agg.groupBy("month_id", "price_scale")
+             .agg(F.sum("sales_revenue").cast("decimal(38,2)").alias("sales_revenue"),
+                  F.sum("sales_count").cast("bigint").alias("sales_txn")))
+    monthly = bands.groupBy("month_id").agg(F.sum("sales_revenue").alias("_month_total"))
+    return (bands.join(months, "month_id").join(monthly, "month_id")
+            .select("month_id", "year", "season", "price_scale", "sales_revenue", "sales_txn",
+                    exact_ratio(F.col("sales_revenue"), F.col("sales_txn"), 2, 2, 0).alias("avg_sale_rev_per_txn"),
+                    exact_ratio(F.col("sales_revenue"), F.col("_month_total"), 1, 2, 2, factor=100)
+                    .alias("month_share_pct"))
+            .orderBy("month_id", price_scale_order(F.col("price_scale"))))
+
+
 def year_summary(star: Star, year: int = 2020) -> DataFrame:
     in_year = F.floor(F.col("month_id") / 100) == year
     sales = star.fact_purchases_agg.where(in_year).agg(
@@ -276,6 +292,7 @@ customer_type_performance_job = _star_job(customer_type_performance)
 price_scale_mix_job = _star_job(price_scale_mix)
 yearly_growth_job = _star_job(yearly_growth)
 year_summary_job = _star_job(year_summary)
+price_band_trend_job = _star_job(price_band_trend)
 
 
 def drill_category_purchases_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -159,6 +159,17 @@ SELECT (SELECT count(*) FROM fact_purchases_agg WHERE month_id // 100 = 2020 AND
        (SELECT CAST(sum(units_hired) AS BIGINT) FROM fact_hires_agg WHERE month_id // 100 = 2020)
          AS units_hired"""
 
+PRICE_BAND_TREND_SQL = f"""{W},
+b AS (SELECT month_id, price_scale, CAST(sum(sales_revenue) AS DECIMAL(38, 2)) AS sales_revenue,
+             CAST(sum(sales_count) AS BIGINT) AS sales_txn
+      FROM fact_purchases_agg GROUP BY month_id, price_scale),
+t AS (SELECT month_id, sum(sales_revenue) AS total FROM b GROUP BY month_id)
+SELECT b.month_id, m.year, m.season, b.price_scale, b.sales_revenue, b.sales_txn,
+       {exact_ratio_sql('b.sales_revenue', 'b.sales_txn', 2, 2, 0)} AS avg_sale_rev_per_txn,
+       {exact_ratio_sql('b.sales_revenue', 't.total', 1, 2, 2, factor=100)} AS month_share_pct
+FROM b JOIN dim_month m USING (month_id) JOIN t USING (month_id)
+ORDER BY b.month_id"""
+
 QUERIES = {
     "sales_revenue_in_month": SALES_REVENUE_IN_MONTH_SQL,
     "units_sold_in_season": UNITS_SOLD_IN_SEASON_SQL,
@@ -180,4 +191,5 @@ QUERIES = {
     "price_scale_mix": PRICE_SCALE_MIX_SQL,
     "yearly_growth": YEARLY_GROWTH_SQL,
     "year_summary": YEAR_SUMMARY_SQL,
+    "price_band_trend": PRICE_BAND_TREND_SQL,
 }

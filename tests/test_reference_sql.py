@@ -58,6 +58,7 @@ JOBS = {
     "price_scale_mix": reports.price_scale_mix_job,
     "yearly_growth": reports.yearly_growth_job,
     "year_summary": reports.year_summary_job,
+    "price_band_trend": reports.price_band_trend_job,
     "stage_stop_times": transit.stage_stop_times_job,
     "gtfs_key_check": transit.gtfs_key_check_job,
     "label_vehicle_types": transit.label_vehicle_types_job,
