@@ -14,6 +14,11 @@ an equi-join on grid cells:
 Both sides are shuffled on the cell key; hot cells (a dense city centre) are split by AQE's skew
 join handling. Points are deduplicated by location before joining and counted rows are joined back
 by location, so a stop served by many routes is tested once.
+
+Distance joins first meet a *cell summary* (one representative point and the box of the cell's
+points) instead of every point: a representative within reach settles a coverage test, and the
+best representative bounds the nearest search, so only cells that can still win are expanded to
+their points. Inputs read more than once are checkpointed into the session's checkpoint folder.
 """
 
 from __future__ import annotations
