@@ -148,8 +148,8 @@ def coverage_summary(flags: DataFrame) -> DataFrame:
 
     return agg.select(
         "total_blocks", "covered_blocks", "uncovered_blocks",
-        exact_ratio(F.col("covered_blocks"), F.col("total_blocks"), 4, 0, 0).alias("coverage_rate"),
-        exact_ratio(F.col("covered_blocks"), F.col("total_blocks"), 2, 0, 0, factor=100)
+        exact_ratio("covered_blocks", "total_blocks", 4, 0, 0).alias("coverage_rate"),
+        exact_ratio("covered_blocks", "total_blocks", 2, 0, 0, factor=100)
         .alias("coverage_rate_percent"))
 
 
@@ -161,7 +161,7 @@ def uncovered_suburbs(flags: DataFrame, metro: DataFrame, min_uncovered: int = 5
                .where(F.col("uncovered_blocks") >= min_uncovered))
     return (grouped.orderBy(F.col("uncovered_blocks").desc(), "suburb_name").limit(k)
             .withColumn("uncovered_rate_percent",
-                        exact_ratio(F.col("uncovered_blocks"), F.col("total_blocks"), 1, 0, 0, factor=100)))
+                        exact_ratio("uncovered_blocks", "total_blocks", 1, 0, 0, factor=100)))
 
 
 def centroid_coverage(density: DataFrame, targets: DataFrame, stops: DataFrame,
@@ -185,7 +185,7 @@ def centroid_coverage_summary(flags: DataFrame) -> DataFrame:
                     F.count_if(F.col("covered_400m")).cast("bigint").alias("covered_blocks"),
                     F.count_if(~F.col("covered_400m")).cast("bigint").alias("uncovered_blocks"))
     return agg.select("total_blocks", "covered_blocks", "uncovered_blocks",
-                      exact_ratio(F.col("covered_blocks"), F.col("total_blocks"), 2, 0, 0, factor=100)
+                      exact_ratio("covered_blocks", "total_blocks", 2, 0, 0, factor=100)
                       .alias("coverage_rate_percent"))
 
 

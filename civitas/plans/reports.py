@@ -41,19 +41,19 @@ def _six_kpis() -> list[F.Column]:
     """hire and sales revenue (0 when absent), rounded exact means, unit sums (0 when absent)."""
     return [
         _zero_money("hire_revenue").alias("hire_revenue"),
-        exact_ratio(F.col("hire_revenue"), F.col("hire_count"), 2, 2, 0).alias("avg_hire_rev_per_txn"),
+        exact_ratio("hire_revenue", "hire_count", 2, 2, 0).alias("avg_hire_rev_per_txn"),
         _zero_count("units_hired").alias("num_equip_hired"),
         _zero_money("sales_revenue").alias("sales_revenue"),
-        exact_ratio(F.col("sales_revenue"), F.col("sales_count"), 2, 2, 0).alias("avg_sale_rev_per_txn"),
+        exact_ratio("sales_revenue", "sales_count", 2, 2, 0).alias("avg_sale_rev_per_txn"),
         _zero_count("units_sold").alias("num_equip_sold"),
     ]
 
 
-def _with_share(df: DataFrame, value: F.Column, name: str, places: int = 1) -> DataFrame:
-    """Add ``name`` = 100 x value / (sum of value over all rows), exact, rounded."""
-    total = df.agg(F.sum(value).alias("_share_total"))
+def _with_share(df: DataFrame, value: str, name: str, places: int = 1) -> DataFrame:
+    """Add ``name`` = 100 x value / (sum of value over all rows), exact, rounded (SQL ``value``)."""
+    total = df.agg(F.expr(f"sum({value})").alias("_share_total"))
     return (df.crossJoin(F.broadcast(total))
-            .withColumn(name, exact_ratio(value, F.col("_share_total"), places, 2, 2, factor=100))
+            .withColumn(name, exact_ratio(value, "_share_total", places, 2, 2, factor=100))
             .drop("_share_total"))
 
 
@@ -172,7 +172,7 @@ def seasonal_trend(star: Star) -> DataFrame:
     hire = _hire_sums(star.fact_hires_agg.join(seasons, "month_id"), "season")
     sale = _sale_sums(star.fact_purchases_agg.join(seasons, "month_id"), "season")
     out = hire.join(sale, "season", "full").select("season", *_six_kpis())
-    out = _with_share(out, F.col("hire_revenue") + F.col("sales_revenue"), "total_rev_share_pct")
+    out = _with_share(out, "hire_revenue + sales_revenue", "total_rev_share_pct")
     return out.orderBy("season")
 
 
@@ -185,8 +185,8 @@ def branch_performance(star: Star) -> DataFrame:
         _zero_money("hire_revenue").alias("hire_revenue"),
         _zero_money("sales_revenue").alias("sales_revenue"),
         (_zero_money("hire_revenue") + _zero_money("sales_revenue")).cast("decimal(38,2)").alias("total_revenue"),
-        exact_ratio(F.col("hire_revenue"), F.col("hire_count"), 2, 2, 0).alias("avg_hire_rev_per_txn"),
-        exact_ratio(F.col("sales_revenue"), F.col("sales_count"), 2, 2, 0).alias("avg_sale_rev_per_txn"))
+        exact_ratio("hire_revenue", "hire_count", 2, 2, 0).alias("avg_hire_rev_per_txn"),
+        exact_ratio("sales_revenue", "sales_count", 2, 2, 0).alias("avg_sale_rev_per_txn"))
         .orderBy(F.col("total_revenue").desc(), F.col("company_branch").asc_nulls_last()))
 
 
@@ -195,7 +195,7 @@ def category_performance(star: Star) -> DataFrame:
     sale = _sale_sums(star.fact_purchases_agg, "category_id")
     out = (star.dim_category.join(hire, "category_id", "left").join(sale, "category_id", "left")
            .select("category_id", "category_description", *_six_kpis()))
-    out = _with_share(out, F.col("hire_revenue") + F.col("sales_revenue"), "total_rev_share_pct")
+    out = _with_share(out, "hire_revenue + sales_revenue", "total_rev_share_pct")
     return out.orderBy(F.col("total_rev_share_pct").desc_nulls_last(), "category_id")
 
 
@@ -213,8 +213,8 @@ def price_scale_mix(star: Star) -> DataFrame:
             .agg(F.sum("sales_revenue").cast("decimal(38,2)").alias("sales_revenue"),
                  F.sum("sales_count").cast("bigint").alias("sales_txn")))
     out = sums.withColumn("avg_sale_rev_per_txn",
-                          exact_ratio(F.col("sales_revenue"), F.col("sales_txn"), 2, 2, 0))
-    out = _with_share(out, F.col("sales_revenue"), "rev_share_pct")
+                          exact_ratio("sales_revenue", "sales_txn", 2, 2, 0))
+    out = _with_share(out, "sales_revenue", "rev_share_pct")
     return (out.select("price_scale", "sales_revenue", "sales_txn", "avg_sale_rev_per_txn", "rev_share_pct")
             .orderBy(price_scale_order(F.col("price_scale")), "price_scale"))
 
@@ -234,7 +234,7 @@ def yearly_growth(star: Star) -> DataFrame:
     return (out.select(
         "year", "hire_rev", "sales_rev", "total_rev",
         (F.col("total_rev") - F.col("_prev")).cast("decimal(38,2)").alias("yoy_change"),
-        exact_ratio(F.col("total_rev") - F.col("_prev"), F.col("_prev"), 1, 2, 2, factor=100)
+        exact_ratio("total_rev - _prev", "_prev", 1, 2, 2, factor=100)
         .alias("yoy_growth_pct"))
         .orderBy("year"))
 
@@ -249,8 +249,8 @@ def price_band_trend(star: Star) -> DataFrame:
     monthly = bands.groupBy("month_id").agg(F.sum("sales_revenue").alias("_month_total"))
     return (bands.join(months, "month_id").join(monthly, "month_id")
             .select("month_id", "year", "season", "price_scale", "sales_revenue", "sales_txn",
-                    exact_ratio(F.col("sales_revenue"), F.col("sales_txn"), 2, 2, 0).alias("avg_sale_rev_per_txn"),
-                    exact_ratio(F.col("sales_revenue"), F.col("_month_total"), 1, 2, 2, factor=100)
+                    exact_ratio("sales_revenue", "sales_txn", 2, 2, 0).alias("avg_sale_rev_per_txn"),
+                    exact_ratio("sales_revenue", "_month_total", 1, 2, 2, factor=100)
                     .alias("month_share_pct"))
             .orderBy("month_id", price_scale_order(F.col("price_scale"))))
 
