@@ -90,6 +90,16 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(checks).select("constraint", F.col("violations").cast("bigint"))
 
 
+def catalog_row_counts(spark: SparkSession, database: str | None = None,
+                       include_temporary: bool = True) -> DataFrame:
+    """Row counts of every table (and, optionally, temporary view) of a catalog database."""
+    tables = {t.name: spark.table(f"`{t.database}`.`{t.name}`" if t.database and not t.isTemporary
+                                  else f"`{t.name}`")
+              for t in spark.catalog.listTables(database)
+              if include_temporary or not t.isTemporary}
+    return row_counts(spark, dict(sorted(tables.items())))
+
+
 # ---------------------------------------------------------------- jobs (spark, source_dir)
 
 def _tables(src: Sources, names) -> dict[str, DataFrame]:

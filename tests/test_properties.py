@@ -52,3 +52,11 @@ def test_plans_stay_in_the_jvm(spark, job):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for banned in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct"):
         assert banned not in plan
+
+
+def test_catalog_row_counts(spark):
+    from civitas.plans.audit import catalog_row_counts
+    spark.range(3).createOrReplaceTempView("three_rows")
+    spark.range(0).createOrReplaceTempView("no_rows")
+    got = {r.table_name: r.row_count for r in catalog_row_counts(spark).collect()}
+    assert got["three_rows"] == 3 and got["no_rows"] == 0
