@@ -60,3 +60,15 @@ def test_catalog_row_counts(spark):
     spark.range(0).createOrReplaceTempView("no_rows")
     got = {r.table_name: r.row_count for r in catalog_row_counts(spark).collect()}
     assert got["three_rows"] == 3 and got["no_rows"] == 0
+
+
+def test_scans_are_pruned_and_filtered(spark):
+    fact = warehouse.fact_purchases_agg_job(spark, data_dir("sf0.001"))
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    purchase_scan = [line for line in plan.splitlines() if "purchases.parquet" in line or "purchase_date" in line]
+    assert purchase_scan and not any("purchase_id" in line for line in purchase_scan if "ReadSchema" in line)
+    metro = transit.metro_blocks(Sources(spark, data_dir("sf0.001")).mesh_blocks)
+    targets = accessibility.target_blocks(metro).select("mb_code21")
+    plan = targets._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(mb_cat21), In(mb_cat21" in plan or "In(mb_cat21" in plan
+    assert "ReadSchema: struct<mb_code21:string,mb_cat21:string,gcc_name21:string>" in plan
