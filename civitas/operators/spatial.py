@@ -230,11 +230,12 @@ def nearest_points(spark: SparkSession, polygons: DataFrame, key: str, points: D
     With metres a polygon settles when its best ground distance is at most ``r_k`` times the least
     metres per degree anywhere in its padded box, so every point outside the box is farther.
 
-    Widening search: round k pairs every unresolved polygon with the points within ``r_k`` of its
-    box. A polygon is settled when its best candidate is within ``r_k``: any point not seen is
-    outside the padded box and therefore farther than ``r_k``. The rest go to the next round with
-    ``r_k * growth``; once ``r_k`` spans every polygon and point, the round pairs each remaining
-    polygon with all points, so the loop always ends with an exact answer. Each round's results and
+    Widening search: round k looks at the points within ``r_k`` of each unresolved polygon's box,
+    expanding only the grid cells whose representative-point bound says they can hold the nearest
+    one (``_pruned_candidates``). A polygon is settled when its best candidate is within ``r_k``:
+    any point not seen is outside the padded box and therefore farther. The rest go to the next
+    round with ``r_k * growth``; once ``r_k`` spans every polygon and point, every remaining polygon
+    has all points in reach, so the loop always ends with an exact answer. Each round's results and
     the unresolved set are written to a scratch folder, which cuts the lineage of the loop.
     """
     # Points at one location tie, and ties go to the smallest id: keep one row per location.
