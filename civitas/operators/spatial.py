@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from civitas.functions.geometry import (DEG, WGS84_A, WGS84_E2, degree_padding, point_distance_m,
                                         with_ground_distance, with_planar_relation)
 from civitas.session import scratch_path
-from civitas.sources.sinks import cut_lineage, write_table
+from civitas.sources.sinks import cut_lineage, remove_scratch, write_table
 
 
 @dataclass(frozen=True)
@@ -220,7 +220,7 @@ def points_within_distance(centres: DataFrame, key: str, cx: str, cy: str, point
 
 def nearest_points(spark: SparkSession, polygons: DataFrame, key: str, points: DataFrame,
                    point_id: str, x: str = "x", y: str = "y", start_deg: float | None = None,
-                   growth: float = 2.0, metric: str = "degrees") -> DataFrame:
+                   growth: float = 2.0, metric: str = "degrees", out_path: str | None = None) -> DataFrame:
     """For each polygon, the nearest point (0 inside or on), ties by ``point_id``.
 
     ``metric='degrees'`` ranks by planar longitude/latitude distance; ``'metres'`` by ground
@@ -236,7 +236,8 @@ def nearest_points(spark: SparkSession, polygons: DataFrame, key: str, points: D
     any point not seen is outside the padded box and therefore farther. The rest go to the next
     round with ``r_k * growth``; once ``r_k`` spans every polygon and point, every remaining polygon
     has all points in reach, so the loop always ends with an exact answer. Each round's results and
-    the unresolved set are written to a scratch folder, which cuts the lineage of the loop.
+    the unresolved set are written to a scratch folder, which cuts the lineage of the loop. With
+    ``out_path`` the answer is written there and the scratch folder is removed.
     """
     # Points at one location tie, and ties go to the smallest id: keep one row per location.
     pts = cut_lineage(points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
@@ -283,7 +284,12 @@ def nearest_points(spark: SparkSession, polygons: DataFrame, key: str, points: D
             break
         radius *= growth
         round_no += 1
-    return spark.read.parquet(f"{root}/settled").select(key, point_id, "x", "y", "planar_distance")
+    answer = spark.read.parquet(f"{root}/settled").select(key, point_id, "x", "y", "planar_distance")
+    if out_path is None:
+        return answer
+    written = write_table(answer, out_path)
+    remove_scratch(spark, root)
+    return written
 
 
 def _min_metres_per_degree(radius: float) -> Column:

@@ -26,6 +26,7 @@ from civitas.operators.spatial import (count_points_in_polygons, nearest_points,
                                        polygons_within_planar_distance)
 from civitas.plans.transit import locate_metro_bus_stops, metro_blocks, shape_centroids
 from civitas.sources.sinks import run_concurrently, write_work_table, write_work_tables
+from civitas.session import table_path
 from civitas.sources.tables import Sources
 
 TARGET_CATEGORIES = ("Industrial", "Primary Production")
@@ -192,7 +193,8 @@ def centroid_coverage_summary(flags: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- nearest stop
 
 def nearest_stop_distance(spark: SparkSession, density: DataFrame, targets: DataFrame,
-                          stops: DataFrame, choose_by: str = "degrees") -> DataFrame:
+                          stops: DataFrame, choose_by: str = "degrees",
+                          search_path: str | None = None) -> DataFrame:
     """Density columns plus metres to the nearest stop (ties: smallest stop id).
 
     ``choose_by='degrees'`` picks the stop nearest in planar degree terms, which can skip a stop
@@ -200,7 +202,8 @@ def nearest_stop_distance(spark: SparkSession, density: DataFrame, targets: Data
     """
     shapes = targets.join(density.select("mb_code21"), "mb_code21", "left_semi")
     best = nearest_points(spark, shapes, "mb_code21", stops.select("stop_id", "stop_lon", "stop_lat"),
-                          "stop_id", x="stop_lon", y="stop_lat", metric=choose_by)
+                          "stop_id", x="stop_lon", y="stop_lat", metric=choose_by,
+                          out_path=search_path)
     metres = with_ground_distance(best.join(shapes.select("mb_code21", "edges"), "mb_code21"),
                                   "edges", "x", "y", "nearest_stop_m").select("mb_code21", "nearest_stop_m")
     return density.join(metres, "mb_code21", "left").select(
@@ -335,8 +338,10 @@ class Accessibility:
 
     def nearest(self) -> DataFrame:
         if self._nearest is None:
+            chosen = table_path(self.spark, self.area, "accessibility", "_nearest_choice")
             self._nearest = self._write(
-                nearest_stop_distance(self.spark, self.density(), self.targets, self.stops), "nearest")
+                nearest_stop_distance(self.spark, self.density(), self.targets, self.stops,
+                                      search_path=chosen), "nearest")
         return self._nearest
 
     def scores(self) -> DataFrame:

@@ -25,6 +25,17 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] | None = N
     return df.sparkSession.read.parquet(path)
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this library created earlier in the same run.
+
+    Only ever called with paths from ``civitas.session.scratch_path``, never with a path that came
+    from an argument, a setting or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` into the session's checkpoint folder.
 
