@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from civitas.plans.cleaning import clean_purchases
@@ -43,11 +44,12 @@ class PurchaseFactSink:
         partial = fact_purchases_agg(purchase_price_scale(cleaned), lookups=self.lookups)
         (partial.write.mode("overwrite").partitionBy("month_id")
          .parquet(f"{self.partials_dir}/batch_id={batch_id}"))
-        written = spark.read.parquet(f"{self.partials_dir}/batch_id={batch_id}")
+        # Read with the declared schema: a batch whose rows all drop out writes no files, touches
+        # no month, and the dynamic overwrite below then replaces no partition.
+        written = spark.read.schema(partial.schema).parquet(f"{self.partials_dir}/batch_id={batch_id}")
         touched = written.select("month_id").distinct()
-        if touched.limit(1).count() == 0:
-            return
-        partials = spark.read.parquet(self.partials_dir)
+        partials = (spark.read.schema(T.StructType(partial.schema.fields + [T.StructField("batch_id", T.LongType())]))
+                    .parquet(self.partials_dir))
         rebuilt = (partials.join(touched, "month_id", "left_semi")
                    .groupBy(*FACT_PURCHASE_KEYS)
                    .agg(F.sum("sales_revenue").cast("decimal(38,2)").alias("sales_revenue"),
