@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -27,27 +29,37 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
     return out
 
 
-def index_keys(line: str, edits: int = MAX_EDITS) -> list[int]:
-    """A key for each segment, made of its text, its number and the line's length."""
-    seed = len(line) * (edits + 1)
-    return [_signed(xxhash.xxh64_intdigest(line[a:a + n], seed + i)) for i, (a, n) in enumerate(segments(len(line), edits))]
-
-
-def probe_keys(line: str, edits: int = MAX_EDITS) -> list[int]:
-    """Keys under which an equally long or shorter line within ``edits`` edits must be found.
+@lru_cache(maxsize=20_000)
+def key_places(length: int, edits: int = MAX_EDITS) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """Where a line of this length has its keys: start, end and seed of its own segments, and of its probes.
 
+    Probes are the keys under which an equally long or shorter line within ``edits`` edits must be found.
     That many edits leave one segment of the shorter line untouched. It stands where the edits before it and
     those after it could have moved it, which leaves a few starts for each length and segment.
     """
-    keys = []
-    for short in range(len(line) - edits, len(line) + 1):
-        moved = len(line) - short
+    own = [(a, a + n, length * (edits + 1) + i) for i, (a, n) in enumerate(segments(length, edits))]
+    probes = []
+    for short in range(length - edits, length + 1):
+        moved = length - short
         for i, (a, n) in enumerate(segments(short, edits)):
             first = max(0, a - i, a + moved - (edits - i))
-            last = min(len(line) - n, a + i, a + moved + (edits - i))
-            keys += [_signed(xxhash.xxh64_intdigest(line[s:s + n], short * (edits + 1) + i))
-                     for s in range(first, last + 1)]
-    return keys
+            last = min(length - n, a + i, a + moved + (edits - i))
+            probes += [(s, s + n, short * (edits + 1) + i) for s in range(first, last + 1)]
+    return own, probes
+
+
+def keys(line: str, places: list[tuple[int, int, int]]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(line[a:b], seed) for a, b, seed in places], np.uint64).view(np.int64)
+
+
+def parity(line: str) -> int:
+    """A bit for each of 64 classes of character pairs: whether the line has an odd number of them.
+
+    An edit adds and removes at most four pairs in all, so it changes at most four bits.
+    """
+    codes = np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    mixed = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) * np.uint64(0xD1342543DE82EF95)
+    return int(np.bitwise_xor.reduce(np.uint64(1) << (mixed >> np.uint64(58))).view(np.int64))
 
 
 def _signed(number: int) -> int:
@@ -81,25 +93,26 @@ def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
 
 
 def line_keys(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line`` (a hash) and both kinds of keys of every line long enough."""
-    names = ["doc_id", "line_no", "line", "own", "probes"]
+    """``doc_id``, ``line_no``, ``line`` (a hash), ``odd`` and both kinds of keys of every line long enough."""
+    names = ["doc_id", "line_no", "line", "odd", "own", "probes"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
-                rows: list[list] = [[], [], [], [], []]
+                rows: list[list] = [[] for _ in names]
                 for doc, text in zip(*(c.to_pylist() for c in whole.slice(at, 500).columns), strict=True):
                     for n, line in enumerate((text or "").split("\n")):
                         if len(line) >= min_chars:
-                            for to, value in zip(rows, (doc, n, _signed(xxhash.xxh64_intdigest(line)),
-                                                        index_keys(line, edits), probe_keys(line, edits)), strict=True):
+                            own, probes = key_places(len(line), edits)
+                            for to, value in zip(rows, (doc, n, _signed(xxhash.xxh64_intdigest(line)), parity(line),
+                                                        keys(line, own), keys(line, probes)), strict=True):
                                 to.append(value)
                 longs = pa.list_(pa.int64())
-                kinds = [whole.schema.field(0).type, pa.int32(), pa.int64(), longs, longs]
+                kinds = [whole.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), longs, longs]
                 yield pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, kinds, strict=True)], names)
 
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(
-        run, f"doc_id {dict(docs.dtypes)['doc_id']}, line_no int, line bigint, own array<bigint>, probes array<bigint>")
+        run, f"doc_id {dict(docs.dtypes)['doc_id']}, line_no int, line bigint, odd bigint, own array<bigint>, probes array<bigint>")
 
 
 def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -112,10 +125,14 @@ def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def near_lines(firsts: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different lines within ``edits`` edits, from the table of distinct lines."""
-    own = firsts.select(F.col("line").alias("a"), F.explode("own").alias("key"))
-    probes = firsts.select(F.col("line").alias("b"), F.explode("probes").alias("key"))
-    pairs = stored(own.join(probes, "key").where("a <> b")
+    """Pairs ``a``, ``b`` of different lines within ``edits`` edits, from the table of distinct lines.
+
+    Lines that share a key but differ in more parities than the edits can change are dropped in the join.
+    """
+    own = firsts.select(F.col("line").alias("a"), F.col("odd").alias("oa"), F.explode("own").alias("key"))
+    probes = firsts.select(F.col("line").alias("b"), F.col("odd").alias("ob"), F.explode("probes").alias("key"))
+    pairs = stored(own.join(probes, "key")
+                   .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("oa").bitwiseXOR(F.col("ob"))) <= 4 * edits))
                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     named = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
     texts = stored(line_texts(docs, firsts.select("line", "doc_id", "line_no").join(named, "line")), "line-texts")
@@ -139,9 +156,9 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     """
     lines = stored(line_keys(docs, edits, min_chars), "lines")
     place = F.struct("doc_id", "line_no")
-    firsts = stored(lines.groupBy("line").agg(F.min(place).alias("at"), F.first("own").alias("own"),
-                                              F.first("probes").alias("probes"))
-                    .select("line", "at.doc_id", "at.line_no", "own", "probes"), "first-lines")
+    firsts = stored(lines.groupBy("line").agg(F.min(place).alias("at"), F.first("odd").alias("odd"),
+                                              F.first("own").alias("own"), F.first("probes").alias("probes"))
+                    .select("line", "at.doc_id", "at.line_no", "odd", "own", "probes"), "first-lines")
     at = firsts.select("line", place.alias("at"))
     pairs = near_lines(firsts, docs, edits).join(at.toDF("a", "pa"), "a").join(at.toDF("b", "pb"), "b")
     late = stored(pairs.select(F.when(F.col("pa") < F.col("pb"), F.col("b")).otherwise(F.col("a")).alias("line"))
