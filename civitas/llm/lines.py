@@ -48,22 +48,28 @@ def key_places(length: int, edits: int = MAX_EDITS) -> tuple[list[tuple[int, int
     return own, probes
 
 
-def keys(line: str, places: list[tuple[int, int, int]]) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(line[a:b], seed) for a, b, seed in places], np.uint64).view(np.int64)
+def parities(lines: list[str]) -> np.ndarray:
+    """Per line a bit for each of 64 classes of character pairs: whether it has an odd number of them.
 
-
-def parity(line: str) -> int:
-    """A bit for each of 64 classes of character pairs: whether the line has an odd number of them.
-
-    An edit adds and removes at most four pairs in all, so it changes at most four bits.
+    An edit adds and removes at most four pairs in all, so it changes at most four bits. Running parities
+    of all lines together give those of each as a difference. Lines have two characters at least.
     """
-    codes = np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     mixed = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) * np.uint64(0xD1342543DE82EF95)
-    return int(np.bitwise_xor.reduce(np.uint64(1) << (mixed >> np.uint64(58))).view(np.int64))
+    running = np.bitwise_xor.accumulate(np.concatenate(([0], np.uint64(1) << (mixed >> np.uint64(58)))).astype(np.uint64))
+    ends = np.cumsum([len(line) for line in lines])
+    return (running[ends - 1] ^ running[np.concatenate(([0], ends[:-1]))]).view(np.int64)
 
 
-def _signed(number: int) -> int:
-    return number - (1 << 64) if number >> 63 else number
+def key_columns(lines: list[str], edits: int = MAX_EDITS) -> tuple[pa.ListArray, pa.ListArray]:
+    """The keys of each line's segments, and those of its probes."""
+    places, hashed = [key_places(len(line), edits) for line in lines], xxhash.xxh64_intdigest
+    columns = []
+    for kind in (0, 1):
+        flat = [hashed(line[a:b], seed) for line, at in zip(lines, places, strict=True) for a, b, seed in at[kind]]
+        offsets = np.concatenate(([0], np.cumsum([len(at[kind]) for at in places]))).astype(np.int32)
+        columns.append(pa.ListArray.from_arrays(offsets, pa.array(np.array(flat, np.uint64).view(np.int64))))
+    return columns[0], columns[1]
 
 
 def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
@@ -99,17 +105,15 @@ def line_keys(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
-                rows: list[list] = [[] for _ in names]
-                for doc, text in zip(*(c.to_pylist() for c in whole.slice(at, 500).columns), strict=True):
-                    for n, line in enumerate((text or "").split("\n")):
-                        if len(line) >= min_chars:
-                            own, probes = key_places(len(line), edits)
-                            for to, value in zip(rows, (doc, n, _signed(xxhash.xxh64_intdigest(line)), parity(line),
-                                                        keys(line, own), keys(line, probes)), strict=True):
-                                to.append(value)
-                longs = pa.list_(pa.int64())
-                kinds = [whole.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), longs, longs]
-                yield pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, kinds, strict=True)], names)
+                part = whole.slice(at, 500)
+                found = [(doc, n, line) for doc, text in enumerate(part["text"].to_pylist())
+                         for n, line in enumerate((text or "").split("\n")) if len(line) >= max(min_chars, edits + 2)]
+                if found:
+                    docs_at, numbers, lines = map(list, zip(*found, strict=True))
+                    hashed = np.array([xxhash.xxh64_intdigest(x) for x in lines], np.uint64).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"].take(pa.array(docs_at)), pa.array(numbers, pa.int32()), pa.array(hashed),
+                         pa.array(parities(lines)), *key_columns(lines, edits)], names)
 
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(
         run, f"doc_id {dict(docs.dtypes)['doc_id']}, line_no int, line bigint, odd bigint, own array<bigint>, probes array<bigint>")
