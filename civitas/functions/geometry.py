@@ -222,9 +222,16 @@ aggregate(
 """
 
 
+#: Degrees within which coordinates of up to 180 degrees are rounded, with a margin for sums over a ring.
+FLAT = 1e-12
+
+
 def with_centroid(df: DataFrame, polygons: str = "polygons", out: str = "centroid") -> DataFrame:
     """Add ``out`` = area-weighted planar centroid ``struct<x,y>``; holes subtract; NULL for no area.
 
+    A flat ring's area is seldom exactly 0 after rounding. What the coordinates' own precision explains over
+    the polygon's extent counts as 0; that is far below the area of any real block.
+
     Coordinates are taken relative to the first vertex to keep the shoelace sums well conditioned.
     """
     p = _q(polygons)
@@ -232,6 +239,8 @@ def with_centroid(df: DataFrame, polygons: str = "polygons", out: str = "centroi
             .withColumn("_ry", F.expr(f"{p}[0][0][0].y")))
     work = work.withColumn("_rings", F.expr(_RING_MOMENTS_SQL.format(p=p)))
     work = work.withColumn("_total", F.expr(_TOTAL_MOMENTS_SQL))
-    value = F.expr(f"""CASE WHEN {p} IS NOT NULL AND _total.a != 0 THEN
+    extent = f"""aggregate(flatten(flatten({p})), 0D,
+        (most, q) -> greatest(most, abs(q.x - _rx), abs(q.y - _ry)))"""
+    value = F.expr(f"""CASE WHEN {p} IS NOT NULL AND abs(_total.a) > {FLAT} * {extent} THEN
         named_struct('x', _rx + _total.mx / _total.a, 'y', _ry + _total.my / _total.a) END""")
     return work.withColumn(out, value).drop("_rx", "_ry", "_rings", "_total")

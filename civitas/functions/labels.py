@@ -30,13 +30,13 @@ DISTANCE_BANDS = [
 DISTANCE_BAND_BEYOND = "800m+ (Very Poor)"
 
 # Purchase price bands: LOW below 5,000; MED from 5,000 to 10,000 inclusive; HIGH above.
-PRICE_SCALES = [
-    ("LOW", "Total sales price < 5,000"),
-    ("MED", "Total sales price 5,000–10,000"),
-    ("HIGH", "Total sales price > 10,000"),
-]
 PRICE_LOW_BELOW = 5000
 PRICE_HIGH_ABOVE = 10000
+PRICE_SCALES = [
+    ("LOW", f"Sales below {PRICE_LOW_BELOW:,}"),
+    ("MED", f"Sales from {PRICE_LOW_BELOW:,} to {PRICE_HIGH_ABOVE:,}"),
+    ("HIGH", f"Sales above {PRICE_HIGH_ABOVE:,}"),
+]
 
 
 def vehicle_name(route_type: Column) -> Column:

@@ -1,6 +1,6 @@
 """Key audits: NOT IN membership, orphans, duplicate keys and constraint violation counts.
 
-Every test is an equi-join against the *distinct* parent keys plus, where SQL's NULL rules need it,
+Every test is an equi-join against the parent keys plus, where SQL's NULL rules need it,
 a one-row summary of the parent (row count, whether it holds a NULL). The summary is a global
 aggregate, so it is always one row and safe to broadcast whatever the parent's size; the key side
 is an ordinary join that Spark may broadcast (by its size statistics) or shuffle.
@@ -48,7 +48,7 @@ def orphan_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFr
     When the parent is empty every child row is an orphan, NULL keys included.
     """
     tag = "_orphan"
-    keys = parent.select(F.col(pk).alias(tag + "_key")).where(F.col(tag + "_key").isNotNull()).distinct()
+    keys = parent.select(F.col(pk).alias(tag + "_key")).where(F.col(tag + "_key").isNotNull())
     summary = parent.agg(F.count(F.lit(1)).alias(tag + "_rows"))
     missing = child.join(keys, child[fk] == keys[tag + "_key"], "left_anti")
     return (missing.crossJoin(F.broadcast(summary))
@@ -58,7 +58,7 @@ def orphan_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFr
 
 def count_fk_violations(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """One row, ``violations``: child rows with a non-NULL key equal to no non-NULL parent key."""
-    keys = parent.select(F.col(pk).alias("_fk_key")).where(F.col("_fk_key").isNotNull()).distinct()
+    keys = parent.select(F.col(pk).alias("_fk_key")).where(F.col("_fk_key").isNotNull())
     return (child.where(F.col(fk).isNotNull())
             .join(keys, child[fk] == keys["_fk_key"], "left_anti")
             .agg(F.count(F.lit(1)).alias("violations")))
@@ -97,9 +97,3 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
             .agg(F.sum("_copies").cast("bigint").alias("row_count"),
                  F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
             .where(F.col("row_count") >= 2))
-
-
-def duplicate_key_rows(df: DataFrame, key: str) -> DataFrame:
-    """The rows behind ``duplicate_keys`` (a semi-join against the repeated keys)."""
-    repeated = duplicate_keys(df, key).select(F.col("key_value").alias("_dup_key"))
-    return df.join(repeated, df[key] == repeated["_dup_key"], "left_semi")

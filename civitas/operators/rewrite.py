@@ -33,16 +33,3 @@ def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column])
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     """Remove rows where ``cond`` is TRUE."""
     return df.filter(~is_true(cond))
-
-
-def rows_where(df: DataFrame, cond: Column) -> DataFrame:
-    """The rows an UPDATE or DELETE with ``cond`` would touch (the audit listing)."""
-    return df.filter(is_true(cond))
-
-
-def drop_listed(df: DataFrame, column: str, values) -> DataFrame:
-    """Delete rows whose ``column`` equals one of ``values`` exactly."""
-    values = list(values)
-    if not values:
-        return df
-    return delete_where(df, F.col(column).isin(values))

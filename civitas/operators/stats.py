@@ -10,7 +10,7 @@ equal values (a hot value holding many rows) ends the search at once.
 
 from __future__ import annotations
 
-import math
+import sys
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,11 @@ def kth_smallest(values: DataFrame, column: str, k: int, lo: float, hi: float,
     below = 0
     v = F.col(column)
     while lo < hi:
-        width = (hi - lo) / buckets
-        if width <= 0 or not math.isfinite(width):
-            break
-        index = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(buckets - 1))
+        # Halves keep the widest range finite. A range too narrow to divide holds a few doubles, which
+        # are then buckets themselves.
+        width = (hi / 2 - lo / 2) / buckets
+        index = F.least(F.floor((v / 2 - F.lit(lo / 2)) / F.lit(width)).cast("int"), F.lit(buckets - 1)) \
+            if width > sys.float_info.min else v
         rows = (values.where(v.between(lo, hi)).groupBy(index.alias("b"))
                 .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
                 .orderBy("b").collect())

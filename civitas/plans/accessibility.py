@@ -26,7 +26,7 @@ from civitas.operators.spatial import (count_points_in_polygons, nearest_points,
                                        polygons_within_planar_distance)
 from civitas.plans.transit import locate_metro_bus_stops, metro_blocks, shape_centroids
 from civitas.sources.sinks import run_concurrently, write_work_table, write_work_tables
-from civitas.session import table_path
+from civitas.session import scratch_path
 from civitas.sources.tables import Sources
 
 TARGET_CATEGORIES = ("Industrial", "Primary Production")
@@ -296,6 +296,26 @@ def top_access_blocks(scores: DataFrame, metro: DataFrame, k: int = 10) -> DataF
 
 # ---------------------------------------------------------------- the pipeline
 
+def degree_based_coverage(density: DataFrame, targets: DataFrame, stops: DataFrame, radius_degrees: float = 400,
+                          radius_metres: float = 400) -> DataFrame:
+    """Coverage of each target block with a radius in planar degrees, beside that with one in metres.
+
+    It shows what happens when a radius meant in metres is applied to unprojected coordinates: with the
+    default radii nearly every block counts as covered in degrees.
+    """
+    degrees = block_coverage(density, targets, stops, radius_degrees, metric="degrees")
+    metres = block_coverage(density, targets, stops, radius_metres)
+    return (degrees.select("mb_code21", F.col("covered_400m").alias("covered_degrees"))
+            .join(metres.select("mb_code21", F.col("covered_400m").alias("covered_metres")), "mb_code21"))
+
+
+def coverage_totals(coverage: DataFrame) -> DataFrame:
+    """Covered and uncovered blocks by either measure: ``measure``, ``covered``, ``uncovered``."""
+    by_measure = F.create_map(F.lit("degrees"), F.col("covered_degrees"), F.lit("metres"), F.col("covered_metres"))
+    return (coverage.select(F.explode(by_measure).alias("measure", "is_covered")).groupBy("measure")
+            .agg(F.count_if("is_covered").alias("covered"), F.count_if(~F.col("is_covered")).alias("uncovered")))
+
+
 @dataclass
 class Accessibility:
     spark: SparkSession
@@ -338,7 +358,7 @@ class Accessibility:
 
     def nearest(self) -> DataFrame:
         if self._nearest is None:
-            chosen = table_path(self.spark, self.area, "accessibility", "_nearest_choice")
+            chosen = scratch_path(self.spark, "nearest-choice")
             self._nearest = self._write(
                 nearest_stop_distance(self.spark, self.density(), self.targets, self.stops,
                                       search_path=chosen), "nearest")
@@ -410,6 +430,15 @@ suburb_access_scores_job = _job(lambda a: suburb_access_scores(a.scores(), a.met
 top_access_blocks_job = _job(lambda a: top_access_blocks(a.scores(), a.metro))
 
 
+def degree_based_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write both coverages of each target block and their totals; returns the coverages."""
+    a = Accessibility.from_sources(spark, source_dir)
+    coverage = write_work_table(spark, degree_based_coverage(a.density(), a.targets, a.stops), a.area,
+                                "accessibility", "coverage_by_measure")
+    write_work_table(spark, coverage_totals(coverage), a.area, "accessibility", "coverage_by_measure_totals")
+    return coverage
+
+
 def accessibility_scoring_job(spark: SparkSession, source_dir: str) -> DataFrame:
     a = Accessibility.from_sources(spark, source_dir)
     a.density()

@@ -10,7 +10,7 @@ from civitas.operators.keys import (count_duplicate_key_rows, count_fk_violation
                                     duplicate_keys, orphan_rows)
 from civitas.operators.profile import column_profile, null_counts, value_domains
 from civitas.plans.cleaning import clean_customer_accounts, clean_customer_types
-from civitas.sources.sinks import row_counts
+from civitas.sources.sinks import row_counts, write_work_tables
 from civitas.sources.tables import ALL_TABLES, SALES_TABLES, Sources
 
 # The key and address columns the cleaning audit inspects for NULLs.
@@ -135,3 +135,13 @@ def orphan_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def constraint_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return constraint_violations(_tables(Sources(spark, source_dir), SALES_TABLES))
+
+
+def write_audit_reports(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Write the reports on the raw sales-side tables: NULL keys, repeated keys, value domains, orphans."""
+    return write_work_tables(spark, {
+        "null_keys": null_key_report_job(spark, source_dir),
+        "duplicate_keys": duplicate_key_report_job(spark, source_dir),
+        "value_domains": value_domains_job(spark, source_dir),
+        "orphans": orphan_report_job(spark, source_dir),
+    }, Sources(spark, source_dir).area, "audit")

@@ -66,8 +66,8 @@ HIRE_TOTAL_MISMATCH = ("{end_date} IS NOT NULL AND {total_hire_price} IS NOT NUL
                        f" != {HIRE_PRODUCT}")
 
 # the exact product rounded half away from zero to whole cents, as money
-HIRE_TOTAL_REPAIRED = (f"CAST(CAST(sign({HIRE_PRODUCT}) * ((abs({HIRE_PRODUCT}) * 2 + {MICROS_PER_DAY}) div "
-                       f"{2 * MICROS_PER_DAY}) AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2))")
+HIRE_TOTAL_REPAIRED = (f"CAST(CAST(CASE WHEN {HIRE_PRODUCT} < 0 THEN -1 ELSE 1 END * ((abs({HIRE_PRODUCT}) * 2 + "
+                       f"{MICROS_PER_DAY}) div {2 * MICROS_PER_DAY}) AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2))")
 
 SAME_DAY_PRICE = "CAST(floor({unit_hire_price} * {quantity} * 0.5) AS DECIMAL(18,2))"
 
@@ -335,7 +335,11 @@ def write_clean_tables(spark: SparkSession, src: Sources, drop_ids: Sequence[int
 
 
 def clean_operational_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the audit reports on the raw tables, then the cleaned tables; returns row counts of both."""
+    from civitas.plans.audit import write_audit_reports  # the audits use the cleaning rules above
+
     src = Sources(spark, source_dir)
+    write_audit_reports(spark, source_dir)
     written = write_clean_tables(spark, src)
     rows_in = row_counts(spark, {name: src.table(name) for name in SALES_TABLES}, "rows_in")
     rows_out = row_counts(spark, written, "rows_out")

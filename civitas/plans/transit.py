@@ -164,9 +164,12 @@ def final_stop_table(clipped: DataFrame) -> DataFrame:
 def plain_decimal_text(col: Column) -> Column:
     """Shortest round-tripping decimal text of a double, without exponent or trailing zeros."""
     s = col.cast("string")
-    expanded = F.regexp_replace(F.regexp_replace(
-        s.cast("decimal(38,20)").cast("string"), r"0+$", ""), r"\.$", "")
-    return F.when(s.rlike("[eE]"), expanded).otherwise(F.regexp_replace(s, r"\.0$", ""))
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_extract(s, r"([0-9.]+)E", 1), r"\.", ""), r"0+$", "")
+    zeros = F.regexp_extract(s, r"E-([0-9]+)$", 1).try_cast("int") - 1
+    small = F.concat(F.when(col < 0, "-").otherwise(""), F.lit("0."), F.repeat(F.lit("0"), zeros), digits)
+    large = F.regexp_replace(s.try_cast("decimal(38,0)").cast("string"), r"\.$", "")
+    return (F.when(s.contains("E-"), small).when(s.contains("E"), large)
+            .otherwise(F.regexp_replace(s, r"\.0$", "")))
 
 
 def stops_wkt(final: DataFrame) -> DataFrame:

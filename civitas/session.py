@@ -54,12 +54,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession) -> str:
     """Root folder for the tables the jobs write.
 
-    ``civitas.work.dir`` wins when set; otherwise a ``civitas`` folder under the checkpoint folder.
+    ``civitas.work.dir`` wins when set; otherwise a ``civitas`` folder beside the sessions' own checkpoint
+    folders, which is the same in every session with that ``spark.checkpoint.dir``.
     """
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return ensure_checkpoint_dir(spark).rstrip("/") + "/civitas"
+    return ensure_checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/civitas"
 
 
 def table_path(spark: SparkSession, *parts: str) -> str:

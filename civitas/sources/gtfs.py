@@ -101,9 +101,14 @@ def read_gtfs(spark: SparkSession, feed_dir: str, tables: Sequence[str] | None =
     return out
 
 
+#: Numbers as text files write them. Spark's own casts also take type suffixes and hexadecimal numbers.
+NUMBER_TEXT = {"int": r"^\s*[+-]?[0-9]+\s*$",
+               "double": r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"}
+
+
 def strict_cast(col: Column, to: str, label: str) -> Column:
     """Cast text to ``to``; text that does not parse stops the job instead of turning NULL."""
-    parsed = col.try_cast(to)
+    parsed = F.when(col.rlike(NUMBER_TEXT[to]), col.try_cast(to))
     return F.when(col.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit(f"cannot cast {label} value to {to}: "), col))
                   ).otherwise(parsed).cast(to)

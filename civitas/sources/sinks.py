@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.session import ensure_checkpoint_dir, table_path
+from civitas.session import ensure_checkpoint_dir, scratch_path, table_path
 
 
 def write_table(df: DataFrame, path: str, partition_by: Iterable[str] | None = None,
@@ -22,7 +23,7 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def remove_scratch(spark: SparkSession, path: str) -> None:
@@ -49,8 +50,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def write_work_table(spark: SparkSession, df: DataFrame, *name: str,
                      partition_by: Iterable[str] | None = None) -> DataFrame:
     """Write ``df`` under the session's work area, e.g. ``("clean", "hires")``."""
-    written = write_table(df, table_path(spark, *name), partition_by=partition_by)
-    return written.select(*df.columns)
+    return write_work_tables(spark, {name[-1]: df}, *name[:-1],
+                             partition_by={name[-1]: partition_by or ()})[name[-1]]
 
 
 def run_concurrently(tasks: Mapping[str, Callable[[], DataFrame]], workers: int = 4) -> dict[str, DataFrame]:
@@ -68,11 +69,22 @@ def run_concurrently(tasks: Mapping[str, Callable[[], DataFrame]], workers: int
 
 def write_work_tables(spark: SparkSession, tables: Mapping[str, DataFrame], *area: str,
                       partition_by: Mapping[str, Iterable[str]] | None = None) -> dict[str, DataFrame]:
-    """Write several tables under ``<work>/<area>/<name>`` concurrently; returns the written tables."""
-    parts = partition_by or {}
-    return run_concurrently({
-        name: (lambda n=name, df=df: write_work_table(spark, df, *area, n, partition_by=parts.get(n)))
-        for name, df in tables.items()})
+    """Write several tables under ``<work>/<area>/<name>`` concurrently, replacing earlier ones.
+
+    Every table is first computed into a folder of this run. Only when all have succeeded are they copied
+    over the earlier tables, so a failure leaves those as they were. The returned tables read the run's own
+    folder: they stay readable when a later job replaces the tables, and an empty one keeps its columns.
+    """
+    parts, run = partition_by or {}, scratch_path(spark, "-".join(area) or "tables")
+
+    def compute(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{run}/{name}")
+
+    done = run_concurrently({name: partial(compute, name, df) for name, df in tables.items()})
+    run_concurrently({name: partial(write_table, df, table_path(spark, *area, name), parts.get(name))
+                      for name, df in done.items()})
+    return done
 
 
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame],

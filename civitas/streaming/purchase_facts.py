@@ -27,6 +27,8 @@ from civitas.sources.sinks import write_table
 from civitas.sources.tables import SCHEMAS
 
 FACT_COLUMNS = FACT_PURCHASE_KEYS + ["sales_revenue", "units_sold", "sales_count"]
+FACT_SCHEMA = """month_id int, company_branch string, category_id bigint, customer_type_id bigint, price_scale string,
+    sales_revenue decimal(38,2), units_sold bigint, sales_count bigint"""
 
 
 class PurchaseFactSink:
@@ -87,4 +89,5 @@ def start_purchase_fact_stream(spark: SparkSession, landing_dir: str, equipment:
 
 
 def read_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
-    return spark.read.parquet(fact_dir).select(*FACT_COLUMNS)
+    """The fact as the stream has written it so far; without any purchases, an empty one."""
+    return spark.read.schema(FACT_SCHEMA).parquet(fact_dir).select(*FACT_COLUMNS)
