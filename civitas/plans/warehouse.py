@@ -1,10 +1,7 @@
 """Star schema: five dimensions and two aggregate facts built from the cleaned tables.
 
-Facts are pre-aggregated before their lookup joins. Purchases (or hires) are first summed by
-(month, equipment, customer, staff[, band]), which collapses a hot customer's many rows into a few
-partial sums in a map-side combine, and each lookup is reduced to (key, attribute, multiplicity).
-A transaction matching k lookup rows must count k times, so the partial sums are multiplied by the
-multiplicities instead of joining row by row. The final grouping is on the five (four) fact keys.
+Each lookup is reduced to (key, attribute, multiplicity). The facts replace equipment and staff by their
+category and branch, sum per customer, and only then join the customers.
 """
 
 from __future__ import annotations
@@ -97,15 +94,19 @@ def fact_lookups(equipment: DataFrame, customers: DataFrame, staff: DataFrame) -
                .groupBy("staff_id", "company_branch").agg(F.count(F.lit(1)).alias("_m_staff"))))
 
 
-def _fact(partials: DataFrame, lookups: FactLookups, keys: list[str], measures: dict[str, str]) -> DataFrame:
-    joined = (partials.join(lookups.equipment, "equipment_id").join(lookups.customers, "customer_id")
-              .join(lookups.staff, "staff_id"))
-    mult = F.col("_m_equipment") * F.col("_m_customer") * F.col("_m_staff")
-    aggs = []
-    for out, src in measures.items():
-        value = F.col(src) * mult
-        aggs.append(F.sum(value).alias(out))
-    return joined.groupBy(*keys).agg(*aggs)
+def _fact(rows: DataFrame, lookups: FactLookups, keys: list[str], measures: dict[str, str]) -> DataFrame:
+    """Sum the measures of transactions by ``keys``.
+
+    Equipment and staff give way to their category and branch first. What is then left of a customer, even one
+    with a large share of all transactions, is at most a row per month, category, branch and band, so the
+    join with the customers stays even. A transaction counts once for every combination of lookup rows.
+    """
+    times = F.col("_m_equipment") * F.col("_m_staff")
+    per_customer = (rows.join(lookups.equipment, "equipment_id").join(lookups.staff, "staff_id")
+                    .groupBy(*[k for k in keys if k != "customer_type_id"], "customer_id")
+                    .agg(*[F.sum(F.col(src) * times).alias(out) for out, src in measures.items()]))
+    return (per_customer.join(lookups.customers, "customer_id").groupBy(*keys)
+            .agg(*[F.sum(F.col(out) * F.col("_m_customer")).alias(out) for out in measures]))
 
 
 def fact_purchases_agg(banded: DataFrame, equipment: DataFrame | None = None,
@@ -116,11 +117,10 @@ def fact_purchases_agg(banded: DataFrame, equipment: DataFrame | None = None,
     Pass the three lookup tables, or ``lookups`` already reduced by ``fact_lookups``.
     """
     lookups = lookups or fact_lookups(equipment, customers, staff)
-    partials = (banded.groupBy(month_id(F.col("purchase_date")).alias("month_id"), "equipment_id",
-                               "customer_id", "staff_id", "price_scale")
-                .agg(F.sum("total_price").alias("_rev"), F.sum("quantity").alias("_units"),
-                     F.count(F.lit(1)).alias("_n")))
-    fact = _fact(partials, lookups, FACT_PURCHASE_KEYS,
+    rows = banded.select(month_id(F.col("purchase_date")).alias("month_id"), "equipment_id", "customer_id", "staff_id",
+                         "price_scale", F.col("total_price").alias("_rev"), F.col("quantity").alias("_units"),
+                         F.lit(1).alias("_n"))
+    fact = _fact(rows, lookups, FACT_PURCHASE_KEYS,
                  {"sales_revenue": "_rev", "units_sold": "_units", "sales_count": "_n"})
     return fact.select(*FACT_PURCHASE_KEYS,
                        F.col("sales_revenue").cast("decimal(38,2)").alias("sales_revenue"),
@@ -135,12 +135,10 @@ def positive_hires(hires: DataFrame) -> DataFrame:
 def fact_hires_agg(hires: DataFrame, equipment: DataFrame, customers: DataFrame,
                    staff: DataFrame) -> DataFrame:
     """Revenue, units and count of positive-total hires by start month, branch, category, type."""
-    partials = (positive_hires(hires)
-                .groupBy(month_id(F.col("start_date")).alias("month_id"), "equipment_id",
-                         "customer_id", "staff_id")
-                .agg(F.sum("total_hire_price").alias("_rev"), F.sum("quantity").alias("_units"),
-                     F.count(F.lit(1)).alias("_n")))
-    fact = _fact(partials, fact_lookups(equipment, customers, staff), FACT_HIRE_KEYS,
+    rows = positive_hires(hires).select(month_id(F.col("start_date")).alias("month_id"), "equipment_id", "customer_id",
+                                        "staff_id", F.col("total_hire_price").alias("_rev"),
+                                        F.col("quantity").alias("_units"), F.lit(1).alias("_n"))
+    fact = _fact(rows, fact_lookups(equipment, customers, staff), FACT_HIRE_KEYS,
                  {"hire_revenue": "_rev", "units_hired": "_units", "hire_count": "_n"})
     return fact.select(*FACT_HIRE_KEYS,
                        F.col("hire_revenue").cast("decimal(38,2)").alias("hire_revenue"),
