@@ -198,6 +198,15 @@ def polygons_within_distance(polygons: DataFrame, key: str, points: DataFrame, r
             .select(key, F.coalesce(F.col("_near"), F.lit(False)).alias(out)))
 
 
+def polygon_point_pairs_within(polygons: DataFrame, points: DataFrame, r_m: float, x: str = "x", y: str = "y",
+                               grid: Grid | None = None) -> DataFrame:
+    """Pairs with the point within ``r_m`` metres of the polygon (0 inside); ``edges`` column needed."""
+    grid = grid or Grid(base=max(0.001, 4 * r_m / 111_000.0))
+    pad_x, pad_y = degree_padding(r_m, F.col("min_y"), F.col("max_y"))
+    pairs = candidate_pairs(cut_lineage(polygons), points, x, y, pad_x, pad_y, grid)
+    return with_ground_distance(pairs, "edges", x, y, "_metres").where(F.col("_metres") <= r_m).drop("_metres")
+
+
 def points_within_distance(centres: DataFrame, key: str, cx: str, cy: str, points: DataFrame,
                            r_m: float, x: str = "x", y: str = "y", out: str = "within",
                            grid: Grid | None = None) -> DataFrame:

@@ -294,6 +294,25 @@ def top_access_blocks(scores: DataFrame, metro: DataFrame, k: int = 10) -> DataF
                          round_double(F.col("nearest_stop_m"), 0).alias("distance_m"))
 
 
+def council_accessibility(combined: DataFrame, councils: DataFrame) -> DataFrame:
+    """Bus access of the target blocks per council; councils are told apart by code, not by name.
+
+    ``combined`` has the density, coverage, distance and score of each target block. Blocks that the lookup
+    doesn't know are left out, and means skip blocks without a value.
+    """
+    lookup = councils.select(F.col("mb_code_2021").alias("mb_code21"), F.col("lga_code_2021").alias("lga_code"),
+                             F.col("lga_name_2021").alias("name"))
+    grouped = (combined.join(lookup, "mb_code21").where(F.col("lga_code").isNotNull()).groupBy("lga_code")
+               .agg(F.min("name").alias("lga_name"), F.count("*").alias("target_blocks"),
+                    F.sum("stop_count").cast("bigint").alias("total_stops"),
+                    F.count_if(~F.col("covered_400m")).alias("uncovered_blocks"),
+                    round_double(F.avg("nearest_stop_m"), 2).alias("avg_distance_m"),
+                    round_double(F.avg("access_score"), 4).alias("avg_score")))
+    return grouped.select("lga_code", "lga_name", "target_blocks", "total_stops", "uncovered_blocks",
+                          exact_ratio("uncovered_blocks", "target_blocks", 1, 0, 0, factor=100)
+                          .alias("uncovered_rate_percent"), "avg_distance_m", "avg_score")
+
+
 # ---------------------------------------------------------------- the pipeline
 
 def degree_based_coverage(density: DataFrame, targets: DataFrame, stops: DataFrame, radius_degrees: float = 400,
@@ -448,3 +467,7 @@ def accessibility_scoring_job(spark: SparkSession, source_dir: str) -> DataFrame
     write_work_tables(spark, {f"report_{name}": report for name, report in a.reports().items()},
                       a.area, "accessibility")
     return a.combined()
+
+
+def council_accessibility_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return council_accessibility(accessibility_scoring_job(spark, source_dir), Sources(spark, source_dir).block_councils)

@@ -15,7 +15,7 @@ from civitas.functions.geometry import edges_of, parse_multipolygon, with_bounds
 from civitas.functions.labels import vehicle_name
 from civitas.operators.keys import count_duplicate_key_rows, count_fk_violations, count_null_rows
 from civitas.operators.spatial import count_points_in_polygons, polygon_point_pairs
-from civitas.sources.gtfs import GTFS_SCHEMAS, stage_stop_times
+from civitas.sources.gtfs import GTFS_SCHEMAS, TRIPS_FILE_ORDER, read_area_lookup, read_gtfs, stage_stop_times
 from civitas.sources.sinks import row_counts, write_work_table, write_work_tables
 from civitas.sources.tables import Sources
 
@@ -59,6 +59,46 @@ def gtfs_key_check(routes: DataFrame, trips: DataFrame, stops: DataFrame,
     return out
 
 
+def feed_key_check(feed: dict[str, DataFrame]) -> DataFrame:
+    """Violations of the declared keys and references of all tables of a loaded feed."""
+    checks = gtfs_key_check(*(feed[name] for name in ("routes", "trips", "stops", "stop_times")))
+    further = {"pk:agency": count_duplicate_key_rows(feed["agency"], "agency_id"),
+               "pk:calendar": count_duplicate_key_rows(feed["calendar"], "service_id"),
+               "pk:calendar_dates": count_duplicate_key_rows(feed["calendar_dates"], ["service_id", "date"]),
+               "pk:stops": count_duplicate_key_rows(feed["stops"], "stop_id"),
+               "pk:shapes": count_duplicate_key_rows(feed["shapes"], ["shape_id", "shape_pt_sequence"]),
+               "fk:routes.agency_id": count_fk_violations(feed["routes"], "agency_id", feed["agency"], "agency_id"),
+               "fk:trips.shape_id": count_fk_violations(feed["trips"], "shape_id", feed["shapes"], "shape_id")}
+    for name, found in further.items():
+        checks = checks.unionByName(found.select(F.lit(name).alias("check_name"), F.col("violations").cast("bigint")))
+    return checks
+
+
+def content_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table its rows, NULL values and characters of text."""
+    out = None
+    for name, df in tables.items():
+        nulls = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
+        chars = sum((F.coalesce(F.sum(F.length(c)), F.lit(0)) for c, kind in df.dtypes if kind == "string"), F.lit(0))
+        row = df.agg(F.count("*").alias("row_count"), nulls.cast("bigint").alias("null_count"),
+                     chars.cast("bigint").alias("text_chars")).select(F.lit(name).alias("table_name"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def load_feed_files(spark: SparkSession, feed_dir: str, councils: str, area: str) -> DataFrame:
+    """Load a feed's text files and the council lookup into typed tables; returns what arrived in each.
+
+    The tables replace those of an earlier load only when all files have loaded. Violated keys and references
+    are reported in a table beside them.
+    """
+    feed = read_gtfs(spark, feed_dir, trips_file_columns=TRIPS_FILE_ORDER, multiline=True)
+    feed["block_councils"] = read_area_lookup(spark, councils, "lga", multiline=True)
+    written = write_work_tables(spark, feed, area, "feed")
+    write_work_table(spark, feed_key_check(written), area, "feed", "_key_check")
+    return content_counts(written)
+
+
 def label_vehicle_types(routes: DataFrame) -> DataFrame:
     return routes.select("route_id", "route_type", vehicle_name(F.col("route_type")).alias("vehicle"))
 

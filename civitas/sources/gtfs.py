@@ -60,44 +60,41 @@ def area_lookup_schema(level: str) -> T.StructType:
                            T.StructField("asgs_loci_uri_2021", S, True)])
 
 
-def read_area_lookup(spark: SparkSession, path: str, level: str) -> DataFrame:
+def read_area_lookup(spark: SparkSession, path: str, level: str, multiline: bool = False) -> DataFrame:
     """Typed block-to-area lookup CSV (codes stay text to keep leading zeros)."""
-    return read_csv(spark, path, area_lookup_schema(level))
+    return read_csv(spark, path, area_lookup_schema(level), multiline=multiline)
 
 
 # Column order of a trips file that lists route and service first.
 TRIPS_FILE_ORDER = ("route_id", "service_id", "trip_id", "shape_id", "trip_headsign", "direction_id")
 
 
-def _relaxed(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
              file_columns: Sequence[str] | None = None, multiline: bool = False) -> DataFrame:
-    """Read a headed CSV with a declared schema; ``file_columns`` gives the file's column order."""
-    by_name = {f.name: f for f in schema.fields}
-    file_schema = (T.StructType([by_name[c] for c in file_columns]) if file_columns
-                   else schema)
-    df = (spark.read.schema(_relaxed(file_schema))
-          .option("header", True).option("escape", '"').option("mode", "FAILFAST")
-          .option("dateFormat", "yyyyMMdd").option("multiLine", multiline)
+    """Read a headed CSV with a declared schema; ``file_columns`` gives the file's column order.
+
+    Fields are read as text and then cast, so text that isn't of its column's type stops the job.
+    ``multiline`` allows line breaks within quotes, but then a file can't be split between tasks.
+    """
+    names = file_columns or schema.names
+    df = (spark.read.schema(T.StructType([T.StructField(c, S, True) for c in names]))
+          .option("header", True).option("escape", '"').option("mode", "FAILFAST").option("multiLine", multiline)
           .csv(path))
-    return df.select(*[f.name for f in schema.fields])
+    return df.select(*[typed_text(_blank_to_null(F.col(f.name)), f).alias(f.name) for f in schema.fields])
 
 
 def read_gtfs(spark: SparkSession, feed_dir: str, tables: Sequence[str] | None = None,
-              trips_file_columns: Sequence[str] | None = None) -> dict[str, DataFrame]:
+              trips_file_columns: Sequence[str] | None = None, multiline: bool = False) -> dict[str, DataFrame]:
     """Typed frames of a GTFS folder (``<table>.txt`` files); stop_times is staged as text, then typed."""
     out = {}
     for name in tables or GTFS_SCHEMAS:
         path = f"{feed_dir.rstrip('/')}/{name}.txt"
         if name == "stop_times":
-            out[name] = stage_stop_times(read_csv(spark, path, STOP_TIMES_TEXT_SCHEMA))
+            out[name] = stage_stop_times(read_csv(spark, path, STOP_TIMES_TEXT_SCHEMA, multiline=multiline))
         elif name == "trips":
-            out[name] = read_csv(spark, path, GTFS_SCHEMAS[name], trips_file_columns)
+            out[name] = read_csv(spark, path, GTFS_SCHEMAS[name], trips_file_columns, multiline)
         else:
-            out[name] = read_csv(spark, path, GTFS_SCHEMAS[name])
+            out[name] = read_csv(spark, path, GTFS_SCHEMAS[name], multiline=multiline)
     return out
 
 
@@ -114,6 +111,18 @@ def strict_cast(col: Column, to: str, label: str) -> Column:
                   ).otherwise(parsed).cast(to)
 
 
+def typed_text(col: Column, field: T.StructField) -> Column:
+    """Text as the type of ``field``: text, a whole number, a number or a date (``yyyyMMdd``)."""
+    if field.dataType == S:
+        return col
+    if field.dataType == T.DateType():
+        iso = F.regexp_replace(col, r"^([0-9]{4})([0-9]{2})([0-9]{2})$", "$1-$2-$3")
+        date = F.when(col.rlike("^[0-9]{8}$"), iso.try_cast("date"))
+        return F.when(col.isNotNull() & date.isNull(), F.raise_error(F.concat(F.lit(f"no date in {field.name}: "), col))) \
+            .otherwise(date).cast("date")
+    return strict_cast(col, field.dataType.simpleString(), field.name)
+
+
 def _blank_to_null(col: Column) -> Column:
     return F.nullif(col, F.lit(""))
 

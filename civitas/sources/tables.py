@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 D2 = T.DecimalType(18, 2)
+#: In the order of Spark's ``weekday`` function, from 0.
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 SCHEMAS: dict[str, T.StructType] = {
     "categories": T.StructType([
@@ -97,6 +99,31 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("sal_name21", T.StringType()),
         T.StructField("geom_wkt", T.StringType()),
     ]),
+    "block_councils": T.StructType([
+        *[T.StructField(name, T.StringType())
+          for name in ("mb_code_2021", "lga_code_2021", "lga_name_2021", "state_code_2021", "state_name_2021",
+                       "aus_code_2021", "aus_name_2021")],
+        T.StructField("area_albers_sqkm", T.DoubleType()),
+        T.StructField("asgs_loci_uri_2021", T.StringType()),
+    ]),
+    "calendar": T.StructType([
+        T.StructField("service_id", T.StringType()),
+        *[T.StructField(day, T.IntegerType()) for day in WEEKDAYS],
+        T.StructField("start_date", T.DateType()),
+        T.StructField("end_date", T.DateType()),
+    ]),
+    "calendar_dates": T.StructType([
+        T.StructField("service_id", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("exception_type", T.IntegerType()),
+    ]),
+    "shapes": T.StructType([
+        T.StructField("shape_id", T.StringType()),
+        T.StructField("shape_pt_lat", T.DoubleType()),
+        T.StructField("shape_pt_lon", T.DoubleType()),
+        T.StructField("shape_pt_sequence", T.IntegerType()),
+        T.StructField("shape_dist_traveled", T.DoubleType()),
+    ]),
 }
 
 SALES_TABLES = ("categories", "customer_types", "customer_accounts", "equipment", "staff",
