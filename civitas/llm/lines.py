@@ -30,8 +30,8 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
 
 
 @lru_cache(maxsize=20_000)
-def key_places(length: int, edits: int = MAX_EDITS) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
-    """Where a line of this length has its keys: start, end and seed of its own segments, and of its probes.
+def key_places(length: int, edits: int = MAX_EDITS) -> tuple[list[tuple[int, int, int]], list[int]]:
+    """Where a line of this length has its probes (start, end and seed), and which of them are its own segments.
 
     Probes are the keys under which an equally long or shorter line within ``edits`` edits must be found.
     That many edits leave one segment of the shorter line untouched. It stands where the edits before it and
@@ -45,7 +45,7 @@ def key_places(length: int, edits: int = MAX_EDITS) -> tuple[list[tuple[int, int
             first = max(0, a - i, a + moved - (edits - i))
             last = min(length - n, a + i, a + moved + (edits - i))
             probes += [(s, s + n, short * (edits + 1) + i) for s in range(first, last + 1)]
-    return own, probes
+    return probes, [probes.index(place) for place in own]
 
 
 def parities(lines: list[str]) -> np.ndarray:
@@ -54,9 +54,14 @@ def parities(lines: list[str]) -> np.ndarray:
     An edit adds and removes at most four pairs in all, so it changes at most four bits. Running parities
     of all lines together give those of each as a difference. Lines have two characters at least.
     """
-    codes = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    mixed = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) * np.uint64(0xD1342543DE82EF95)
-    running = np.bitwise_xor.accumulate(np.concatenate(([0], np.uint64(1) << (mixed >> np.uint64(58)))).astype(np.uint64))
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), np.uint32)
+    mixed = codes[:-1] * np.uint32(0x9E3779B1)
+    mixed += codes[1:]
+    mixed *= np.uint32(0x85EBCA6B)
+    mixed >>= np.uint32(26)
+    running = np.zeros(len(codes), np.uint64)
+    np.take(np.uint64(1) << np.arange(64, dtype=np.uint64), mixed, out=running[1:], mode="clip")
+    np.bitwise_xor.accumulate(running, out=running)
     ends = np.cumsum([len(line) for line in lines])
     return (running[ends - 1] ^ running[np.concatenate(([0], ends[:-1]))]).view(np.int64)
 
@@ -64,12 +69,12 @@ def parities(lines: list[str]) -> np.ndarray:
 def key_columns(lines: list[str], edits: int = MAX_EDITS) -> tuple[pa.ListArray, pa.ListArray]:
     """The keys of each line's segments, and those of its probes."""
     places, hashed = [key_places(len(line), edits) for line in lines], xxhash.xxh64_intdigest
-    columns = []
-    for kind in (0, 1):
-        flat = [hashed(line[a:b], seed) for line, at in zip(lines, places, strict=True) for a, b, seed in at[kind]]
-        offsets = np.concatenate(([0], np.cumsum([len(at[kind]) for at in places]))).astype(np.int32)
-        columns.append(pa.ListArray.from_arrays(offsets, pa.array(np.array(flat, np.uint64).view(np.int64))))
-    return columns[0], columns[1]
+    keys = np.array([hashed(line[a:b], seed) for line, (probes, _) in zip(lines, places, strict=True)
+                     for a, b, seed in probes], np.uint64).view(np.int64)
+    begins = np.cumsum([0, *(len(probes) for probes, _ in places)])
+    own = (begins[:-1, None] + np.array([at for _, at in places])).ravel()
+    return (pa.ListArray.from_arrays(pa.array(np.arange(len(lines) + 1) * (edits + 1), pa.int32()), pa.array(keys[own])),
+            pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(keys)))
 
 
 def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
