@@ -132,8 +132,7 @@ def block_polygons(blocks: DataFrame) -> DataFrame:
 
 def block_shapes(blocks: DataFrame) -> DataFrame:
     """All block columns plus parsed polygons, bounds and the flattened edge list."""
-    polys = block_polygons(blocks)
-    return (blocks.join(polys, "mb_code21", "left")
+    return (with_bounds(blocks.withColumn("polygons", parse_multipolygon("geom_wkt")))
             .withColumn("edges", edges_of("polygons")))
 
 
