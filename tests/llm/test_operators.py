@@ -159,16 +159,41 @@ def test_language_model(spark, docs, texts, nothing):
     assert katz.score_documents(nothing, held).count() == 0
 
 
-def test_language_model_sums_to_one(docs):
-    words, followers, contexts, totals = katz.train(katz.token_pairs(docs))
-    p = {r.w: r.p for r in words.collect()}
-    assert sum(p.values()) + totals["unknown"] == pytest.approx(1)
-    after: dict = {}
-    for r in followers.collect():
-        after.setdefault(r.h, {})[r.w] = 10 ** r.logp
-    for r in contexts.collect():
-        rest = 1 - sum(p[w] for w in after[r.h])
-        assert sum(after[r.h].values()) + 10 ** r.backoff * rest == pytest.approx(1)
+def plain_katz(lines, held):
+    """Probability of each word after each context, from the training lines, and the log scores of all lines."""
+    pairs = {i: list(zip([katz.START, *t], t, strict=False)) for i, t in lines.items()}
+    both = Counter(p for i, t in pairs.items() if not held(i) for p in t)
+    words = Counter(w for i, t in lines.items() if not held(i) for w in t)
+    size = Counter(h for i, t in pairs.items() if not held(i) for h, _ in t)
+
+    def less(counts):
+        keep = katz.discounts([sum(c == r for c in counts.values()) for r in range(1, katz.MOST_DISCOUNTED + 2)])
+        return {k: c * keep[c - 1] if c <= katz.MOST_DISCOUNTED else c - katz.MOST_DISCOUNTED * (1 - keep[-1])
+                for k, c in counts.items()}
+
+    single = {w: d / sum(words.values()) for w, d in less(words).items()}
+    unknown = 1 - sum(single.values())
+    shares, after = less(both), {}
+    for (h, w), d in shares.items():
+        after.setdefault(h, {})[w] = d / size[h]
+    weight = {h: (1 - sum(f.values())) / (1 - sum(single[w] for w in f)) for h, f in after.items()}
+
+    def p(h, w):
+        return after.get(h, {}).get(w) or weight.get(h, 1.0) * single.get(w, unknown)
+
+    for h in after:
+        assert sum(p(h, w) for w in single) + p(h, b" ?") == pytest.approx(1)
+    return {i: sum(np.log10(p(h, w)) for h, w in t) for i, t in pairs.items()}
+
+
+@pytest.mark.parametrize("tokens", [5_000_000, 400])
+def test_language_model_backs_off(docs, texts, tokens, monkeypatch):
+    monkeypatch.setattr(katz, "BLOCK_TOKENS", tokens)
+    monkeypatch.setattr(katz, "BUCKET_TOKENS", tokens)
+    found = by_id(katz.score_documents(docs, toxicity.held_out("doc_id", fold=1)))
+    lines = {i: [*(t or "").encode().lower().split(), katz.END] for i, t in texts.items()}
+    for i, score in plain_katz(lines, lambda i: zlib.crc32(str(i).encode()) % 5 == 1).items():
+        assert found[i].score == pytest.approx(score)
 
 
 def test_near_vectors(spark):
