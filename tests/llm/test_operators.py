@@ -253,7 +253,10 @@ def test_repeated_lines(docs, texts, nothing):
     assert lines.without_repeated_lines(nothing).count() == 0
 
 
-def test_repeated_substrings(docs, texts, nothing):
+@pytest.mark.parametrize("size", [32_000_000, 3000])
+def test_repeated_substrings(docs, texts, nothing, size, monkeypatch):
+    for limit in ("BLOCK_BYTES", "PIECE_BYTES", "BUCKET_BYTES"):
+        monkeypatch.setattr(substrings, limit, size)
     found, seen = by_id(substrings.remove_repeats(docs)), set()
     for i, text in texts.items():
         data = (text or "").encode()
