@@ -24,7 +24,7 @@ _VALUES = _random.integers(1, 2**63, (2, 256)).astype(np.uint64) * np.uint64(2)
 _FACTORS = [0x9E3779B97F4A7C15, 0xD1342543DE82EF95]
 _PLACE = np.uint64((1 << 31) - 1)
 #: A block of documents is full at so many bytes and hashed by pieces; a bucket has the keys of about so many.
-BLOCK_BYTES, PIECE_BYTES, BUCKET_BYTES = 32_000_000, 2_000_000, 3_000_000
+BLOCK_BYTES, PIECE_BYTES, BUCKET_BYTES = 16_000_000, 400_000, 3_000_000
 #: Further bits of a string's hash, beside the 63 of its key.
 CHECK = np.uint64((1 << 40) - 1)
 ONE = np.uint64(1)
