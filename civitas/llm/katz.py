@@ -22,7 +22,7 @@ START, END = b" <", b" >"
 #: Good-Turing discounts apply to counts up to this one.
 MOST_DISCOUNTED = 5
 #: A block of documents is full at so many tokens, a bucket of counts has about so many.
-BLOCK_TOKENS, BUCKET_TOKENS = 5_000_000, 500_000
+BLOCK_TOKENS, BUCKET_TOKENS = 2_000_000, 500_000
 #: Totals that the buckets report: tokens, words, words seen once, twice and so on, and pairs likewise.
 TOTALS = 2 + 2 * (MOST_DISCOUNTED + 1)
 
