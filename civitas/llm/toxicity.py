@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import product
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from civitas.llm.tables import source_table, stored
 
-#: Words that insult a person, by language (English, German, French, Spanish).
+#: Words that insult a person, by language (English, German, French, Spanish). Labelled documents add others.
 INSULTS = """
 idiot idiots moron morons loser losers clown clowns scum trash garbage vermin stupid pathetic worthless disgusting
 imbecile dumbass fool fools filth coward creep freak jerk ugly useless despicable
@@ -33,8 +34,16 @@ usted ustedes ellos ellas
 NEGATIONS = "not never no isn't aren't wasn't don't doesn't nicht nie kein keine ne pas jamais nunca jamás".split()
 REPORTS = "said says called calls wrote quoted claimed alleged reportedly sagte schrieb dit écrit dijo escribió".split()
 
-TAGS = {w: tag for tag, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS),
-                                  ("threat", THREATS), ("insult", INSULTS)) for w in words}
+TAGS = {w: tag for tag, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words}
+#: Signs are beginnings of words with a space behind them, so one that ends in a space is a whole word. Each has
+#: the tag and the weight of the words that start with it.
+SHORTEST_SIGN, LONGEST_SIGN = 3, 12
+LISTED = {f"{w} ": (tag, 1.0) for tag, words in (("threat", THREATS), ("insult", INSULTS)) for w in words}
+#: Twice the log likelihood ratio from which a beginning is a sign. Chance alone hardly reaches it among millions.
+LEAST_GAIN = 30.0
+MOST_SIGNS = 20_000
+#: Log odds of a learned sign that weighs as much as a listed word: twenty to one.
+LISTED_ODDS = math.log(20)
 EVERY_TAG = ("other", "target", "negation", "report", "threat", "insult")
 
 #: Transducers: (state, tag) -> (next state, factor). What isn't listed keeps the state with factor 1; each
@@ -66,24 +75,38 @@ _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _END = re.compile(r"[.!?;:\n]")
 
 
-def clause_weight(clause: str) -> float:
-    """Weight of the offences in one lower-case clause."""
-    state, total = START, 0.0
+def tagged(word: str, signs: dict[str, tuple[str, float]]) -> tuple[str, float]:
+    """Tag and weight of a lower-case word; the longest sign it starts with decides."""
+    if word in TAGS:
+        return TAGS[word], 1.0
+    marked = f"{word} "
+    for n in range(min(len(marked), LONGEST_SIGN), SHORTEST_SIGN - 1, -1):
+        if marked[:n] in signs:
+            return signs[marked[:n]]
+    return "other", 1.0
+
+
+def clause_weight(clause: str, signs: dict[str, tuple[str, float]] = LISTED) -> float:
+    """Weight of the offences in one lower-case clause. A threat's own weight counts where it meets its target."""
+    state, total, threat = START, 0.0, 1.0
     for word in _WORD.findall(clause):
-        state, weight = GRAMMAR[state, TAGS.get(word, "other")]
-        total += weight
+        tag, own = tagged(word, signs)
+        if tag == "threat":
+            threat = own
+        state, factor = GRAMMAR[state, tag]
+        total += factor * (threat if tag == "target" else own)
     return total
 
 
-def offence_finder() -> ahocorasick.Automaton:
+def offence_finder(signs: dict[str, tuple[str, float]] = LISTED) -> ahocorasick.Automaton:
     finder = ahocorasick.Automaton()
-    for word in INSULTS + THREATS:
-        finder.add_word(word, len(word))
+    for sign in signs:
+        finder.add_word(sign.strip(), len(sign))
     finder.make_automaton()
     return finder
 
 
-def evidence(text: str, finder: ahocorasick.Automaton) -> float:
+def evidence(text: str, finder: ahocorasick.Automaton, signs: dict[str, tuple[str, float]] = LISTED) -> float:
     """Sum of the clauses' weights. Only clauses with an insult or a threat can weigh, so only they are read."""
     text, total, done = text.lower(), 0.0, 0
     for last, _ in finder.iter(text):
@@ -92,17 +115,17 @@ def evidence(text: str, finder: ahocorasick.Automaton) -> float:
         end = _END.search(text, last)
         end = end.start() if end else len(text)
         start = max(text.rfind(c, done, last) for c in ".!?;:\n") + 1
-        total += clause_weight(text[max(start, done):end])
+        total += clause_weight(text[max(start, done):end], signs)
         done = end + 1
     return total
 
 
-def offences(docs: DataFrame) -> DataFrame:
+def offences(docs: DataFrame, signs: dict[str, tuple[str, float]] = LISTED) -> DataFrame:
     """``doc_id`` and ``evidence`` of every row; NULL and empty texts have none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = offence_finder()
+        finder = offence_finder(signs)
         for batch in batches:
-            found = [evidence(t.as_py() or "", finder) for t in batch["text"]]
+            found = [evidence(t.as_py() or "", finder, signs) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.float64())], ["doc_id", "evidence"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, evidence double")
@@ -113,6 +136,73 @@ def held_out(doc_id: str, folds: int = 5, fold: int = 0) -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def beginnings(words: set[str]) -> set[str]:
+    """All that could be signs in some lower-case words."""
+    return {f"{w} "[:n] for w in words if w not in TAGS for n in range(SHORTEST_SIGN, min(len(w) + 1, LONGEST_SIGN) + 1)}
+
+
+def words_and_aimed(text: str) -> tuple[set[str], set[str]]:
+    """The words of a text, and those with a target after them in their clause."""
+    every, aimed = set(), set()
+    for clause in _END.split(text.lower()):
+        words = _WORD.findall(clause)
+        every.update(words)
+        last = next((i for i in range(len(words) - 1, -1, -1) if TAGS.get(words[i]) == "target"), 0)
+        aimed.update(words[:last])
+    return every, aimed
+
+
+def count_beginnings(taught: DataFrame) -> DataFrame:
+    """``sign``, ``aimed``, ``n``, ``y`` and ``e`` of every beginning in ``text``: its documents, the toxic ones
+    of them, and how many would be toxic at the ``rate`` of their languages. With ``aimed`` only documents count
+    where a target follows it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[tuple, Counter] = defaultdict(Counter)
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for (aimed, toxic, rate), found in counts.items():
+                n = np.fromiter(found.values(), float, len(found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(found), pa.string()), pa.array(np.full(len(n), aimed)), pa.array(n),
+                     pa.array(n * toxic), pa.array(n * rate)], ["sign", "aimed", "n", "y", "e"])
+            counts.clear()
+
+        for batch in batches:
+            for text, toxic, rate in zip(*(batch[c] for c in ("text", "toxic", "rate")), strict=True):
+                for aimed, words in enumerate(words_and_aimed(text.as_py() or "")):
+                    counts[bool(aimed), toxic.as_py(), rate.as_py()].update(beginnings(words))
+                if sum(map(len, counts.values())) > 1_000_000:
+                    yield from rows()
+        yield from rows()
+
+    return (taught.select("text", "toxic", "rate").mapInArrow(run, "sign string, aimed boolean, n double, y double, e double")
+            .groupBy("sign", "aimed").agg(*[F.sum(c).alias(c) for c in "nye"]))
+
+
+def learn_signs(docs: DataFrame, known: DataFrame) -> dict[str, tuple[str, float]]:
+    """The listed words and the beginnings that mark toxic documents among the labelled ones.
+
+    A beginning is a sign if toxic documents have it far more often than their languages' shares explain. It
+    is a threat if that shows more clearly where a target follows, and an insult otherwise. Of signs that
+    start with each other, the clearest stays. ``known`` has ``labelled`` (the document's id) and ``toxic``.
+    """
+    taught = docs.where(~held_out("doc_id")).join(known, F.col("doc_id") == F.col("labelled"))
+    rates = stored(taught.groupBy(F.col("lang").alias("l")).agg(F.avg("toxic").alias("rate"))
+                   .where("rate > 0 AND rate < 1"), "toxic-rates")
+    counts = count_beginnings(taught.join(rates, F.col("lang").eqNullSafe(F.col("l"))))
+    gain = F.expr("2 * (y * ln(y / e) + if(n > y, (n - y) * ln((n - y) / (n - e)), 0))")
+    best = (counts.where("y > e").withColumn("gain", gain).where(F.col("gain") >= LEAST_GAIN)
+            .orderBy(F.desc("gain"), F.desc(F.length("sign")), "sign", "aimed").limit(MOST_SIGNS).collect())
+    learned, starts = {}, set()
+    for r in best:
+        own = [r.sign[:n] for n in range(SHORTEST_SIGN, len(r.sign) + 1)]
+        if r.sign not in starts and not any(s in learned for s in own):
+            odds = math.log((r.y + 0.5) / (r.n - r.y + 0.5) * (r.n - r.e) / r.e)
+            learned[r.sign] = ("threat" if r.aimed else "insult", odds / LISTED_ODDS)
+            starts.update(own)
+    return {s: v for s, v in LISTED.items() if not any(s[:n] in learned for n in range(SHORTEST_SIGN, len(s)))} | learned
+
+
 def fit_scale(rows: list[tuple[float, int, int]], ridge: float = 1.0) -> tuple[float, float]:
     """Intercept and slope of a logistic regression on (x, rows, toxic rows), by Newton steps."""
     if not rows or not 0 < sum(r[2] for r in rows) < sum(r[1] for r in rows):
@@ -132,14 +222,14 @@ def fit_scale(rows: list[tuple[float, int, int]], ridge: float = 1.0) -> tuple[f
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``evidence``, ``score`` (0 to 1) and ``predicted`` (0 or 1) of every row.
 
-    The grammar reads the text alone. ``labels`` (``doc_id``, ``toxic`` 0 or 1) only set the scale from
-    evidence to probability, without the held-out fifth of the documents. For that, evidence is counted
+    ``labels`` (``doc_id``, ``toxic`` 0 or 1) teach the grammar which words insult and threaten, and set the
+    scale from evidence to probability, both without the held-out fifth of the documents. For the scale, evidence is counted
     in classes of a tenth on a log scale, of which there are at most a few hundred however large the data.
     NULL labels are ignored; without labels of both kinds a standard scale is used.
     """
-    found = stored(offences(docs), "offences")
-    x = F.log1p("evidence")
     known = labels.select(F.col("doc_id").alias("labelled"), "toxic").where("toxic IN (0, 1)")
+    found = stored(offences(docs, learn_signs(docs, known)), "offences")
+    x = F.log1p("evidence")
     classes = (found.where(~held_out("doc_id")).join(known, F.col("doc_id") == F.col("labelled"))
                .groupBy(F.round(x, 1).alias("x")).agg(F.count("*").alias("n"), F.sum("toxic").alias("y")).collect())
     base, slope = fit_scale([(r.x, r.n, r.y) for r in classes])
@@ -149,5 +239,5 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Toxicity score of every document, with its scale learned from the labelled ones."""
+    """Toxicity score of every document, with signs and scale learned from the labelled ones."""
     return score_toxicity(source_table(spark, source_dir, "documents"), source_table(spark, source_dir, "labels"))

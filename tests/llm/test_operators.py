@@ -140,6 +140,22 @@ def test_toxicity_grammar(spark, docs, nothing):
     assert toxicity.score_toxicity(nothing, labels.limit(0)).count() == 0
 
 
+def test_toxicity_learns_signs(spark):
+    # Words made up for the test: "grumsel..." insults, "zwack" threatens only if a target follows.
+    rng = random.Random(2)
+    rows, toxic = [], []
+    for i in range(400):
+        words = ["".join(rng.choice("aeiolmnrst") for _ in range(6)) for _ in range(20)]
+        kind = i % 8
+        extra = {0: f"grumsel{rng.choice('abcde')}", 1: "zwack dich", 2: "zwack", 3: "dich"}.get(kind, "")
+        rows.append((i, " ".join([*words[:10], extra, *words[10:]]), "de" if i % 3 else None))
+        toxic.append((i, int(kind < 2)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = by_id(toxicity.score_toxicity(docs, spark.createDataFrame(toxic, "doc_id bigint, toxic int")))
+    assert all(found[i].predicted == y for i, y in toxic)
+    assert sum(found[i].held_out and y for i, y in toxic) > 10
+
+
 def test_license_lines(docs, nothing):
     assert [(r.license, r.likeness) for r in licenses.scan_licenses(docs).collect()] == [("MIT", 1.0)]
     assert licenses.scan_licenses(nothing).count() == 0
