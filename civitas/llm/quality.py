@@ -18,6 +18,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 #: Shares that junk drives up.
 MEASURES = {"word_length": "word_chars / n_words", "symbol_share": "n_symbols / word_chars",
             "dup_line_share": "n_dup_lines / n_lines", "repeat_share": "n_repeat_words / n_words"}
+#: How far above the median a threshold is at least; for word lengths, as a share of the median. Symbols hardly
+#: occur in prose, while one repeated line is much in a text of four.
+LEAST_GAPS = {"word_length": 0.2, "symbol_share": 0.02, "dup_line_share": 0.25, "repeat_share": 0.15}
 
 
 def repeated_words(texts: list[list[bytes]]) -> np.ndarray:
@@ -69,13 +72,13 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*keys, "text").mapInArrow(run, schema)
 
 
-def thresholds(measured: DataFrame, spread: float = 4.0, least_rows: int = 200, least_gap: float = 0.25) -> DataFrame:
+def thresholds(measured: DataFrame, spread: float = 2.0, least_rows: int = 200) -> DataFrame:
     """Highest allowed value of each measure: ``lang``, ``source``, ``max_<measure>``.
 
     Each language and source gets a quantile sketch per measure, built in parts and merged. A threshold is
-    the median plus ``spread`` times the distance from there to the upper quartile, and at least
-    ``least_gap`` (for word lengths: times the median) above the median, so that groups without any spread
-    don't reject the slightest change. Where a group has under ``least_rows`` rows, the sketches of its
+    the median plus ``spread`` times the distance from there to what nine tenths of the rows stay under, and
+    at least the measure's own least gap above the median, so that groups without any spread don't reject the
+    slightest change. Where a group has under ``least_rows`` rows, the sketches of its
     whole language, merged from those of its sources, give the threshold.
     """
     rows = measured.where("n_words > 0").select("lang", "source", *[F.expr(e).alias(m) for m, e in MEASURES.items()])
@@ -86,8 +89,8 @@ def thresholds(measured: DataFrame, spread: float = 4.0, least_rows: int = 200,
 
     def limit(m: str) -> F.Column:
         sketch = F.when(F.col("n") >= least_rows, F.col(m)).otherwise(F.col(f"all_{m}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        gap = middle * least_gap * 2 if m == "word_length" else F.lit(least_gap)
+        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.9))
+        gap = middle * LEAST_GAPS[m] if m == "word_length" else F.lit(LEAST_GAPS[m])
         return (middle + F.greatest((upper - middle) * spread, gap)).alias(f"max_{m}")
 
     return (sketches.join(by_language, F.col("lang").eqNullSafe(F.col("l")))

@@ -241,6 +241,18 @@ def test_quality_counts(docs, texts, nothing):
     assert quality.filter_quality(nothing).count() == 0
 
 
+def test_quality_rejects_symbols_far_outside_the_group(spark):
+    # Made up for the test: prose without symbols, a few texts with one in ten characters a symbol, and a group
+    # where every text has as many.
+    rng = random.Random(6)
+    prose = [" ".join("".join(rng.choice("aeioustrn") for _ in range(5)) for _ in range(60)) for _ in range(500)]
+    littered = [" ".join(w[:4] + "#" if j % 2 else w for j, w in enumerate(t.split())) for t in prose]
+    rows = [(i, littered[i] if i % 50 == 0 else t, "en", "web") for i, t in enumerate(prose)]
+    rows += [(1000 + i, t, "en", "code") for i, t in enumerate(littered)]
+    found = by_id(quality.filter_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")))
+    assert {i for i, r in found.items() if not r.kept} == set(range(0, 500, 50))
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
