@@ -104,7 +104,10 @@ def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
 
 
 def line_keys(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line`` (a hash), ``odd`` and both kinds of keys of every line long enough."""
+    """``doc_id``, ``line_no``, ``line`` (a hash), ``odd`` and both kinds of keys of every line that isn't blank.
+
+    Lines under ``min_chars`` characters have no keys.
+    """
     names = ["doc_id", "line_no", "line", "odd", "own", "probes"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,13 +115,17 @@ def line_keys(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
             for at in range(0, whole.num_rows, 500):
                 part = whole.slice(at, 500)
                 found = [(doc, n, line) for doc, text in enumerate(part["text"].to_pylist())
-                         for n, line in enumerate((text or "").split("\n")) if len(line) >= max(min_chars, edits + 2)]
+                         for n, line in enumerate((text or "").split("\n")) if line and not line.isspace()]
                 if found:
                     docs_at, numbers, lines = map(list, zip(*found, strict=True))
                     hashed = np.array([xxhash.xxh64_intdigest(x) for x in lines], np.uint64).view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [part["doc_id"].take(pa.array(docs_at)), pa.array(numbers, pa.int32()), pa.array(hashed),
-                         pa.array(parities(lines)), *key_columns(lines, edits)], names)
+                    searched = np.array([len(x) >= max(min_chars, edits + 2) for x in lines])
+                    place = pa.array(np.cumsum(searched) - 1, mask=~searched)
+                    long = [x for x, s in zip(lines, searched, strict=True) if s]
+                    keys = [c.take(place) for c in (pa.array(parities(long)), *key_columns(long, edits))] if long else [
+                        pa.nulls(len(lines), t) for t in (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))]
+                    yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(docs_at)), pa.array(numbers, pa.int32()),
+                                                      pa.array(hashed), *keys], names)
 
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(
         run, f"doc_id {dict(docs.dtypes)['doc_id']}, line_no int, line bigint, odd bigint, own array<bigint>, probes array<bigint>")
@@ -158,8 +165,8 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     """Lines to remove: ``doc_id``, ``line_no`` (from 0) and ``exact``, whether an equal line came first.
 
     A line goes if an equal one, or one within ``edits`` edits, stands earlier: in a document with a smaller
-    ``doc_id``, or further up in the same. Lines under ``min_chars`` characters always stay, since short
-    lines repeat in any text. Equal lines are one row of the search, however often they occur. NULL texts
+    ``doc_id``, or further up in the same. Lines under ``min_chars`` characters go only if an equal one does,
+    since a few edits make another line of them. Blank lines always stay. Equal lines are one row of the search, however often they occur. NULL texts
     have no lines, and documents without ``doc_id`` are left out. Rows that repeat a document wholly count as
     one document.
     """

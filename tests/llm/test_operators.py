@@ -271,9 +271,10 @@ def test_within_edits():
 
 
 def test_repeated_lines(docs, texts, nothing):
-    place = [(i, n, x) for i, t in texts.items() for n, x in enumerate((t or "").split("\n")) if len(x) >= 30]
+    place = [(i, n, x) for i, t in texts.items() for n, x in enumerate((t or "").split("\n")) if x.strip()]
     gone = {(i, n) for k, (i, n, x) in enumerate(place)
-            if any(abs(len(x) - len(y)) <= 2 and (x == y or (len(x) < 900 and distance(x, y) <= 2)) for _, _, y in place[:k])}
+            if any(x == y or (abs(len(x) - len(y)) <= 2 and 30 <= min(len(x), len(y)) and len(x) < 900 and distance(x, y) <= 2)
+                   for _, _, y in place[:k])}
     assert {(r.doc_id, r.line_no) for r in lines.repeated_lines(docs).collect()} == gone
     left = by_id(lines.without_repeated_lines(docs))
     assert all(left[i].text == (t and "\n".join(x for n, x in enumerate(t.split("\n")) if (i, n) not in gone))
@@ -281,6 +282,12 @@ def test_repeated_lines(docs, texts, nothing):
     assert lines.without_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_go_if_equal(spark):
+    rows = [(1, "All rights reserved.\n\nx\n \nAll rights reserved!"), (2, "x\n\n \nAll rights reserved."), (3, "\n"), (4, None)]
+    found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.line_no, r.exact) for r in found) == [(2, 0, True), (2, 3, True)]
+
+
 @pytest.mark.parametrize("size", [32_000_000, 3000])
 def test_repeated_substrings(docs, texts, nothing, size, monkeypatch):
     for limit in ("BLOCK_BYTES", "PIECE_BYTES", "BUCKET_BYTES"):
