@@ -161,6 +161,20 @@ def test_license_lines(docs, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+def test_license_passages(spark):
+    # Texts made up for the test around licences' real wording.
+    whole = "\n".join(" ".join(licenses.MIT.split()[i:i + 9]) for i in range(0, len(licenses.MIT.split()), 9))
+    bsd = f"{licenses.BSD}\n{licenses.WARRANTY}"
+    rows = [(1, f"Copyright 2020 Someone\n\n{whole}\n\nint main;"), (2, f"Intro.\n{bsd}"),
+            (3, "# Licensed under the Apache\n# License, Version 2.0.\ncode"),
+            (4, "We wrote this text last year. Licensed under CC BY 4.0. It was read by many people since then."),
+            (5, "\n".join(f"// {x}" for x in licenses.gnu_header("GNU General Public License", 3).split("\n"))),
+            (6, "A license to use the software is not given here."), (7, None)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.line_no, r.license) for r in found) == [
+        (1, 2, "MIT"), (2, 1, "BSD-2-Clause"), (3, 0, "Apache-2.0"), (4, 0, "CC-BY-4.0"), (5, 0, "GPL-3.0")]
+
+
 def test_language_model(spark, docs, texts, nothing):
     held = toxicity.held_out("doc_id", fold=1)
     found = by_id(katz.score_documents(docs, held))
