@@ -72,14 +72,15 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*keys, "text").mapInArrow(run, schema)
 
 
-def thresholds(measured: DataFrame, spread: float = 2.0, least_rows: int = 200) -> DataFrame:
+def thresholds(measured: DataFrame, spread: float = 2.0, own_rows: int = 200) -> DataFrame:
     """Highest allowed value of each measure: ``lang``, ``source``, ``max_<measure>``.
 
     Each language and source gets a quantile sketch per measure, built in parts and merged. A threshold is
     the median plus ``spread`` times the distance from there to what nine tenths of the rows stay under, and
     at least the measure's own least gap above the median, so that groups without any spread don't reject the
-    slightest change. Where a group has under ``least_rows`` rows, the sketches of its
-    whole language, merged from those of its sources, give the threshold.
+    slightest change. A group's threshold is then blended with that of its whole language, whose sketches are
+    merged from those of its sources: at ``own_rows`` rows both count the same, and with more rows the group's
+    own counts more, so that no single row turns the verdicts of a group.
     """
     rows = measured.where("n_words > 0").select("lang", "source", *[F.expr(e).alias(m) for m, e in MEASURES.items()])
     sketches = stored(rows.groupBy("lang", "source").agg(
@@ -87,11 +88,14 @@ def thresholds(measured: DataFrame, spread: float = 2.0, least_rows: int = 200)
     by_language = sketches.groupBy(F.col("lang").alias("l")).agg(
         *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
 
-    def limit(m: str) -> F.Column:
-        sketch = F.when(F.col("n") >= least_rows, F.col(m)).otherwise(F.col(f"all_{m}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.9))
+    def own_limit(m: str, sketch: str) -> F.Column:
+        middle, upper = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.5, 0.9))
         gap = middle * LEAST_GAPS[m] if m == "word_length" else F.lit(LEAST_GAPS[m])
-        return (middle + F.greatest((upper - middle) * spread, gap)).alias(f"max_{m}")
+        return middle + F.greatest((upper - middle) * spread, gap)
+
+    def limit(m: str) -> F.Column:
+        share = F.col("n") / (F.col("n") + own_rows)
+        return (share * own_limit(m, m) + (1 - share) * own_limit(m, f"all_{m}")).alias(f"max_{m}")
 
     return (sketches.join(by_language, F.col("lang").eqNullSafe(F.col("l")))
             .select("lang", "source", *[limit(m) for m in MEASURES]))

@@ -267,6 +267,18 @@ def test_quality_rejects_symbols_far_outside_the_group(spark):
     assert {i for i, r in found.items() if not r.kept} == set(range(0, 500, 50))
 
 
+def test_quality_thresholds_move_gradually(spark):
+    # Counts made up for the test: one source has longer words than the rest of its language.
+    def limit(n):
+        rows = [("en", "small", 100, 800, 0, 0, 0, 10)] * n + [("en", "large", 100, 500, 0, 0, 0, 10)] * 20_000
+        table = spark.createDataFrame(rows, "lang string, source string, " + ", ".join(f"{c} bigint" for c in quality.COUNTS))
+        return {r.source: r.max_word_length for r in quality.thresholds(table).collect()}["small"]
+
+    few, before, after, many = map(limit, (5, 199, 200, 900))
+    assert few < before < after < many
+    assert after - before < 0.02
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
