@@ -30,11 +30,11 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
 
 
 @lru_cache(maxsize=20_000)
-def key_places(length: int, edits: int = MAX_EDITS) -> tuple[list[tuple[int, int, int]], list[int]]:
-    """Where a line of this length has its probes (start, end and seed), and which of them are its own segments.
+def key_places(length: int, edits: int = MAX_EDITS) -> list[tuple[int, int, int]]:
+    """Where a line of this length has its keys: start, end and seed. Its own ``edits + 1`` segments come first.
 
-    Probes are the keys under which an equally long or shorter line within ``edits`` edits must be found.
-    That many edits leave one segment of the shorter line untouched. It stands where the edits before it and
+    These are the keys under which an equally long or shorter line within ``edits`` edits must be found: one of the
+    shorter line's own segments. That many edits leave one of them untouched. It stands where the edits before it and
     those after it could have moved it, which leaves a few starts for each length and segment.
     """
     own = [(a, a + n, length * (edits + 1) + i) for i, (a, n) in enumerate(segments(length, edits))]
@@ -45,7 +45,7 @@ def key_places(length: int, edits: int = MAX_EDITS) -> tuple[list[tuple[int, int
             first = max(0, a - i, a + moved - (edits - i))
             last = min(length - n, a + i, a + moved + (edits - i))
             probes += [(s, s + n, short * (edits + 1) + i) for s in range(first, last + 1)]
-    return probes, [probes.index(place) for place in own]
+    return own + [place for place in probes if place not in own]
 
 
 def parities(lines: list[str]) -> np.ndarray:
@@ -66,15 +66,11 @@ def parities(lines: list[str]) -> np.ndarray:
     return (running[ends - 1] ^ running[np.concatenate(([0], ends[:-1]))]).view(np.int64)
 
 
-def key_columns(lines: list[str], edits: int = MAX_EDITS) -> tuple[pa.ListArray, pa.ListArray]:
-    """The keys of each line's segments, and those of its probes."""
+def key_lists(lines: list[str], edits: int = MAX_EDITS) -> pa.ListArray:
+    """The keys of each line."""
     places, hashed = [key_places(len(line), edits) for line in lines], xxhash.xxh64_intdigest
-    keys = np.array([hashed(line[a:b], seed) for line, (probes, _) in zip(lines, places, strict=True)
-                     for a, b, seed in probes], np.uint64).view(np.int64)
-    begins = np.cumsum([0, *(len(probes) for probes, _ in places)])
-    own = (begins[:-1, None] + np.array([at for _, at in places])).ravel()
-    return (pa.ListArray.from_arrays(pa.array(np.arange(len(lines) + 1) * (edits + 1), pa.int32()), pa.array(keys[own])),
-            pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(keys)))
+    keys = np.array([hashed(line[a:b], seed) for line, at in zip(lines, places, strict=True) for a, b, seed in at], np.uint64)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, places)]), pa.int32()), pa.array(keys.view(np.int64)))
 
 
 def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
@@ -104,94 +100,142 @@ def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
 
 
 def line_keys(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line`` (a hash), ``odd`` and both kinds of keys of every line that isn't blank.
+    """``doc_id``, ``line_no``, ``line`` (a hash), ``odd`` and ``keys`` of every line that isn't blank.
 
-    Lines under ``min_chars`` characters have no keys.
+    Lines under ``min_chars`` characters have no keys, and of equal lines that a task reads only the first has some,
+    unless an earlier one follows or very many others lie between.
     """
-    names = ["doc_id", "line_no", "line", "odd", "own", "probes"]
+    names = ["doc_id", "line_no", "line", "odd", "keys"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, tuple] = {}
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 part = whole.slice(at, 500)
+                ids = part["doc_id"].to_pylist()
                 found = [(doc, n, line) for doc, text in enumerate(part["text"].to_pylist())
                          for n, line in enumerate((text or "").split("\n")) if line and not line.isspace()]
-                if found:
-                    docs_at, numbers, lines = map(list, zip(*found, strict=True))
-                    hashed = np.array([xxhash.xxh64_intdigest(x) for x in lines], np.uint64).view(np.int64)
-                    searched = np.array([len(x) >= max(min_chars, edits + 2) for x in lines])
-                    place = pa.array(np.cumsum(searched) - 1, mask=~searched)
-                    long = [x for x, s in zip(lines, searched, strict=True) if s]
-                    keys = [c.take(place) for c in (pa.array(parities(long)), *key_columns(long, edits))] if long else [
-                        pa.nulls(len(lines), t) for t in (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))]
-                    yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(docs_at)), pa.array(numbers, pa.int32()),
-                                                      pa.array(hashed), *keys], names)
+                if not found:
+                    continue
+                docs_at, numbers, lines = map(list, zip(*found, strict=True))
+                hashes = [xxhash.xxh64_intdigest(x) for x in lines]
+                searched = np.zeros(len(lines), bool)
+                for i, (doc, n, line) in enumerate(found):
+                    if len(line) >= max(min_chars, edits + 2) and ((h := hashes[i]) not in seen or (ids[doc], n) < seen[h]):
+                        seen[h], searched[i] = (ids[doc], n), True
+                if len(seen) > 200_000:
+                    seen.clear()
+                place = pa.array(np.cumsum(searched) - 1, mask=~searched)
+                first = [x for x, s in zip(lines, searched, strict=True) if s]
+                keys = [c.take(place) for c in (pa.array(parities(first)), key_lists(first, edits))] if first else [
+                    pa.nulls(len(lines), t) for t in (pa.int64(), pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(docs_at)), pa.array(numbers, pa.int32()),
+                                                  pa.array(np.array(hashes, np.uint64).view(np.int64)), *keys], names)
 
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(
-        run, f"doc_id {dict(docs.dtypes)['doc_id']}, line_no int, line bigint, odd bigint, own array<bigint>, probes array<bigint>")
+        run, f"doc_id {dict(docs.dtypes)['doc_id']}, line_no int, line bigint, odd bigint, keys array<bigint>")
 
 
-def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``line`` and ``text`` of the wanted lines (``line``, ``doc_id``, ``line_no``), read from their documents."""
-    per_doc = wanted.groupBy(F.col("doc_id").alias("d")).agg(F.collect_list(F.struct("line", "line_no")).alias("at"))
-    return (docs.select("doc_id", "text").join(per_doc, F.col("doc_id") == F.col("d"))
-            .withColumn("lines", F.split("text", "\n"))
-            .select("lines", F.explode("at").alias("at"))
-            .select("at.line", F.get("lines", F.col("at.line_no")).alias("text")).groupBy("line").agg(F.first("text").alias("text")))
+def near_in_order(keyed: DataFrame, edits: int, nearest: int) -> DataFrame:
+    """Candidate pairs among the ``nearest`` lines before each one with the same key: ``doc_id``, ``line_no``, ``d``, ``n``.
 
-
-def near_lines(firsts: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different lines within ``edits`` edits, from the table of distinct lines.
-
-    Lines that share a key but differ in more parities than the edits can change are dropped in the join.
+    ``keyed`` has a row for each key of a line. They are dealt and sorted by key and place, so a key with very many
+    lines spreads over several tasks. A line with more lines before it gets a row without ``d`` and ``n``.
     """
-    own = firsts.select(F.col("line").alias("a"), F.col("odd").alias("oa"), F.explode("own").alias("key"))
-    probes = firsts.select(F.col("line").alias("b"), F.col("odd").alias("ob"), F.explode("probes").alias("key"))
-    pairs = stored(own.join(probes, "key")
-                   .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("oa").bitwiseXOR(F.col("ob"))) <= 4 * edits))
-                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    named = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    texts = stored(line_texts(docs, firsts.select("line", "doc_id", "line_no").join(named, "line")), "line-texts")
+    names = ["doc_id", "line_no", "d", "n"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, before = None, None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks().to_batches()[0]
+            new, size = rows.num_rows - batch.num_rows, rows.num_rows
+            key, odd, own = (np.asarray(rows[c]) for c in ("key", "odd", "own"))
+            first = key[0] if first is None else first
+            late, early = [np.flatnonzero(key == first)], [None]  # lines before these may be in another task
+            late[0] = late[0][late[0] >= new]
+            for step in range(1, min(nearest, size - 1) + 2):
+                at = np.arange(max(step, new), size)
+                at = at[key[at] == key[at - step]]
+                if step <= nearest:
+                    at = at[(own[at] | own[at - step]) & (np.bitwise_count(odd[at] ^ odd[at - step]) <= 4 * edits)]
+                late.append(at)
+                early.append(at - step if step <= nearest else None)
+            late, early = np.concatenate(late), pa.concat_arrays([pa.nulls(len(b), pa.int64()) if a is None else pa.array(a, pa.int64())
+                                                                  for a, b in zip(early, late, strict=True)])
+            yield pa.RecordBatch.from_arrays([rows[c].take(i) for i in (pa.array(late), early) for c in ("doc_id", "line_no")], names)
+            before = rows.slice(max(0, size - nearest - 1))
+
+    order, kind = ["key", "doc_id", "line_no"], dict(keyed.dtypes)["doc_id"]
+    parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+            .mapInArrow(run, f"doc_id {kind}, line_no int, d {kind}, n int").distinct())
+
+
+def verified_late(pairs: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
+    """``doc_id`` and ``line_no`` of the lines within ``edits`` edits of the line ``d``, ``n`` that they are paired with."""
+    wanted = pairs.select("doc_id", "line_no").union(pairs.select("d", "n")).distinct()
+    per_doc = wanted.groupBy("doc_id").agg(F.collect_list("line_no").alias("at")).toDF("d", "at")
+    texts = stored(docs.select("doc_id", "text").join(per_doc, F.col("doc_id") == F.col("d"))
+                   .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("at").alias("line_no"))
+                   .groupBy("doc_id", "line_no").agg(F.first(F.get("lines", F.col("line_no"))).alias("text")), "line-texts")
 
     @F.pandas_udf("boolean")
     def near(x: pd.Series, y: pd.Series) -> pd.Series:
         return pd.Series([within_edits(a, b, edits) for a, b in zip(x, y, strict=True)], dtype=bool)
 
-    return (pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b")
-            .where(near("ta", "tb")).select("a", "b"))
+    return (pairs.join(texts.toDF("doc_id", "line_no", "later"), ["doc_id", "line_no"])
+            .join(texts.toDF("d", "n", "earlier"), ["d", "n"]).where(near("later", "earlier")).select("doc_id", "line_no").distinct())
+
 
+def late_lines(lines: DataFrame, docs: DataFrame, edits: int, nearest: int) -> DataFrame:
+    """``doc_id`` and ``line_no`` of the lines that have an earlier one within ``edits`` edits.
 
-def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    One such line is enough, and among many similar lines it is usually close. So lines are first compared with the
+    nearest ones before them that share a key, and with all of these only if that neither settles them nor
+    was all there is. Lines that differ in more parities than the edits can change are never compared.
+    """
+    place = ["doc_id", "line_no"]
+    keyed = (lines.where("keys IS NOT NULL").select(*place, "odd", F.posexplode(F.array_distinct("keys")).alias("pos", "key"))
+             .select(*place, "odd", "key", (F.col("pos") <= edits).alias("own")))
+    pairs = stored(near_in_order(keyed, edits, nearest), "line-pairs")
+    late = stored(verified_late(pairs.where("d IS NOT NULL"), docs, edits), "late-lines")
+    unsettled = stored(pairs.where("d IS NULL").select(*place).distinct().join(late, place, "left_anti"), "unsettled-lines")
+    if unsettled.isEmpty():
+        return late
+    odds = F.bit_count(F.col("odd").bitwiseXOR(F.col("o")))
+    every = (keyed.join(unsettled, place).join(keyed.toDF("d", "n", "o", "key", "first"), "key")
+             .where((F.struct("d", "n") < F.struct(*place)) & (F.col("own") | F.col("first")) & (odds <= 4 * edits))
+             .select(*place, "d", "n").distinct())
+    return late.union(verified_late(stored(every, "line-pairs"), docs, edits))
+
+
+def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, nearest: int = 8) -> DataFrame:
     """Lines to remove: ``doc_id``, ``line_no`` (from 0) and ``exact``, whether an equal line came first.
 
     A line goes if an equal one, or one within ``edits`` edits, stands earlier: in a document with a smaller
     ``doc_id``, or further up in the same. Lines under ``min_chars`` characters go only if an equal one does,
-    since a few edits make another line of them. Blank lines always stay. Equal lines are one row of the search, however often they occur. NULL texts
-    have no lines, and documents without ``doc_id`` are left out. Rows that repeat a document wholly count as
-    one document.
+    since a few edits make another line of them. Blank lines always stay. NULL texts have no lines, and documents
+    without ``doc_id`` are left out. Rows that repeat a document wholly count as one document.
     """
+    docs = docs.select("doc_id", "text")
     lines = stored(line_keys(docs, edits, min_chars), "lines")
     place = F.struct("doc_id", "line_no")
-    firsts = stored(lines.groupBy("line").agg(F.min(place).alias("at"), F.first("odd").alias("odd"),
-                                              F.first("own").alias("own"), F.first("probes").alias("probes"))
-                    .select("line", "at.doc_id", "at.line_no", "odd", "own", "probes"), "first-lines")
-    at = firsts.select("line", place.alias("at"))
-    pairs = near_lines(firsts, docs, edits).join(at.toDF("a", "pa"), "a").join(at.toDF("b", "pb"), "b")
-    late = stored(pairs.select(F.when(F.col("pa") < F.col("pb"), F.col("b")).otherwise(F.col("a")).alias("line"))
-                  .distinct().withColumn("late", F.lit(True)), "late-lines")
-    seen = stored(at.join(late, "line", "left"), "line-verdicts")
-    return (lines.select("doc_id", "line_no", "line").join(seen, "line")
-            .withColumn("exact", place > F.col("at")).where(F.col("exact") | F.col("late"))
-            .select("doc_id", "line_no", "exact").distinct())
+    firsts = (lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+              .select("line", "first"))
+    exact = lines.select("doc_id", "line_no", "line").join(firsts, "line").where(place > F.col("first"))
+    late = late_lines(lines, docs, edits, nearest)
+    return (exact.select("doc_id", "line_no", F.lit(True).alias("exact"))
+            .union(late.select("doc_id", "line_no", F.lit(False)))
+            .groupBy("doc_id", "line_no").agg(F.max("exact").alias("exact")))
 
 
 def without_repeated_lines(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``; other columns and all rows stay."""
-    gone = stored(repeated_lines(docs, **settings).groupBy(F.col("doc_id").alias("_id"))
-                  .agg(F.collect_set("line_no").alias("_gone")), "removed-lines")
-    kept = F.expr("array_join(filter(split(text, '\n'), (line, i) -> NOT array_contains(_gone, i)), '\n')")
-    return (docs.join(gone, F.col("doc_id") == F.col("_id"), "left")
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns))
+    gone = stored(repeated_lines(docs, **settings).groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")), "removed-lines")
+    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(gone["numbers"], i)), "\n")
+    text = F.when(gone["numbers"].isNull(), docs["text"]).otherwise(kept).alias("text")
+    return (docs.join(gone, docs["doc_id"] == gone["doc_id"], "left")
+            .select(*[text if c == "text" else docs[f"`{c}`"] for c in docs.columns]))
 
 
 def line_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -90,11 +90,10 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
 
     Rows that share a ``doc_id`` are taken as often as the first of them; a row without one isn't taken.
     """
-    copies = (mix_sources(docs, **settings).where("copies > 0")
-              .groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies")))
-    return (docs.join(stored(copies, "copies"), F.col("doc_id") == F.col("_mixed_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    copies = (mix_sources(docs, **settings).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+              .select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies")))))
+    taken = stored(copies.select("doc_id"), "copies")  # as many rows as copies
+    return docs.join(taken, docs["doc_id"] == taken["doc_id"]).select(*[docs[f"`{c}`"] for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ SHORTEST_SIGN, LONGEST_SIGN = 3, 12
 LISTED = {f"{w} ": (tag, 1.0) for tag, words in (("threat", THREATS), ("insult", INSULTS)) for w in words}
 #: Twice the log likelihood ratio from which a beginning is a sign. Chance alone hardly reaches it among millions.
 LEAST_GAIN = 30.0
-MOST_SIGNS = 20_000
+#: Signs are learned from so many labelled documents at most, the ones with the smallest hashes of their ids.
+SAMPLE = 20_000
 #: Log odds of a learned sign that weighs as much as a listed word: twenty to one.
 LISTED_ODDS = math.log(20)
 EVERY_TAG = ("other", "target", "negation", "report", "threat", "insult")
@@ -184,15 +185,17 @@ def learn_signs(docs: DataFrame, known: DataFrame) -> dict[str, tuple[str, float
 
     A beginning is a sign if toxic documents have it far more often than their languages' shares explain. It
     is a threat if that shows more clearly where a target follows, and an insult otherwise. Of signs that
-    start with each other, the clearest stays. ``known`` has ``labelled`` (the document's id) and ``toxic``.
+    start with each other, the clearest stays. ``known`` has ``labelled`` (the document's id) and ``toxic``. At most
+    SAMPLE of its rows are used, so neither the texts read here nor the number of signs grows with the data.
     """
-    taught = docs.where(~held_out("doc_id")).join(known, F.col("doc_id") == F.col("labelled"))
+    sample = known.where(~held_out("labelled")).orderBy(F.xxhash64("labelled"), "labelled").limit(SAMPLE)
+    taught = stored(docs.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")), "taught")
     rates = stored(taught.groupBy(F.col("lang").alias("l")).agg(F.avg("toxic").alias("rate"))
                    .where("rate > 0 AND rate < 1"), "toxic-rates")
     counts = count_beginnings(taught.join(rates, F.col("lang").eqNullSafe(F.col("l"))))
     gain = F.expr("2 * (y * ln(y / e) + if(n > y, (n - y) * ln((n - y) / (n - e)), 0))")
     best = (counts.where("y > e").withColumn("gain", gain).where(F.col("gain") >= LEAST_GAIN)
-            .orderBy(F.desc("gain"), F.desc(F.length("sign")), "sign", "aimed").limit(MOST_SIGNS).collect())
+            .orderBy(F.desc("gain"), F.desc(F.length("sign")), "sign", "aimed").collect())
     learned, starts = {}, set()
     for r in best:
         own = [r.sign[:n] for n in range(SHORTEST_SIGN, len(r.sign) + 1)]
@@ -228,6 +231,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     NULL labels are ignored; without labels of both kinds a standard scale is used.
     """
     known = labels.select(F.col("doc_id").alias("labelled"), "toxic").where("toxic IN (0, 1)")
+    docs = docs.select("doc_id", "text", "lang")
     found = stored(offences(docs, learn_signs(docs, known)), "offences")
     x = F.log1p("evidence")
     classes = (found.where(~held_out("doc_id")).join(known, F.col("doc_id") == F.col("labelled"))

@@ -140,6 +140,21 @@ def test_toxicity_grammar(spark, docs, nothing):
     assert toxicity.score_toxicity(nothing, labels.limit(0)).count() == 0
 
 
+def test_further_columns_do_not_matter(spark, docs, texts):
+    """Columns named like those that the operators use themselves."""
+    names = ["toxic", "rate", "l", "labelled", "_id", "_gone", "_copies", "_mixed_id", "_copy", "_rejected", "numbers", "copies", "d", "n",
+             "line_no", "at", "x", "a.b"]
+    wide = spark.createDataFrame([(*r, *range(len(names))) for r in docs.collect()], f"{SCHEMA}, " + ", ".join(f"`{n}` int" for n in names))
+    labels = spark.createDataFrame([(i, int(i == 59)) for i in range(60)], "doc_id bigint, toxic int")
+    for run in (lambda t: toxicity.score_toxicity(t, labels), lines.without_repeated_lines, mixing.mixed_documents, simhash.near_duplicates,
+                quality.filter_quality):
+        plain, other = run(docs), run(wide)
+        if "n" in other.columns:
+            assert all(tuple(r)[-len(names):] == tuple(range(len(names))) for r in other.collect())
+            other = other.select(*docs.columns)
+        assert Counter(plain.collect()) == Counter(other.collect())
+
+
 def test_toxicity_learns_signs(spark):
     # Words made up for the test: "grumsel..." insults, "zwack" threatens only if a target follows.
     rng = random.Random(2)
@@ -308,6 +323,30 @@ def test_repeated_lines(docs, texts, nothing):
     assert lines.without_repeated_lines(nothing).count() == 0
 
 
+def test_many_similar_lines_make_few_pairs(spark, monkeypatch):
+    # Made up for the test: lines that differ in a number, which all share keys.
+    text = "Page {} of the yearly report on roads and bridges"
+    docs = spark.createDataFrame([(i, text.format(7 * i)) for i in range(1500)], "doc_id bigint, text string")
+    compared = []
+    verify = lines.verified_late
+    monkeypatch.setattr(lines, "verified_late", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    found = {r.doc_id for r in lines.repeated_lines(docs).collect()}
+    places = [str(7 * i) for i in range(1500)]
+    assert found == {i for i, x in enumerate(places) if any(distance(x, y) <= 2 for y in places[:i])}
+    assert sum(compared) < 1500 * 1500 / 20
+
+
+@pytest.mark.parametrize("nearest", [1, 3])
+def test_lines_far_behind_their_like_are_found(spark, nearest):
+    # Made up for the test: lines with a third in common, and at the end near copies of the first ones.
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("aeioustrn") for _ in range(24))
+    rows = [f"{'same start of a line ':24}{word()}{word()}" for _ in range(60)]
+    rows += [f"{r[:40]}x{r[41:]}" for r in rows[:5]]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string").repartition(3)
+    assert {r.doc_id for r in lines.repeated_lines(docs, nearest=nearest).collect()} == set(range(60, 65))
+
+
 def test_short_lines_go_if_equal(spark):
     rows = [(1, "All rights reserved.\n\nx\n \nAll rights reserved!"), (2, "x\n\n \nAll rights reserved."), (3, "\n"), (4, None)]
     found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
