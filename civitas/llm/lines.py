@@ -16,6 +16,8 @@ from civitas.llm.tables import source_table, stored
 
 MAX_EDITS = 2
 MIN_CHARS = 30
+#: Bits of a line's mark that come from its hash.
+HASH_BITS = 24
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -48,22 +50,25 @@ def key_places(length: int, edits: int = MAX_EDITS) -> list[tuple[int, int, int]
     return own + [place for place in probes if place not in own]
 
 
-def parities(lines: list[str]) -> np.ndarray:
-    """Per line a bit for each of 64 classes of character pairs: whether it has an odd number of them.
+def line_marks(lines: list[str], hashes: np.ndarray) -> np.ndarray:
+    """Per line a bit for each of 40 classes of character pairs, whether it has an odd number of them, and 24 bits of its hash.
 
-    An edit adds and removes at most four pairs in all, so it changes at most four bits. Running parities
-    of all lines together give those of each as a difference. Lines have two characters at least.
+    An edit adds and removes at most four pairs in all, so it changes at most four of the 40 bits. Equal marks mean
+    equal lines among those that share a key. Running parities of all lines together give those of each as a
+    difference. Lines have two characters at least.
     """
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), np.uint32)
     mixed = codes[:-1] * np.uint32(0x9E3779B1)
     mixed += codes[1:]
     mixed *= np.uint32(0x85EBCA6B)
-    mixed >>= np.uint32(26)
+    mixed >>= np.uint32(16)
+    mixed *= np.uint32(40)
+    mixed >>= np.uint32(16)
     running = np.zeros(len(codes), np.uint64)
-    np.take(np.uint64(1) << np.arange(64, dtype=np.uint64), mixed, out=running[1:], mode="clip")
+    np.take(np.uint64(1) << np.arange(HASH_BITS, 64, dtype=np.uint64), mixed, out=running[1:], mode="clip")
     np.bitwise_xor.accumulate(running, out=running)
     ends = np.cumsum([len(line) for line in lines])
-    return (running[ends - 1] ^ running[np.concatenate(([0], ends[:-1]))]).view(np.int64)
+    return (running[ends - 1] ^ running[np.concatenate(([0], ends[:-1]))] | hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
 
 
 def key_lists(lines: list[str], edits: int = MAX_EDITS) -> pa.ListArray:
@@ -100,12 +105,12 @@ def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
 
 
 def line_keys(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line`` (a hash), ``odd`` and ``keys`` of every line that isn't blank.
+    """``doc_id``, ``line_no``, ``line`` (a hash), ``mark`` and ``keys`` of every line that isn't blank.
 
     Lines under ``min_chars`` characters have no keys, and of equal lines that a task reads only the first has some,
     unless an earlier one follows or very many others lie between.
     """
-    names = ["doc_id", "line_no", "line", "odd", "keys"]
+    names = ["doc_id", "line_no", "line", "mark", "keys"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, tuple] = {}
@@ -118,52 +123,59 @@ def line_keys(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
                 if not found:
                     continue
                 docs_at, numbers, lines = map(list, zip(*found, strict=True))
-                hashes = [xxhash.xxh64_intdigest(x) for x in lines]
+                hashes = np.array([xxhash.xxh64_intdigest(x) for x in lines], np.uint64)
                 searched = np.zeros(len(lines), bool)
                 for i, (doc, n, line) in enumerate(found):
-                    if len(line) >= max(min_chars, edits + 2) and ((h := hashes[i]) not in seen or (ids[doc], n) < seen[h]):
+                    if len(line) >= max(min_chars, edits + 2) and ((h := int(hashes[i])) not in seen or (ids[doc], n) < seen[h]):
                         seen[h], searched[i] = (ids[doc], n), True
                 if len(seen) > 200_000:
                     seen.clear()
                 place = pa.array(np.cumsum(searched) - 1, mask=~searched)
                 first = [x for x, s in zip(lines, searched, strict=True) if s]
-                keys = [c.take(place) for c in (pa.array(parities(first)), key_lists(first, edits))] if first else [
+                keys = [c.take(place) for c in (pa.array(line_marks(first, hashes[searched])), key_lists(first, edits))] if first else [
                     pa.nulls(len(lines), t) for t in (pa.int64(), pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(docs_at)), pa.array(numbers, pa.int32()),
-                                                  pa.array(np.array(hashes, np.uint64).view(np.int64)), *keys], names)
+                                                  pa.array(hashes.view(np.int64)), *keys], names)
 
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(
-        run, f"doc_id {dict(docs.dtypes)['doc_id']}, line_no int, line bigint, odd bigint, keys array<bigint>")
+        run, f"doc_id {dict(docs.dtypes)['doc_id']}, line_no int, line bigint, mark bigint, keys array<bigint>")
 
 
 def near_in_order(keyed: DataFrame, edits: int, nearest: int) -> DataFrame:
     """Candidate pairs among the ``nearest`` lines before each one with the same key: ``doc_id``, ``line_no``, ``d``, ``n``.
 
     ``keyed`` has a row for each key of a line. They are dealt and sorted by key and place, so a key with very many
-    lines spreads over several tasks. A line with more lines before it gets a row without ``d`` and ``n``.
+    lines spreads over several tasks. A line with more lines before it gets a row without ``d`` and ``n``. Of equal
+    lines only the first counts.
     """
     names = ["doc_id", "line_no", "d", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, before = None, None
         for batch in batches:
-            rows = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks().to_batches()[0]
-            new, size = rows.num_rows - batch.num_rows, rows.num_rows
-            key, odd, own = (np.asarray(rows[c]) for c in ("key", "odd", "own"))
+            rows = pa.Table.from_batches([batch] if before is None else [before, batch])
+            new, key = rows.num_rows - batch.num_rows, rows["key"].to_numpy()
             first = key[0] if first is None else first
-            late, early = [np.flatnonzero(key == first)], [None]  # lines before these may be in another task
-            late[0] = late[0][late[0] >= new]
+            kept, shared = np.ones(len(key), bool), np.flatnonzero(np.append(False, key[1:] == key[:-1]))
+            shared = np.union1d(shared, shared - 1).astype(int)
+            kept[shared] = ~pd.DataFrame({"key": key[shared], "mark": rows["mark"].to_numpy()[shared]}).duplicated().to_numpy()
+            new, rows = kept[:new].sum(), rows.filter(pa.array(kept)).combine_chunks()
+            key, mark, own = (rows[c].to_numpy() for c in ("key", "mark", "own"))
+            size = len(key)
+            late, early = [np.flatnonzero(key[new:] == first) + new], [None]  # lines before these may be in another task
             for step in range(1, min(nearest, size - 1) + 2):
                 at = np.arange(max(step, new), size)
                 at = at[key[at] == key[at - step]]
                 if step <= nearest:
-                    at = at[(own[at] | own[at - step]) & (np.bitwise_count(odd[at] ^ odd[at - step]) <= 4 * edits)]
+                    apart = np.bitwise_count((mark[at] ^ mark[at - step]).view(np.uint64) >> np.uint64(HASH_BITS))
+                    at = at[(own[at] | own[at - step]) & (apart <= 4 * edits)]
                 late.append(at)
                 early.append(at - step if step <= nearest else None)
-            late, early = np.concatenate(late), pa.concat_arrays([pa.nulls(len(b), pa.int64()) if a is None else pa.array(a, pa.int64())
-                                                                  for a, b in zip(early, late, strict=True)])
-            yield pa.RecordBatch.from_arrays([rows[c].take(i) for i in (pa.array(late), early) for c in ("doc_id", "line_no")], names)
-            before = rows.slice(max(0, size - nearest - 1))
+            early = pa.concat_arrays([pa.nulls(len(b), pa.int64()) if a is None else pa.array(a, pa.int64())
+                                      for a, b in zip(early, late, strict=True)])
+            yield pa.RecordBatch.from_arrays([rows[c].combine_chunks().take(i) for i in (pa.array(np.concatenate(late)), early)
+                                              for c in ("doc_id", "line_no")], names)
+            before = rows.slice(max(0, size - nearest - 1)).to_batches()[0]
 
     order, kind = ["key", "doc_id", "line_no"], dict(keyed.dtypes)["doc_id"]
     parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -195,16 +207,17 @@ def late_lines(lines: DataFrame, docs: DataFrame, edits: int, nearest: int) -> D
     was all there is. Lines that differ in more parities than the edits can change are never compared.
     """
     place = ["doc_id", "line_no"]
-    keyed = (lines.where("keys IS NOT NULL").select(*place, "odd", F.posexplode(F.array_distinct("keys")).alias("pos", "key"))
-             .select(*place, "odd", "key", (F.col("pos") <= edits).alias("own")))
+    keyed = (lines.where("keys IS NOT NULL").select(*place, "mark", F.posexplode(F.array_distinct("keys")).alias("pos", "key"))
+             .select(*place, "mark", "key", (F.col("pos") <= edits).alias("own")))
     pairs = stored(near_in_order(keyed, edits, nearest), "line-pairs")
     late = stored(verified_late(pairs.where("d IS NOT NULL"), docs, edits), "late-lines")
     unsettled = stored(pairs.where("d IS NULL").select(*place).distinct().join(late, place, "left_anti"), "unsettled-lines")
     if unsettled.isEmpty():
         return late
-    odds = F.bit_count(F.col("odd").bitwiseXOR(F.col("o")))
-    every = (keyed.join(unsettled, place).join(keyed.toDF("d", "n", "o", "key", "first"), "key")
-             .where((F.struct("d", "n") < F.struct(*place)) & (F.col("own") | F.col("first")) & (odds <= 4 * edits))
+    apart = F.bit_count(F.shiftrightunsigned(F.col("mark").bitwiseXOR(F.col("m")), HASH_BITS))
+    every = (keyed.join(unsettled, place).join(keyed.toDF("d", "n", "m", "key", "first"), "key")
+             .where((F.struct("d", "n") < F.struct(*place)) & (F.col("own") | F.col("first"))
+                   & (F.col("mark") != F.col("m")) & (apart <= 4 * edits))
              .select(*place, "d", "n").distinct())
     return late.union(verified_late(stored(every, "line-pairs"), docs, edits))
 
