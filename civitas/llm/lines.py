@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.tables import source_table, stored
+from civitas.llm.tables import possible_matches, source_table, stored
 
 MAX_EDITS = 2
 MIN_CHARS = 30
@@ -187,7 +187,8 @@ def verified_late(pairs: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     """``doc_id`` and ``line_no`` of the lines within ``edits`` edits of the line ``d``, ``n`` that they are paired with."""
     wanted = pairs.select("doc_id", "line_no").union(pairs.select("d", "n")).distinct()
     per_doc = wanted.groupBy("doc_id").agg(F.collect_list("line_no").alias("at")).toDF("d", "at")
-    texts = stored(docs.select("doc_id", "text").join(per_doc, F.col("doc_id") == F.col("d"))
+    read = possible_matches(docs.select("doc_id", "text"), F.col("doc_id"), F.col("d"), per_doc)
+    texts = stored(read.join(per_doc, F.col("doc_id") == F.col("d"))
                    .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("at").alias("line_no"))
                    .groupBy("doc_id", "line_no").agg(F.first(F.get("lines", F.col("line_no"))).alias("text")), "line-texts")
 
@@ -215,7 +216,9 @@ def late_lines(lines: DataFrame, docs: DataFrame, edits: int, nearest: int) -> D
     if unsettled.isEmpty():
         return late
     apart = F.bit_count(F.shiftrightunsigned(F.col("mark").bitwiseXOR(F.col("m")), HASH_BITS))
-    every = (keyed.join(unsettled, place).join(keyed.toDF("d", "n", "m", "key", "first"), "key")
+    asked = stored(possible_matches(keyed, F.col("doc_id"), F.col("doc_id"), unsettled).join(unsettled, place), "unsettled-keys")
+    known = possible_matches(keyed, F.col("key"), F.col("key"), asked).toDF("d", "n", "m", "key", "first")
+    every = (asked.join(known, "key")
              .where((F.struct("d", "n") < F.struct(*place)) & (F.col("own") | F.col("first"))
                    & (F.col("mark") != F.col("m")) & (apart <= 4 * edits))
              .select(*place, "d", "n").distinct())

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civitas.session import scratch_path
 
@@ -44,5 +45,16 @@ def delete_noted(spark: SparkSession, paths: list[str]) -> None:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def possible_matches(rows: DataFrame, key: Column, wanted: Column, others: DataFrame, remainders: int = 1 << 20) -> DataFrame:
+    """The ``rows`` whose ``key`` may equal some ``wanted`` one of ``others``, so that a join has less to shuffle.
+
+    Keys are compared by a remainder of their hash. There are few remainders however large the tables are, so the
+    set of them can be broadcast. The more keys are wanted, the more other rows pass.
+    """
+    remainder = lambda c: F.pmod(F.xxhash64(c), F.lit(remainders)).cast("int")
+    found = others.select(remainder(wanted).alias("remainder")).distinct()
+    return rows.join(F.broadcast(found), remainder(key) == found["remainder"], "left_semi")
+
+
 def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
