@@ -1,4 +1,4 @@
-"""Exact order statistics without gathering the values in one task.
+"""Exact order statistics and running totals without gathering the values in one task.
 
 ``percentile`` keeps every distinct value in one aggregation buffer, which does not scale. Here the
 k-th smallest value is found by histogram refinement: count the values per bucket of the current
@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civitas.sources.sinks import cut_lineage
+
 
 def kth_smallest(values: DataFrame, column: str, k: int, lo: float, hi: float,
                  buckets: int = 4096) -> float:
@@ -52,3 +54,20 @@ def exact_median(values: DataFrame, column: str) -> float | None:
     low = kth_smallest(present, column, (n - 1) // 2, stats["lo"], stats["hi"])
     high = low if n % 2 else kth_smallest(present, column, n // 2, stats["lo"], stats["hi"])
     return (low + high) / 2
+
+
+def with_running_total(df: DataFrame, order: list[Column], value: str, rank: str, total: str) -> DataFrame:
+    """``df`` with the place of each row in ``order``, from 1, and the sum of ``value`` up to it.
+
+    Rows are dealt to tasks by ranges of the order. Each task numbers its own, and adds what the ranges before hold,
+    so no window spans the whole table. The order must leave no ties.
+    """
+    ranges = cut_lineage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranges.groupBy("_range").agg(F.count("*").alias("_n"), F.sum(value).alias("_sum"))  # a row for each task
+              .select("_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("_n", "_sum")]))
+    return (ranges.withColumns({rank: F.row_number().over(within), total: F.sum(value).over(within)})
+            .join(starts, "_range")
+            .withColumns({rank: F.col(rank) + F.col("_n_before"), total: F.col(total) + F.col("_sum_before")})
+            .drop("_range", "_n_before", "_sum_before"))
