@@ -26,6 +26,11 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] | None = N
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def scratch_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a scratch folder of its own and read back."""
+    return write_table(df, scratch_path(df.sparkSession, name))
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that this library created earlier in the same run.
 
