@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 
 def _parent_keys(parent: DataFrame, pk: str, alias: str) -> DataFrame:
-    return (parent.select(F.col(pk).alias(alias)).where(F.col(alias).isNotNull()).distinct()
-            .withColumn(alias + "_hit", F.lit(True)))
+    """The distinct non-NULL keys with a hit mark.
+
+    They are grouped inside a struct. That way Spark deals them anew for the join instead of keeping the grouping's
+    partitions, and only then can it split the rows of a frequent child key.
+    """
+    return (parent.where(F.col(pk).isNotNull()).groupBy(F.struct(F.col(pk).alias("key")).alias("_of")).agg(F.lit(True).alias(alias + "_hit"))
+            .select(F.col("_of.key").alias(alias), alias + "_hit"))
 
 
 def _parent_summary(parent: DataFrame, pk: str, prefix: str) -> DataFrame:
@@ -88,10 +93,11 @@ def count_null_rows(df: DataFrame, column: str) -> DataFrame:
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys (non-NULL) on two or more rows: ``key_value``, ``row_count``, ``distinct_rows``.
 
-    Whole rows are first counted by a grouping on every column (map-side combined, so exact repeats
-    collapse before the shuffle), then regrouped by key.
+    The keys alone show which are repeated. Only rows with one of those are then compared as a whole: they are
+    counted by a grouping on every column (map-side combined), then regrouped by key.
     """
-    whole = (df.where(F.col(key).isNotNull())
+    repeated = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    whole = (df.join(repeated, F.col(key) == F.col("_key"), "left_semi")
              .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")))
     return (whole.groupBy(F.col(key).alias("key_value"))
             .agg(F.sum("_copies").cast("bigint").alias("row_count"),

@@ -182,15 +182,18 @@ def polygons_within_distance(polygons: DataFrame, key: str, points: DataFrame, r
                           .select(F.col(x).alias("x"), F.col(y).alias("y")).distinct())
     shapes = cut_lineage(polygons.select(key, "min_x", "min_y", "max_x", "max_y", "edges"))
     pad_x, pad_y = degree_padding(r_m, F.col("min_y"), F.col("max_y"))
-    boxed = _padded(shapes, pad_x, pad_y)
+    # Edges can be long lists: each polygon's meet its cells only after those out of reach have been dropped.
+    edges = shapes.select(key, "edges")
+    boxed = _padded(shapes.drop("edges"), pad_x, pad_y)
     cells = _cover(boxed, grid)
     point_cells = _point_cells(located, _levels(boxed, grid), grid, "x", "y")
     near_cells = (cells.join(_cell_summaries(point_cells, ["x", "y"]), _CELL).where(_boxes_meet())
-                  .withColumns({"_rx": F.col("_rep.x"), "_ry": F.col("_rep.y")}))
-    near_cells = cut_lineage(with_ground_distance(near_cells, "edges", "_rx", "_ry", "_rep_m"))
+                  .withColumns({"_rx": F.col("_rep.x"), "_ry": F.col("_rep.y")}).join(edges, key))
+    near_cells = cut_lineage(with_ground_distance(near_cells, "edges", "_rx", "_ry", "_rep_m")
+                             .select(key, "_rep_m", *_CELL, *_BOX))
     by_rep = near_cells.where(F.col("_rep_m") <= r_m).select(key).distinct()
-    rest = near_cells.join(by_rep, key, "left_anti").select(key, "edges", *_CELL, *_BOX)
-    pairs = rest.join(point_cells, _CELL).where(_in_box("x", "y"))
+    rest = near_cells.join(by_rep, key, "left_anti")
+    pairs = rest.join(point_cells, _CELL).where(_in_box("x", "y")).join(edges, key)
     by_point = (with_ground_distance(pairs, "edges", "x", "y", "_metres")
                 .where(F.col("_metres") <= r_m).select(key).distinct())
     near = by_rep.unionByName(by_point).withColumn("_near", F.lit(True))
@@ -328,7 +331,8 @@ def _pruned_candidates(shapes: DataFrame, key: str, pts: DataFrame, radius: floa
     point and every point tied with it lie in such cells, so the answer stays exact. ``_reach`` is
     the distance within which the round's answer is final (``radius`` in the chosen metric).
     """
-    boxed = _padded(shapes, F.lit(radius), F.lit(radius))
+    edges = shapes.select(key, "edges")  # joined only to the cells in reach
+    boxed = _padded(shapes.drop("edges"), F.lit(radius), F.lit(radius))
     scale = F.lit(1.0) if metric == "degrees" else _min_metres_per_degree(radius)
     boxed = boxed.withColumn("_scale", scale).withColumn("_reach", F.lit(radius) * F.col("_scale"))
     cells = _cover(boxed, grid)
@@ -337,9 +341,10 @@ def _pruned_candidates(shapes: DataFrame, key: str, pts: DataFrame, radius: floa
                   .where(_boxes_meet())
                   .withColumns({"_gap": _box_gap() * F.col("_scale"), "_rx": F.col("_rep.x"),
                                 "_ry": F.col("_rep.y")})
-                  .where(F.col("_gap") <= F.col("_reach")))
-    bounded = cut_lineage(_measured(near_cells, "_rx", "_ry", "_r_dist", metric))
+                  .where(F.col("_gap") <= F.col("_reach")).join(edges, key))
+    bounded = cut_lineage(_measured(near_cells, "_rx", "_ry", "_r_dist", metric)
+                          .select(key, "_gap", "_r_dist", "_reach", *_CELL, *_BOX))
     bound = bounded.groupBy(key).agg(F.min("_r_dist").alias("_bound"))
     kept = (bounded.join(bound, key).where(F.col("_gap") <= F.col("_bound"))
-            .select(key, "edges", "_reach", *_CELL, *_BOX))
-    return kept.join(point_cells, _CELL).where(_in_box("x", "y")).drop(*_CELL, *_BOX)
+            .select(key, "_reach", *_CELL, *_BOX))
+    return kept.join(point_cells, _CELL).where(_in_box("x", "y")).drop(*_CELL, *_BOX).join(edges, key)

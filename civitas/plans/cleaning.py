@@ -8,7 +8,7 @@ audit of every rule are one projection over the raw rows plus the key joins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from civitas.operators.keys import orphan_rows, with_not_in_flag
 from civitas.operators.rewrite import delete_where, update_where
 from civitas.operators.rules import Rule, apply_rules, audit_rows, kept_rows, run_rules
-from civitas.sources.sinks import row_counts, snapshot, write_work_table, write_work_tables
+from civitas.session import scratch_path
+from civitas.sources.sinks import (remove_scratch, row_counts, scratch_table, snapshot, write_table, write_work_table,
+                                   write_work_tables)
 from civitas.sources.tables import SALES_TABLES, SCHEMAS, Sources
 
 HIRE_COLUMNS = [f.name for f in SCHEMAS["hires"].fields]
@@ -107,14 +109,16 @@ def price_same_day_hires(hires: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_hires(hires: DataFrame, customers: DataFrame, staff: DataFrame,
-                ) -> tuple[DataFrame, DataFrame]:
+                stored: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Orphans (customer, then staff), totals, reversed periods, same-day price, in that order.
 
-    ``customers`` is the cleaned customer table. Returns (cleaned hires, audit).
+    ``customers`` is the cleaned customer table. Returns (cleaned hires, audit). ``stored`` can write the
+    annotated rows from which both are taken, so that they are computed only once.
     """
     flagged, rules = _orphan_rules(hires, customers, staff)
     rules += [RULE_REPAIR_HIRE_TOTAL, RULE_DROP_REVERSED, RULE_SAME_DAY]
     annotated = apply_rules(flagged, rules, HIRE_COLUMNS)
+    annotated = stored(annotated) if stored else annotated
     return kept_rows(annotated, HIRE_COLUMNS), audit_rows(annotated)
 
 
@@ -318,19 +322,16 @@ def write_clean_tables(spark: SparkSession, src: Sources, drop_ids: Sequence[int
     written before the cleaned tables, and independent writes run side by side.
     """
     clean = clean_all(src, drop_ids)
+    customers = scratch_table(clean.customer_accounts, "clean-customers")
+    annotated = scratch_path(spark, "annotated-hires")
+    hires, hire_audit = clean_hires(src.hires, customers, src.staff, stored=lambda df: write_table(df, annotated))
     write_work_tables(spark, {
-        "hires": clean.hire_audit, "purchases": clean.purchase_audit,
+        "hires": hire_audit, "purchases": clean.purchase_audit,
         "category_placeholder_equipment": clean.category_report,
-        "purchase_orphans": purchase_orphans(src.purchases, clean.customer_accounts, src.staff),
+        "purchase_orphans": purchase_orphans(src.purchases, customers, src.staff),
     }, src.area, "audit")
-    # Customers first: the hire cleaning reads the written customer table, not a recomputation.
-    written = {"customer_accounts": write_work_table(spark, clean.customer_accounts, src.area,
-                                                     "clean", "customer_accounts")}
-    hires, _ = clean_hires(src.hires, written["customer_accounts"], src.staff)
-    lazy = clean.tables()
-    lazy["hires"] = hires
-    written.update(write_work_tables(spark, {name: lazy[name] for name in SALES_TABLES
-                                             if name not in written}, src.area, "clean"))
+    written = write_work_tables(spark, clean.tables() | {"customer_accounts": customers, "hires": hires}, src.area, "clean")
+    remove_scratch(spark, annotated)
     return {name: written[name] for name in SALES_TABLES}
 
 

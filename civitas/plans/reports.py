@@ -1,8 +1,7 @@
 """Warehouse reports over the star schema.
 
 Each fact is aggregated on its own before facts are combined (joining facts first would multiply
-measures). Shares of a grand total use a one-row global aggregate joined to every row, which stays
-correct and parallel however many rows the report has; the one-row side is always broadcast.
+measures). Shares of a grand total are taken over the rows of the finished report.
 """
 
 from __future__ import annotations
@@ -50,9 +49,12 @@ def _six_kpis() -> list[F.Column]:
 
 
 def _with_share(df: DataFrame, value: str, name: str, places: int = 1) -> DataFrame:
-    """Add ``name`` = 100 x value / (sum of value over all rows), exact, rounded (SQL ``value``)."""
-    total = df.agg(F.expr(f"sum({value})").alias("_share_total"))
-    return (df.crossJoin(F.broadcast(total))
+    """Add ``name`` = 100 x value / (sum of value over all rows), exact, rounded (SQL ``value``).
+
+    The rows are those of a finished report, a few at most, so one window takes their total without another scan.
+    """
+    total = F.sum(F.expr(value)).over(Window.partitionBy())
+    return (df.withColumn("_share_total", total)
             .withColumn(name, exact_ratio(value, "_share_total", places, 2, 2, factor=100))
             .drop("_share_total"))
 

@@ -16,7 +16,7 @@ from civitas.functions.labels import vehicle_name
 from civitas.operators.keys import count_duplicate_key_rows, count_fk_violations, count_null_rows
 from civitas.operators.spatial import count_points_in_polygons, polygon_point_pairs
 from civitas.sources.gtfs import GTFS_SCHEMAS, TRIPS_FILE_ORDER, read_area_lookup, read_gtfs, stage_stop_times
-from civitas.sources.sinks import row_counts, write_work_table, write_work_tables
+from civitas.sources.sinks import cut_lineage, row_counts, write_work_table, write_work_tables
 from civitas.sources.tables import Sources
 
 METRO_PREFIX = "Greater Melbourne"
@@ -157,7 +157,7 @@ def points_in_blocks(stops: DataFrame, blocks: DataFrame) -> DataFrame:
     """(stop row, block) pairs with the stop's point inside or on the block; repeats kept."""
     pts = _located_points(stops)
     locations = pts.select("x", "y").where(F.col("x").isNotNull()).distinct()
-    shapes = block_shapes(blocks).select("mb_code21", "min_x", "min_y", "max_x", "max_y", "edges")
+    shapes = cut_lineage(block_shapes(blocks).select("mb_code21", "min_x", "min_y", "max_x", "max_y", "edges"))
     pairs = polygon_point_pairs(shapes, locations).select("mb_code21", "x", "y")
     return pts.join(pairs, ["x", "y"]).select("stop_id", "stop_name", "mb_code21")
 

@@ -73,6 +73,13 @@ def test_distance_reports(spark, metro):
     assert sum(r[1] for r in bands) == 8 and [r[2] for r in bands if r[2] is not None] == sorted(r[2] for r in bands if r[2] is not None)
 
 
+def test_limits_of_distance_bands(spark):
+    metres = [0.0, 200.0, 200.01, 400.0, 400.01, 600.0, 600.01, 800.0, 800.01, 9000.0]
+    found = rows(acc.distance_bands(nearest(spark, {str(i): (1.0, m) for i, m in enumerate(metres)})))
+    assert [(r[1], r[2]) for r in found] == [(2, 100.0), (2, 300.01), (2, 500.01), (2, 700.01), (2, 4900.01)]
+    assert [r[0].split("m")[0] for r in found[:4]] == ["0-200", "200-400", "400-600", "600-800"]
+
+
 def test_access_scores(spark, metro):
     table = nearest(spark, {"a0": (0.0, 1000.0), "a1": (10.0, 0.0), "a2": (5.0, 250.0), "b0": (None, 10.0), "b1": (1.0, 1000.0)})
     scores = acc.access_score(table)
