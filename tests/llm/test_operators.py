@@ -258,6 +258,21 @@ def test_near_vectors(spark):
     assert lattice.near_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_dense_groups_with_few_links_between_them(spark, seed):
+    # Made up for the test: two dense groups of which hardly any members are close to each other.
+    rng = np.random.default_rng(seed)
+    u, w = np.linalg.qr(rng.normal(size=(32, 2)))[0].T
+    vectors = np.concatenate([c + 0.2 / np.sqrt(32) * rng.normal(size=(500, 32)) for c in (u, 0.85 * u + np.sqrt(1 - 0.85**2) * w)]).astype(np.float32)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    assert 0 < linked[:500, 500:].sum() < 2000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    found = by_id(lattice.near_vectors(table), "vec_id")
+    label = components(range(1000), [(int(a), int(b)) for a, b in np.argwhere(np.triu(linked, 1))])
+    assert {i: (r.n_links, r.component_id) for i, r in found.items()} == {i: (linked[i].sum() - 1, label[i]) for i in range(1000)}
+
+
 def test_quality_counts(docs, texts, nothing):
     found = by_id(quality.filter_quality(docs))
     for i, text in texts.items():
@@ -265,6 +280,10 @@ def test_quality_counts(docs, texts, nothing):
         windows = Counter(zip(words, words[1:], words[2:], strict=False))
         again = {j for k in range(len(words) - 2) if windows[tuple(words[k:k + 3])] > 1 for j in (k, k + 1, k + 2)}
         assert (found[i].n_words, found[i].n_repeat_words) == (len(words), len(again))
+        filled = [x for x in (text or "").split("\n") if x.strip(" \t\v\f\r")]
+        assert found[i].word_chars == sum(len(w.decode()) for w in words)
+        assert found[i].n_symbols == sum(c in "#*$%&|<>" for c in text or "")
+        assert found[i].n_dup_lines == sum(x in filled[:k] for k, x in enumerate(filled))
         assert found[i].base_failed == (len(words) < 50 or 2 * len(again) > len(words))
         assert not (found[i].base_failed and found[i].kept)
     assert quality.filter_quality(nothing).count() == 0
