@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitas.functions.geometry import BOUNDARY_EPS, point_distance_m
-from civitas.operators.spatial import DEFAULT_GRID, Grid
+from civitas.operators.spatial import Grid
 from civitas.sources.sinks import cut_lineage
 
+#: Edges of blocks are mostly short, so the finest cells are about 50 metres wide. Long ones span several, since few run askew.
+EDGE_GRID = Grid(base=0.0005, span=8)
 #: The stretch that two edges have in common, as shares of the longer one (p): both ends of the shorter one (q) must lie on its line.
 _STRETCH = f"""CASE WHEN abs((qx1 - px1) * pdy - (qy1 - py1) * pdx) <= {BOUNDARY_EPS} * sqrt(l2)
                      AND abs((qx2 - px1) * pdy - (qy2 - py1) * pdx) <= {BOUNDARY_EPS} * sqrt(l2)
@@ -21,7 +23,8 @@ def edge_cells(polygons: DataFrame, key: str, grid: Grid) -> DataFrame:
 
     An edge's own level is the one where its box spans few cells. Two edges meet on the coarser of their own levels.
     """
-    edges = polygons.select(F.col(key).alias("key"), F.explode("edges").alias("e")).select("key", "e.*").where("x1 <> x2 OR y1 <> y2")
+    spread = polygons.select(F.col(key).alias("key"), "edges").repartition("key")  # few files can hold very many edges
+    edges = spread.select("key", F.explode("edges").alias("e")).select("key", "e.*").where("x1 <> x2 OR y1 <> y2")
     box = {"bx0": F.least("x1", "x2") - BOUNDARY_EPS, "bx1": F.greatest("x1", "x2") + BOUNDARY_EPS,
            "by0": F.least("y1", "y2") - BOUNDARY_EPS, "by1": F.greatest("y1", "y2") + BOUNDARY_EPS}
     own = cut_lineage(edges.withColumns(box).withColumn("own", grid.level_of(F.col("bx1") - F.col("bx0"), F.col("by1") - F.col("by0"))))
@@ -32,7 +35,7 @@ def edge_cells(polygons: DataFrame, key: str, grid: Grid) -> DataFrame:
             .withColumn("cy", F.explode(F.sequence(cell("by0"), cell("by1")))))
 
 
-def shared_borders(polygons: DataFrame, key: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+def shared_borders(polygons: DataFrame, key: str, grid: Grid = EDGE_GRID) -> DataFrame:
     """``a``, ``b`` and ``metres`` for every two polygons whose borders run together over some length, once with ``a < b``.
 
     ``polygons`` has ``key`` and ``edges``. Borders need not have corners in common, and touching in single points doesn't
@@ -41,17 +44,18 @@ def shared_borders(polygons: DataFrame, key: str, grid: Grid = DEFAULT_GRID) ->
     """
     cells = edge_cells(polygons, key, grid)
     names = ["key", "x1", "y1", "x2", "y2", "bx0", "bx1", "by0", "by1", "own"]
-    one, other = (cells.select("level", "cx", "cy", *[F.col(c).alias(f"{side}_{c}") for c in names]) for side in "ab")
+    side = lambda edges, mark: edges.select("level", "cx", "cy", *[F.col(c).alias(f"{mark}_{c}") for c in names])
     size = grid.size(F.col("level"))
     corner = lambda axis: F.floor(F.greatest(f"a_b{axis}0", f"b_b{axis}0") / size) == F.col(f"c{axis}")
-    pairs = (one.join(other, ["level", "cx", "cy"])
-             .where((F.col("a_key") < F.col("b_key")) & (F.col("level") == F.greatest("a_own", "b_own"))
+    # One edge is on its own level, so the many short ones don't meet each other in large cells.
+    pairs = (side(cells.where("level = own"), "a").join(side(cells, "b"), ["level", "cx", "cy"])
+             .where((F.col("a_key") != F.col("b_key")) & ((F.col("b_own") < F.col("a_own")) | (F.col("a_key") < F.col("b_key")))
                     & (F.col("a_bx0") <= F.col("b_bx1")) & (F.col("b_bx0") <= F.col("a_bx1"))
                     & (F.col("a_by0") <= F.col("b_by1")) & (F.col("b_by0") <= F.col("a_by1")) & corner("x") & corner("y")))
     length = lambda side: F.hypot(F.col(f"{side}_x2") - F.col(f"{side}_x1"), F.col(f"{side}_y2") - F.col(f"{side}_y1"))
     a_longer = length("a") >= length("b")
     ends = ("x1", "y1", "x2", "y2")
-    sides = (pairs.select("a_key", "b_key", *[F.when(a_longer, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")).alias(f"p{c}") for c in ends],
+    sides = (pairs.select(F.least("a_key", "b_key").alias("a"), F.greatest("a_key", "b_key").alias("b"), *[F.when(a_longer, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")).alias(f"p{c}") for c in ends],
                           *[F.when(a_longer, F.col(f"b_{c}")).otherwise(F.col(f"a_{c}")).alias(f"q{c}") for c in ends])
              .withColumns({"pdx": F.col("px2") - F.col("px1"), "pdy": F.col("py2") - F.col("py1")})
              .withColumn("l2", F.expr("pdx * pdx + pdy * pdy")).withColumn("t", F.expr(_STRETCH))
@@ -59,6 +63,6 @@ def shared_borders(polygons: DataFrame, key: str, grid: Grid = DEFAULT_GRID) ->
     at = lambda t: (F.col("px1") + F.col(f"t.{t}") * F.col("pdx"), F.col("py1") + F.col(f"t.{t}") * F.col("pdy"))
     metres = point_distance_m(*at("a"), *at("b"))
     middle = [F.round((F.col(f"p{c}1") + (F.col("t.a") + F.col("t.b")) / 2 * F.col(f"pd{c}")), 8).alias(f"m{c}") for c in "xy"]
-    return (sides.select("a_key", "b_key", *middle, metres.alias("metres"))
-            .groupBy("a_key", "b_key", "mx", "my").agg(F.max("metres").alias("metres"))  # a border that a polygon follows twice counts once
-            .groupBy(F.col("a_key").alias("a"), F.col("b_key").alias("b")).agg(F.sum("metres").alias("metres")))
+    return (sides.select("a", "b", *middle, metres.alias("metres"))
+            .groupBy("a", "b", "mx", "my").agg(F.max("metres").alias("metres"))  # a border that a polygon follows twice counts once
+            .groupBy("a", "b").agg(F.sum("metres").alias("metres")))
