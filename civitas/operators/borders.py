@@ -55,8 +55,10 @@ def shared_borders(polygons: DataFrame, key: str, grid: Grid = EDGE_GRID) -> Dat
     length = lambda side: F.hypot(F.col(f"{side}_x2") - F.col(f"{side}_x1"), F.col(f"{side}_y2") - F.col(f"{side}_y1"))
     a_longer = length("a") >= length("b")
     ends = ("x1", "y1", "x2", "y2")
-    sides = (pairs.select(F.least("a_key", "b_key").alias("a"), F.greatest("a_key", "b_key").alias("b"), *[F.when(a_longer, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")).alias(f"p{c}") for c in ends],
-                          *[F.when(a_longer, F.col(f"b_{c}")).otherwise(F.col(f"a_{c}")).alias(f"q{c}") for c in ends])
+    # Written, so that what follows reads these columns instead of working each of them out many times over.
+    sides = cut_lineage(pairs.select(F.least("a_key", "b_key").alias("a"), F.greatest("a_key", "b_key").alias("b"), *[F.when(a_longer, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")).alias(f"p{c}") for c in ends],
+                          *[F.when(a_longer, F.col(f"b_{c}")).otherwise(F.col(f"a_{c}")).alias(f"q{c}") for c in ends]))
+    sides = (sides
              .withColumns({"pdx": F.col("px2") - F.col("px1"), "pdy": F.col("py2") - F.col("py1")})
              .withColumn("l2", F.expr("pdx * pdx + pdy * pdy")).withColumn("t", F.expr(_STRETCH))
              .where(f"t.a < t.b AND (t.b - t.a) * sqrt(l2) > {BOUNDARY_EPS}"))
