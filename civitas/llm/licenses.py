@@ -136,9 +136,10 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     # An outer explode, since Spark would compute the array of an inner one twice, to see whether it is empty.
     found = (docs.select("doc_id", "text").where(some).select("doc_id", F.explode_outer(F.expr(compared)).alias("d"))
              .where("d IS NOT NULL").select("doc_id", "d.*"))
+    # A run ends among the next few sentences that share bigrams, as each has a word: time grows with the text, not its square.
     runs = """flatten(transform(near, t -> flatten(transform(array(filter(spans, u ->
-        arrays_overlap(slice(grams, greatest(u.a, 1), u.b - u.a + 1), t.grams))), hit -> flatten(transform(hit, x ->
-        transform(filter(hit, y -> y.unit >= x.unit AND y.b - x.a <= 3 * size(t.grams) + 1), y ->
+        arrays_overlap(slice(grams, greatest(u.a, 1), u.b - u.a + 1), t.grams))), hit -> flatten(transform(hit, (x, i) ->
+        transform(filter(slice(hit, i + 1, 3 * size(t.grams) + 1), y -> y.b - x.a <= 3 * size(t.grams) + 1), y ->
         transform(array(array_distinct(slice(grams, x.a + 1, y.b - x.a - 1))), g -> struct(size(g) + size(t.grams) AS both,
         size(array_intersect(g, t.grams)) AS same, t.no AS no, t.name AS name, x.unit AS first, y.unit AS last))[0])))))))"""
     best = bound((

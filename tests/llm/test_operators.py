@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -190,6 +191,56 @@ def test_license_passages(spark):
         (1, 2, "MIT"), (2, 1, "BSD-2-Clause"), (3, 0, "Apache-2.0"), (4, 0, "CC-BY-4.0"), (5, 0, "GPL-3.0")]
 
 
+def plain_passages(text, likeness=0.8):
+    """Line, licence and likeness of the best runs of sentences that don't overlap, from comparing all runs with all templates."""
+    units = [(no, words) for no, line in enumerate(text.split("\n")) for part in re.split(r"(?<=[.!?;:])\s+", line)
+             if (words := re.findall(r"[^\W_]+", part.lower()))]
+    found = []
+    for order, (name, grams) in enumerate(licenses.template_table()):
+        for first in range(len(units)):
+            words = []
+            for last in range(first, len(units)):
+                words += units[last][1]
+                own = set(zip(words, words[1:], strict=False))
+                same = len(own & set(grams))
+                dice = 2 * same / (len(own) + len(grams))
+                if dice >= likeness:
+                    found.append(((len(own) + len(grams)) / 2 - 2 * same, order, first, last, name, dice))
+    kept = []
+    for run in sorted(found):
+        if all(run[3] < k[2] or k[3] < run[2] for k in kept):
+            kept.append(run)
+    return sorted((units[k[2]][0], k[4], round(k[5], 9)) for k in kept)
+
+
+def test_license_passages_against_all_runs(spark):
+    # Texts made up for the test: changed licence wording between sentences of its own words.
+    rng = random.Random(5)
+    wording = [text for _, text in licenses.TEMPLATES]
+    common = sorted({w for text in wording for w in text.lower().split()})
+    texts = {}
+    for i in range(40):
+        parts = []
+        for _ in range(rng.randint(1, 6)):
+            parts.append(" ".join(rng.choices(common, k=rng.randint(1, 9))) + rng.choice([".", "\n", ";"]))
+            words = rng.choice(wording).split(" ")
+            parts.append(" ".join(w for w in words if rng.random() > rng.choice([0, 0.03, 0.1])))
+        texts[i] = rng.choice(["\n", " "]).join(parts)
+    rows = licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    expected = {i: plain_passages(text) for i, text in texts.items()}
+    assert sum(map(len, expected.values())) > 60
+    for i in texts:
+        assert sorted((r.line_no, r.license, round(r.likeness, 9)) for r in rows if r.doc_id == i) == expected[i]
+
+
+def test_license_in_a_very_long_text(spark):
+    # 20,000 sentences made up for the test; all share words with the licences.
+    parts = [f"You may use this software and number {i} of the copies." for i in range(20_000)]
+    parts[12_345] = "Released under the MIT License."
+    found = licenses.scan_licenses(spark.createDataFrame([(1, " ".join(parts))], "doc_id bigint, text string")).collect()
+    assert [(r.license, r.likeness) for r in found] == [("MIT", 1.0)]
+
+
 def test_language_model(spark, docs, texts, nothing):
     held = toxicity.held_out("doc_id", fold=1)
     found = by_id(katz.score_documents(docs, held))
