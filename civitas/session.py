@@ -11,7 +11,7 @@ WORK_DIR_CONF = "civitas.work.dir"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "civitas") -> SparkSession:
-    """A local session with the settings the jobs are designed around (AQE, skew joins, no UI)."""
+    """A local session with the settings the jobs are designed around (AQE, skew joins, unused checkpoints deleted, no UI)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -20,6 +20,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "civit
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
