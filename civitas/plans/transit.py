@@ -92,8 +92,8 @@ def load_feed_files(spark: SparkSession, feed_dir: str, councils: str, area: str
     The tables replace those of an earlier load only when all files have loaded. Violated keys and references
     are reported in a table beside them.
     """
-    feed = read_gtfs(spark, feed_dir, trips_file_columns=TRIPS_FILE_ORDER, multiline=True)
-    feed["block_councils"] = read_area_lookup(spark, councils, "lga", multiline=True)
+    feed = read_gtfs(spark, feed_dir, trips_file_columns=TRIPS_FILE_ORDER, multiline=None)
+    feed["block_councils"] = read_area_lookup(spark, councils, "lga", multiline=None)
     written = write_work_tables(spark, feed, area, "feed")
     write_work_table(spark, feed_key_check(written), area, "feed", "_key_check")
     return content_counts(written)

@@ -60,7 +60,7 @@ def area_lookup_schema(level: str) -> T.StructType:
                            T.StructField("asgs_loci_uri_2021", S, True)])
 
 
-def read_area_lookup(spark: SparkSession, path: str, level: str, multiline: bool = False) -> DataFrame:
+def read_area_lookup(spark: SparkSession, path: str, level: str, multiline: bool | None = False) -> DataFrame:
     """Typed block-to-area lookup CSV (codes stay text to keep leading zeros)."""
     return read_csv(spark, path, area_lookup_schema(level), multiline=multiline)
 
@@ -69,13 +69,23 @@ def read_area_lookup(spark: SparkSession, path: str, level: str, multiline: bool
 TRIPS_FILE_ORDER = ("route_id", "service_id", "trip_id", "shape_id", "trip_headsign", "direction_id")
 
 
+def has_inner_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a line of a text file may end within a field: it has an open quote, or a carriage return before its end."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return not lines.where((quotes % 2 == 1) | F.col("value").rlike("(?s)\r.")).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             file_columns: Sequence[str] | None = None, multiline: bool = False) -> DataFrame:
+             file_columns: Sequence[str] | None = None, multiline: bool | None = False) -> DataFrame:
     """Read a headed CSV with a declared schema; ``file_columns`` gives the file's column order.
 
     Fields are read as text and then cast, so text that isn't of its column's type stops the job.
-    ``multiline`` allows line breaks within quotes, but then a file can't be split between tasks.
+    ``multiline`` allows line breaks within quotes, but then a file can't be split between tasks. With None the file
+    is searched for such breaks first, and only one that may have them is read whole.
     """
+    if multiline is None:
+        multiline = has_inner_line_breaks(spark, path)
     names = file_columns or schema.names
     df = (spark.read.schema(T.StructType([T.StructField(c, S, True) for c in names]))
           .option("header", True).option("escape", '"').option("mode", "FAILFAST").option("multiLine", multiline)
@@ -84,7 +94,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_gtfs(spark: SparkSession, feed_dir: str, tables: Sequence[str] | None = None,
-              trips_file_columns: Sequence[str] | None = None, multiline: bool = False) -> dict[str, DataFrame]:
+              trips_file_columns: Sequence[str] | None = None, multiline: bool | None = False) -> dict[str, DataFrame]:
     """Typed frames of a GTFS folder (``<table>.txt`` files); stop_times is staged as text, then typed."""
     out = {}
     for name in tables or GTFS_SCHEMAS:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from civitas.sources import gtfs
 from civitas.sources.gtfs import STOP_TIMES_TEXT_SCHEMA, read_gtfs, stage_stop_times
 
 
@@ -72,3 +73,17 @@ def test_area_lookup(spark, tmp_path):
                     "20000000001,00123,Hurstbar,2,Victoria,AUS,Australia,0.25,http://example.invalid/1\n")
     row = read_area_lookup(spark, str(path), "sal").collect()[0]
     assert row.sal_code_2021 == "00123" and row.area_albers_sqkm == 0.25
+
+
+def test_only_files_with_inner_line_breaks_are_read_whole(spark, tmp_path):
+    # Headsigns made up for the test.
+    head = "trip_id,route_id,service_id,trip_headsign,direction_id,shape_id"
+    files = {"plain": ('T1,R,S,"City, ""Loop""",0,', False, 'City, "Loop"'), "broken": ('T1,R,S,"City\nLoop",0,', True, "City\nLoop"),
+             "returned": ('T1,R,S,"City\rLoop",0,', True, "City\rLoop")}
+    for name, (line, broken, headsign) in files.items():
+        for end in ("\n", "\r\n"):
+            path = tmp_path / f"{name}{len(end)}.txt"
+            path.write_bytes(f"{head}{end}{line}{end}".encode())
+            assert gtfs.has_inner_line_breaks(spark, str(path)) == broken
+            rows = gtfs.read_csv(spark, str(path), gtfs.GTFS_SCHEMAS["trips"], multiline=None).collect()
+            assert [r.trip_headsign for r in rows] == [headsign]
