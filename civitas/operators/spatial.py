@@ -155,47 +155,45 @@ def count_points_in_polygons(polygons: DataFrame, key: str, points: DataFrame,
 def polygons_within_planar_distance(polygons: DataFrame, key: str, points: DataFrame, r_deg: float,
                                     x: str = "x", y: str = "y", out: str = "within",
                                     grid: Grid | None = None) -> DataFrame:
-    """``(key, out)``: whether any point lies within ``r_deg`` planar degrees of the polygon."""
-    located = cut_lineage(points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-                          .select(F.col(x).alias("x"), F.col(y).alias("y")).distinct())
-    shapes = cut_lineage(polygons.select(key, "min_x", "min_y", "max_x", "max_y", "edges"))
-    grid = grid or Grid(base=max(1e-3, r_deg))
-    pairs = candidate_pairs(shapes, located, pad_x=F.lit(r_deg), pad_y=F.lit(r_deg), grid=grid)
-    near = (with_planar_relation(pairs, "edges", "x", "y").where(F.col("_g_dist") <= r_deg)
-            .select(key).distinct().withColumn("_near", F.lit(True)))
-    return (shapes.select(key).join(near, key, "left")
-            .select(key, F.coalesce(F.col("_near"), F.lit(False)).alias(out)))
+    """``(key, out)``: whether any point lies within ``r_deg`` planar degrees of the polygon (0 inside)."""
+    return _polygons_near(polygons, key, points, r_deg, "degrees", x, y, out, grid or Grid(base=max(1e-3, r_deg)))
 
 
 def polygons_within_distance(polygons: DataFrame, key: str, points: DataFrame, r_m: float,
                              x: str = "x", y: str = "y", out: str = "within",
                              grid: Grid | None = None) -> DataFrame:
-    """``(key, out)``: whether any point lies within ``r_m`` metres of the polygon (0 inside).
+    """``(key, out)``: whether any point lies within ``r_m`` metres of the polygon (0 inside)."""
+    return _polygons_near(polygons, key, points, r_m, "metres", x, y, out,
+                          grid or Grid(base=max(0.001, 4 * r_m / 111_000.0)))
+
+
+def _polygons_near(polygons: DataFrame, key: str, points: DataFrame, r: float, metric: str, x: str, y: str,
+                   out: str, grid: Grid) -> DataFrame:
+    """``(key, out)``: whether any point lies within ``r`` (in ``metric``) of the polygon.
 
     Two passes over the grid join. First each non-empty cell near the polygon is tested through one
     representative point; a polygon within reach of a representative is settled without looking at
     the cell's other points. Only the rest meet the individual points of their cells, so a block in
-    a dense centre costs one test per cell rather than one per stop.
+    a dense centre, or any block under a very wide radius, costs one test per cell rather than one
+    per stop.
     """
-    grid = grid or Grid(base=max(0.001, 4 * r_m / 111_000.0))
     located = cut_lineage(points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
                           .select(F.col(x).alias("x"), F.col(y).alias("y")).distinct())
     shapes = cut_lineage(polygons.select(key, "min_x", "min_y", "max_x", "max_y", "edges"))
-    pad_x, pad_y = degree_padding(r_m, F.col("min_y"), F.col("max_y"))
+    pads = (F.lit(r), F.lit(r)) if metric == "degrees" else degree_padding(r, F.col("min_y"), F.col("max_y"))
     # Edges can be long lists: each polygon's meet its cells only after those out of reach have been dropped.
     edges = shapes.select(key, "edges")
-    boxed = _padded(shapes.drop("edges"), pad_x, pad_y)
+    boxed = _padded(shapes.drop("edges"), *pads)
     cells = _cover(boxed, grid)
     point_cells = _point_cells(located, _levels(boxed, grid), grid, "x", "y")
     near_cells = (cells.join(_cell_summaries(point_cells, ["x", "y"]), _CELL).where(_boxes_meet())
                   .withColumns({"_rx": F.col("_rep.x"), "_ry": F.col("_rep.y")}).join(edges, key))
-    near_cells = cut_lineage(with_ground_distance(near_cells, "edges", "_rx", "_ry", "_rep_m")
-                             .select(key, "_rep_m", *_CELL, *_BOX))
-    by_rep = near_cells.where(F.col("_rep_m") <= r_m).select(key).distinct()
+    near_cells = cut_lineage(_measured(near_cells, "_rx", "_ry", "_rep_d", metric)
+                             .select(key, "_rep_d", *_CELL, *_BOX))
+    by_rep = near_cells.where(F.col("_rep_d") <= r).select(key).distinct()
     rest = near_cells.join(by_rep, key, "left_anti")
     pairs = rest.join(point_cells, _CELL).where(_in_box("x", "y")).join(edges, key)
-    by_point = (with_ground_distance(pairs, "edges", "x", "y", "_metres")
-                .where(F.col("_metres") <= r_m).select(key).distinct())
+    by_point = _measured(pairs, "x", "y", "_d", metric).where(F.col("_d") <= r).select(key).distinct()
     near = by_rep.unionByName(by_point).withColumn("_near", F.lit(True))
     return (shapes.select(key).join(near, key, "left")
             .select(key, F.coalesce(F.col("_near"), F.lit(False)).alias(out)))

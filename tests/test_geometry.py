@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from civitas.functions.geometry import edges_of, parse_multipolygon, with_bounds, with_centroid
+from civitas.functions.geometry import edges_of, parse_multipolygon, with_bounds, with_centroid, with_planar_relation
 from civitas.operators.spatial import (Grid, count_points_in_polygons, nearest_points,
                                        polygons_within_distance)
 from civitas.plans.transit import plain_decimal_text
@@ -122,6 +122,31 @@ def test_planar_degree_coverage(spark, shapes):
     assert wide == {"u": True, "hole": True, "multi": True, "tri": True, "none": False}
 
 
+def test_wide_radius_does_not_test_every_point(spark, shapes, monkeypatch):
+    from civitas.operators import spatial
+    tested, measure = [], spatial.with_planar_relation
+
+    def counted(pairs, *args, **kwargs):
+        tested.append(pairs.count())
+        return measure(pairs, *args, **kwargs)
+
+    monkeypatch.setattr(spatial, "with_planar_relation", counted)
+    pts = spark.range(500).selectExpr("10 + id / 100 AS x", "10 + id % 7 AS y")
+    got = {r.code: r.within for r in spatial.polygons_within_planar_distance(shapes, "code", pts, 400.0).collect()}
+    assert got == {"u": True, "hole": True, "multi": True, "tri": True, "none": False}
+    assert 0 < sum(tested) < 20
+
+
+def test_planar_coverage_equals_brute_force_at_the_edge_of_cells(spark, shapes):
+    from civitas.operators.spatial import polygons_within_planar_distance
+    pts = spark.createDataFrame([(8.0 + i % 9, -3.0 + i // 9) for i in range(90)], "x double, y double")
+    measured = with_planar_relation(shapes.where("min_x IS NOT NULL").crossJoin(pts), "edges", "x", "y")
+    nearest = {r[0]: r[1] for r in measured.groupBy("code").agg(F.min("_g_dist")).collect()}
+    for radius in (0.5, 2.0, 4.0, 7.5):
+        got = {r.code: r.within for r in polygons_within_planar_distance(shapes, "code", pts, radius).collect()}
+        assert got == {"none": False} | {code: d <= radius for code, d in nearest.items()}
+
+
 def test_nearest_by_metres_differs_from_degrees(spark):
     # At 38 degrees south a degree of longitude is shorter than a degree of latitude: stop "e"
     # (east) is nearer on the ground, stop "n" (north) is nearer in degrees.
