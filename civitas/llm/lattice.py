@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations, product
@@ -10,7 +9,7 @@ from itertools import combinations, product
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.llm.components import connected_components
@@ -18,6 +17,10 @@ from civitas.llm.tables import source_table, stored
 
 #: Components of more vectors than this are compared in blocks of about this size.
 BLOCK = 2000
+#: Numbers in a block when all vectors are compared: few blocks keep the copies low, small ones keep all cores busy.
+WIDE_BLOCK, SMALL_BLOCK = 4_000_000, 1_000_000
+#: Rows compared at once within a task.
+TILE = 2000
 
 
 @lru_cache(maxsize=1)
@@ -88,23 +91,36 @@ def verified(pairs: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
             .where(cosine >= least).select("a", "b"))
 
 
-def count_links(members: DataFrame, least: float) -> DataFrame:
-    """``id`` and ``n``, its links, for ``members`` (``id``, ``v``, ``root``), by comparing whole components.
+def unit_rows(vectors: pd.Series) -> np.ndarray:
+    """The vectors as rows of length one, in double precision."""
+    v = np.stack(vectors.to_numpy()).astype(float)
+    v /= np.abs(v).max(1, keepdims=True)
+    return v / np.linalg.norm(v, axis=1, keepdims=True)
+
 
-    Large components are cut into blocks by a hash of the id, and every two blocks are compared in a task
-    of their own. Only counts leave a task, never pairs.
+def block_pairs(members: DataFrame, key: str, blocks: Column) -> DataFrame:
+    """``members`` once for every two blocks ``low`` <= ``high`` that take them in; ``part`` is their own block.
+
+    The rows of each ``key`` are cut into ``blocks`` by a hash of the id, so that every two blocks can be compared in a
+    task of their own.
     """
-    sizes = stored(members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "sizes")
-    rows = (members.join(sizes, "root")
+    sizes = stored(members.groupBy(key).agg(blocks.cast("int").alias("blocks")), "sizes")
+    return (members.join(sizes, key)
             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("root", "id", "v", "part", F.least("part", "other").alias("low"),
-                    F.greatest("part", "other").alias("high")))
+            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+            .drop("blocks", "other"))
+
+
+def count_links(members: DataFrame, least: float) -> DataFrame:
+    """``id`` and ``n``, its links, for ``members`` (``id``, ``v``, ``root``), by comparing whole components.
+
+    Only counts leave a task, never pairs.
+    """
+    rows = block_pairs(members.select("root", "id", "v"), "root", F.ceil(F.count("*") / BLOCK))
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        v = np.stack(group["v"].to_numpy()).astype(float)
-        v /= np.abs(v).max(1, keepdims=True)
-        v /= np.linalg.norm(v, axis=1, keepdims=True)
+        v = unit_rows(group["v"])
         low = (group["part"] == group["low"]).to_numpy()
         if low.all():
             linked = v @ v.T >= least
@@ -119,47 +135,37 @@ def count_links(members: DataFrame, least: float) -> DataFrame:
             .groupBy("id").agg(F.sum("n").alias("n")))
 
 
-def group_pairs(cells: DataFrame, members: DataFrame, least: float) -> DataFrame:
-    """Groups ``ra`` < ``rb`` that meet in some cell and could have a link of cosine ``least`` between them.
+def links_between(members: DataFrame, least: float) -> DataFrame:
+    """Links ``a``, ``b`` of cosine ``least`` or more between groups: at least one for every two groups that have any.
 
-    A group lies in a cone around the vector of its ``root``. Groups whose cones are farther apart than linked vectors can
-    be are dropped.
+    ``members`` has ``id``, ``v`` and the ``root`` of its group. All vectors of a length are compared, in single
+    precision first. The work grows with the square of their number, memory does not.
     """
-    angle = lambda a, b: F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.expr(f"""aggregate(zip_with({a}, {b}, (x, y) -> x * y), 0D, (s, x) -> s + x)
-        / sqrt(aggregate({a}, 0D, (s, x) -> s + x * x)) / sqrt(aggregate({b}, 0D, (s, x) -> s + x * x))"""))))
-    doubles = members.select("id", "root", F.col("v").cast("array<double>").alias("v"))
-    cones = stored(doubles.join(doubles.where("id = root").select("root", F.col("v").alias("centre")), "root")
-                   .groupBy("root").agg(F.max(angle("v", "centre")).alias("width"), F.first("centre").alias("centre")), "cones")
-    rooted = cells.join(members.select("id", "root"), "id")
-    there = rooted.select("t", "size", F.col("cells")[0].alias("cell"), F.col("root").alias("a")).distinct()
-    here = rooted.select("t", "size", F.explode("cells").alias("cell"), F.col("root").alias("b")).distinct()
-    met = (there.join(here, ["t", "size", "cell"]).where("a <> b")
-           .select(F.least("a", "b").alias("ra"), F.greatest("a", "b").alias("rb")).distinct())
-    return (met.join(cones.toDF("ra", "wa", "ca"), "ra").join(cones.toDF("rb", "wb", "cb"), "rb")
-            .where(angle("ca", "cb") - F.col("wa") - F.col("wb") <= math.acos(least) + 1e-6).select("ra", "rb"))
-
-
-def links_between(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The closest two members ``a``, ``b`` of each pair of groups and blocks. Groups are cut into blocks like components."""
-    sizes = stored(members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "sizes")
-    both = stored(pairs.join(sizes.toDF("ra", "na"), "ra").join(sizes.toDF("rb", "nb"), "rb"), "group-pairs")
-    part = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    keys = ["ra", "rb", "pa", "pb"]
-    left = both.join(members.withColumnRenamed("root", "ra"), "ra").withColumn("pa", part("na")).withColumn("pb", every("nb"))
-    right = both.join(members.withColumnRenamed("root", "rb"), "rb").withColumn("pb", part("nb")).withColumn("pa", every("na"))
-
-    def closest(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
-        if not len(one) or not len(other):
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        x, y = (np.stack(rows["v"].to_numpy()).astype(float) for rows in (one, other))
-        x, y = (v / np.linalg.norm(v / np.abs(v).max(1, keepdims=True), axis=1, keepdims=True) / np.abs(v).max(1, keepdims=True) for v in (x, y))
-        i, j = np.unravel_index((x @ y.T).argmax(), (len(x), len(y)))
-        return pd.DataFrame({"a": [one["id"].iloc[i]], "b": [other["id"].iloc[j]]})
-
-    right = right.select(*keys, "id", "v").toDF("qa", "qb", "qc", "qd", "id", "v")
-    return (left.select(*keys, "id", "v").groupBy(*keys).cogroup(right.groupBy("qa", "qb", "qc", "qd"))
-            .applyInPandas(closest, "a bigint, b bigint"))
+    numbers = F.count("*") * F.first("size")
+    rows = block_pairs(members.select("id", "v", "root", F.size("v").alias("size")), "size",
+                       F.greatest(F.ceil(numbers / WIDE_BLOCK), F.least(F.lit(8), F.ceil(numbers / SMALL_BLOCK))))
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        exact, ids = unit_rows(group["v"]), group["id"].to_numpy()
+        rough, roots = exact.astype(np.float32), group["root"].to_numpy()
+        own = (group["part"] == group["low"]).to_numpy()
+        one, other = np.flatnonzero(own), np.flatnonzero(~own)
+        within = not len(other) and group["low"].iloc[0] == group["high"].iloc[0]
+        found = {}
+        for i in range(0, len(one), TILE):
+            a = one[i:i + TILE]
+            for j in range(i, len(one), TILE) if within else range(0, len(other), TILE):
+                b = (one if within else other)[j:j + TILE]
+                near = rough[a] @ rough[b].T
+                if near.max() < least - 1e-4 or not ((near >= least - 1e-4) & (roots[a][:, None] != roots[b])).any():
+                    continue
+                p, q = np.nonzero((exact[a] @ exact[b].T >= least) & (roots[a][:, None] != roots[b]))
+                pairs = pd.DataFrame({"a": ids[a[p]], "b": ids[b[q]], "ra": roots[a[p]], "rb": roots[b[q]]})
+                for pair in pairs.drop_duplicates(["ra", "rb"]).itertuples(index=False):
+                    found.setdefault((min(pair.ra, pair.rb), max(pair.ra, pair.rb)), (pair.a, pair.b))
+        return pd.DataFrame(list(found.values()), columns=["a", "b"], dtype="int64")
+
+    return rows.groupBy("size", "low", "high").applyInPandas(run, "a bigint, b bigint")
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.9, tables: int = 8, scale: float = 2.5, probes: int = 12,
@@ -170,7 +176,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, tables: int = 8, scale:
     the nearest neighbouring cells. First every vector is linked to the first one of its cell, which joins
     dense groups without pairing their members. Then cells are searched for members of other groups, one of
     each; pairs with more than ``most_signs`` of 64 random signs different are dropped unseen (at a cosine of
-    0.9 nine differ on average). Groups that still meet in a cell are compared whole. Every link is verified. The links of a vector are counted by comparing its
+    0.9 nine differ on average). Last, the groups found so far are compared with each other in full, which joins those
+    that no cell brought together. Every link is verified. The links of a vector are counted by comparing its
     whole component. ``scale`` sets how fine the cells are: more vectors want a larger one, and more tables.
 
     Vectors that are NULL, zero, or hold NULL or non-finite components have no links and are their own
@@ -200,9 +207,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, tables: int = 8, scale:
                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = links.unionByName(stored(verified(between, sound, least), "links"))
     found = stored(connected_components(links).withColumnRenamed("node", "id"), "found")
-    members = sound.join(found, "id").select("id", "root", "v")
-    between = stored(links_between(group_pairs(cells, members, least), members), "closest")
-    missed = stored(verified(between, sound, least), "links")
+    members = sound.join(found, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    missed = stored(links_between(members, least), "links")
     if not missed.isEmpty():
         found = stored(connected_components(links.unionByName(missed)).withColumnRenamed("node", "id"), "found")
     smallest = stored(found.groupBy("root").agg(F.min("id").alias("component")), "smallest")

@@ -324,6 +324,29 @@ def test_dense_groups_with_few_links_between_them(spark, seed):
     assert {i: (r.n_links, r.component_id) for i, r in found.items()} == {i: (linked[i].sum() - 1, label[i]) for i in range(1000)}
 
 
+def test_no_link_is_left_out(spark, monkeypatch):
+    # Made up for the test: chains whose successive vectors are barely close enough, so that cells often part them.
+    rng = np.random.default_rng(7)
+    vectors = []
+    for _ in range(300):
+        v = rng.normal(size=64)
+        for _ in range(4):
+            vectors.append(v)
+            side = rng.normal(size=64)
+            side -= side @ v / (v @ v) * v
+            v = v / np.linalg.norm(v) * 0.905 + side / np.linalg.norm(side) * np.sqrt(1 - 0.905**2)
+    unit = np.array(vectors, np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    label = components(range(1200), [(int(a), int(b)) for a, b in np.argwhere(np.triu(linked, 1))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    for numbers, tile in ((1_000_000, 2000), (20_000, 100)):  # in one block, then in several
+        monkeypatch.setattr(lattice, "SMALL_BLOCK", numbers)
+        monkeypatch.setattr(lattice, "TILE", tile)
+        found = by_id(lattice.near_vectors(table), "vec_id")
+        assert {i: (r.n_links, r.component_id) for i, r in found.items()} == {i: (linked[i].sum() - 1, label[i]) for i in range(1200)}
+
+
 def test_quality_counts(docs, texts, nothing):
     found = by_id(quality.filter_quality(docs))
     for i, text in texts.items():
