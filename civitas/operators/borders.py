@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitas.functions.geometry import BOUNDARY_EPS, point_distance_m
 from civitas.operators.spatial import Grid
 from civitas.sources.sinks import cut_lineage
 
-#: Edges of blocks are mostly short, so the finest cells are about 50 metres wide. Long ones span several, since few run askew.
-EDGE_GRID = Grid(base=0.0005, span=8)
+#: Edges of blocks are mostly short, so the finest cells are about 50 metres wide. Longer ones take a cell of about their own
+#: length, because every further cell is a further copy to shuffle.
+EDGE_GRID = Grid(base=0.0005, span=1)
 #: The stretch that two edges have in common, as shares of the longer one (p): both ends of the shorter one (q) must lie on its line.
 _STRETCH = f"""CASE WHEN abs((qx1 - px1) * pdy - (qy1 - py1) * pdx) <= {BOUNDARY_EPS} * sqrt(l2)
                      AND abs((qx2 - px1) * pdy - (qy2 - py1) * pdx) <= {BOUNDARY_EPS} * sqrt(l2)
@@ -18,6 +19,13 @@ _STRETCH = f"""CASE WHEN abs((qx1 - px1) * pdy - (qy1 - py1) * pdx) <= {BOUNDARY
                    t -> struct(greatest(0D, least(t.a, t.b)) AS a, least(1D, greatest(t.a, t.b)) AS b))[0] END"""
 
 
+def edge_box(mark: str = "") -> dict[str, Column]:
+    """Bounds of the edge in the columns ``x1`` to ``y2``, whose names may begin with a ``mark``."""
+    ends = lambda axis: (f"{mark}{axis}1", f"{mark}{axis}2")
+    return {f"{mark}b{axis}{i}": bound for axis in "xy"
+            for i, bound in enumerate((F.least(*ends(axis)) - BOUNDARY_EPS, F.greatest(*ends(axis)) + BOUNDARY_EPS))}
+
+
 def edge_cells(polygons: DataFrame, key: str, grid: Grid) -> DataFrame:
     """Edges of the polygons in the cells that they touch, once on each level in use from their own upwards.
 
@@ -25,11 +33,10 @@ def edge_cells(polygons: DataFrame, key: str, grid: Grid) -> DataFrame:
     """
     spread = polygons.select(F.col(key).alias("key"), "edges").repartition("key")  # few files can hold very many edges
     edges = spread.select("key", F.explode("edges").alias("e")).select("key", "e.*").where("x1 <> x2 OR y1 <> y2")
-    box = {"bx0": F.least("x1", "x2") - BOUNDARY_EPS, "bx1": F.greatest("x1", "x2") + BOUNDARY_EPS,
-           "by0": F.least("y1", "y2") - BOUNDARY_EPS, "by1": F.greatest("y1", "y2") + BOUNDARY_EPS}
-    own = cut_lineage(edges.withColumns(box).withColumn("own", grid.level_of(F.col("bx1") - F.col("bx0"), F.col("by1") - F.col("by0"))))
+    box = edge_box()
+    own = cut_lineage(edges.withColumn("own", grid.level_of(box["bx1"] - box["bx0"], box["by1"] - box["by0"])))
     levels = own.select(F.col("own").alias("level")).distinct()  # as many as the pyramid is high
-    cell = lambda c: F.floor(F.col(c) / grid.size(F.col("level"))).cast("long")
+    cell = lambda c: F.floor(box[c] / grid.size(F.col("level"))).cast("long")
     return (own.join(F.broadcast(levels), F.col("level") >= F.col("own"))
             .withColumn("cx", F.explode(F.sequence(cell("bx0"), cell("bx1"))))
             .withColumn("cy", F.explode(F.sequence(cell("by0"), cell("by1")))))
@@ -43,15 +50,16 @@ def shared_borders(polygons: DataFrame, key: str, grid: Grid = EDGE_GRID) -> Dat
     left corner of what their boxes have in common.
     """
     cells = edge_cells(polygons, key, grid)
-    names = ["key", "x1", "y1", "x2", "y2", "bx0", "bx1", "by0", "by1", "own"]
+    names = ["key", "x1", "y1", "x2", "y2", "own"]  # boxes are worked out again after the shuffle, which is cheaper than moving them
     side = lambda edges, mark: edges.select("level", "cx", "cy", *[F.col(c).alias(f"{mark}_{c}") for c in names])
     size = grid.size(F.col("level"))
-    corner = lambda axis: F.floor(F.greatest(f"a_b{axis}0", f"b_b{axis}0") / size) == F.col(f"c{axis}")
+    a, b = edge_box("a_"), edge_box("b_")
+    corner = lambda axis: F.floor(F.greatest(a[f"a_b{axis}0"], b[f"b_b{axis}0"]) / size) == F.col(f"c{axis}")
     # One edge is on its own level, so the many short ones don't meet each other in large cells.
     pairs = (side(cells.where("level = own"), "a").join(side(cells, "b"), ["level", "cx", "cy"])
              .where((F.col("a_key") != F.col("b_key")) & ((F.col("b_own") < F.col("a_own")) | (F.col("a_key") < F.col("b_key")))
-                    & (F.col("a_bx0") <= F.col("b_bx1")) & (F.col("b_bx0") <= F.col("a_bx1"))
-                    & (F.col("a_by0") <= F.col("b_by1")) & (F.col("b_by0") <= F.col("a_by1")) & corner("x") & corner("y")))
+                    & (a["a_bx0"] <= b["b_bx1"]) & (b["b_bx0"] <= a["a_bx1"])
+                    & (a["a_by0"] <= b["b_by1"]) & (b["b_by0"] <= a["a_by1"]) & corner("x") & corner("y")))
     length = lambda side: F.hypot(F.col(f"{side}_x2") - F.col(f"{side}_x1"), F.col(f"{side}_y2") - F.col(f"{side}_y1"))
     a_longer = length("a") >= length("b")
     ends = ("x1", "y1", "x2", "y2")

@@ -8,7 +8,7 @@ from statistics import fmean, pstdev
 import pyarrow.parquet as pq
 import pytest
 
-from civitas.operators.borders import shared_borders
+from civitas.operators.borders import EDGE_GRID, edge_cells, shared_borders
 from civitas.plans import neighbours
 from civitas.plans.transit import block_shapes
 from tests import spatial_reference as ref
@@ -69,6 +69,14 @@ def test_partly_shared_and_touching_borders(spark):
         (14, 14, 15, 14), (14, 15, 15, 15), (14, 14, 14, 15), (15, 14, 15, 15))), rel=1e-3)
 
 
+def test_edges_take_few_cells(spark):
+    # A row of squares whose sides are about 400 metres long and lie across the grid.
+    box = lambda x, y, s: f"POLYGON (({x} {y}, {x + s} {y}, {x + s} {y + s}, {x} {y + s}, {x} {y}))"
+    rows = [(str(i), box(140.0001 + i * 0.0038, -38.0001, 0.0038)) for i in range(50)]
+    shapes = block_shapes(spark.createDataFrame(rows, "mb_code21 string, geom_wkt string"))
+    assert edge_cells(shapes, "mb_code21", EDGE_GRID).count() <= 2 * 4 * len(rows)
+
+
 def test_hot_spots(spark):
     # Scores made up for the test: a row of blocks, good at one end and poor at the other.
     scores = {i: 0.95 if i < 5 else 0.05 if i > 34 else 0.5 + 0.01 * (i % 3) for i in range(40)} | {40: None}
