@@ -118,8 +118,11 @@ def test_weekly_trips_near_blocks(spark):
                                    ("tram", "rail", "week")], "trip_id string, route_id string, service_id string")
     routes = spark.createDataFrame([("bus", 3), ("rail", 0)], "route_id string, route_type int")
     week = spark.createDataFrame([("week", 1, 1, 1, 1, 1, 0, 0)], ["service_id", *WEEKDAYS])
-    found = timetable.block_weekly_trips(targets, stops, times, trips, routes, week).collect()
-    assert {tuple(r) for r in found} == {("near", 3, 10), ("shapeless", 0, 0)}
+    result = timetable.block_weekly_trips(targets, stops, times, trips, routes, week)
+    assert {tuple(r) for r in result.collect()} == {("near", 3, 10), ("shapeless", 0, 0)}
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(mb_code21" in plan
+    assert not re.search(r"hashpartitioning\([^)]*stops#", plan)  # whole lists of stops aren't copied for every block
 
 
 @pytest.mark.parametrize("scale", SCALES)
